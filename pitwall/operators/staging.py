@@ -142,11 +142,37 @@ def raw_parse_quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _all_match(columns, token: str):
+    """True when every listed column's text matches ``token``, tested with one regex."""
+    joined = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002")) for c in columns])
+    return joined.rlike(f"^({token})(\u0001({token})){{{len(columns) - 1}}}$")
+
+
+def parseable():
+    """True when a strict parse accepts every column of the row.
+
+    The columns are checked in four grouped tests rather than one test per
+    column, which keeps the staging stage's generated code small.
+    """
+    return (
+        _all_match(_NAN_ALLOWED, f"nan|NaN|{_DECIMAL}")
+        & _all_match(_NAN_LOWER_ONLY, f"nan|{_DECIMAL}")
+        & _all_match(_INTEGER_TEXT, r"[+-]?[0-9]+")
+        & F.col("loaded_at").try_cast("timestamp").isNotNull()
+    )
+
+
 def split_parseable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (good, bad): good rows go on to staging, bad rows to quarantine."""
-    flagged = raw.withColumn("bad_columns", bad_columns(raw))
-    good = flagged.where(F.col("bad_columns") == "").drop("bad_columns")
-    bad = flagged.where(F.col("bad_columns") != "")
+    """Split raw rows into (good, bad): good rows go on to staging, bad rows to quarantine.
+
+    Bad rows carry ``bad_columns``, the names of the columns that failed.
+    """
+    ok = parseable()
+    good = raw.where(ok)
+    bad = raw.where(~ok).withColumn("bad_columns", bad_columns(raw))
     return good, bad
 
 
