@@ -112,3 +112,60 @@ def load_report(appended: DataFrame) -> DataFrame:
     """Laps per race and in total for a load."""
     return load_counts(appended)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named raw_laps, lap_feed and race_sessions).
+
+
+def _sql_seconds(c: str) -> str:
+    return f"coalesce(CAST(CAST(\"{c}\" AS DOUBLE) / 1e6 AS VARCHAR), 'nan')"
+
+
+def _sql_number(c: str) -> str:
+    return f"coalesce(CASE WHEN isnan(\"{c}\") THEN 'nan' ELSE CAST(\"{c}\" AS VARCHAR) END, 'nan')"
+
+
+def _sql_flag(c: str) -> str:
+    return f"CASE WHEN \"{c}\" THEN 'True' WHEN NOT \"{c}\" THEN 'False' ELSE 'None' END"
+
+
+def _sql_text(c: str) -> str:
+    return f"coalesce(CAST(\"{c}\" AS VARCHAR), 'None')"
+
+
+def ingest_laps_sql(year: int, first_round: int, last_round: int, loaded_at_label: str) -> str:
+    """The rows one load appends, for a fixed load-time label."""
+    rendered = []
+    for c in RAW_COLUMNS:
+        if c in FEED_DURATIONS:
+            expr = _sql_seconds(c)
+        elif c in _FEED_NUMBERS:
+            expr = _sql_number(c)
+        elif c in FEED_BOOLEANS:
+            expr = _sql_flag(c)
+        elif c == "LapStartDate":
+            expr = "coalesce(strftime(timezone('UTC', \"LapStartDate\"), '%Y-%m-%d %H:%M:%S.%f'), 'NaT')"
+        elif c == "loaded_at":
+            expr = f"'{loaded_at_label}'"
+        elif c == "event_name":
+            expr = "coalesce(s.event_name, 'None')"
+        else:
+            expr = _sql_text(c)
+        rendered.append(f"{expr} AS \"{c}\"")
+    return f"""
+WITH names AS (
+  SELECT series, year, round_number, event_name FROM race_sessions WHERE session_type = 'R'
+  QUALIFY row_number() OVER (PARTITION BY series, year, round_number
+                             ORDER BY revision DESC, updated_at DESC, session_id DESC) = 1
+),
+pending AS (
+  SELECT * FROM lap_feed f
+  WHERE f.year = {year} AND f.round_number BETWEEN {first_round} AND {last_round} AND f.session_type = 'R'
+    AND NOT EXISTS (
+      SELECT 1 FROM raw_laps r
+      WHERE r.series = f.series AND r.year = CAST(f.year AS VARCHAR)
+        AND r.round_number = CAST(f.round_number AS VARCHAR))
+)
+SELECT {", ".join(rendered)}
+FROM pending f LEFT JOIN names s USING (series, year, round_number)"""
