@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-REPORT_DECIMALS = 6
+REPORT_SCALE = 1e6  # six decimals
 TIE_NUDGE = 1e-9
 
 
 def stable_round(c: Column | str) -> Column:
-    """Round a double to six decimals after a small nudge; NaN and NULL pass through."""
+    """Round a double to six decimals after a small nudge; NaN and NULL pass through.
+
+    Plain floating-point arithmetic (scale, round to integer, unscale) keeps
+    this inside generated code; decimal rounding would box every value.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c + F.lit(TIE_NUDGE), REPORT_DECIMALS)
+    return F.rint((c + F.lit(TIE_NUDGE)) * F.lit(REPORT_SCALE)) / F.lit(REPORT_SCALE)
 
 
 def round_reported(df: DataFrame) -> DataFrame:
@@ -33,7 +37,8 @@ def round_reported(df: DataFrame) -> DataFrame:
 
 def stable_round_sql(expr: str) -> str:
     """The same rounding written as SQL text, for reference queries."""
-    return f"round(({expr}) + {TIE_NUDGE}, {REPORT_DECIMALS})"
+    scale = f"{REPORT_SCALE:.0e}"  # a DOUBLE literal in SQL
+    return f"(round((({expr}) + {TIE_NUDGE}) * {scale}) / {scale})"
 
 
 def reported_sql(query: str, doubles: list[str] | tuple[str, ...]) -> str:
