@@ -68,8 +68,34 @@ def double_text(c: Column | str) -> Column:
 
 
 def micros_to_seconds_text(c: Column | str) -> Column:
-    """A microsecond duration as seconds text (``106693000`` gives ``106.693``)."""
-    return double_text(_col(c) / F.lit(1_000_000.0))
+    """A microsecond duration as seconds text (``106693000`` gives ``106.693``); NULL gives ``nan``.
+
+    The seconds are exact decimals with at most six places, so the shortest
+    text is built from the integer directly: whole seconds, a point, and the
+    microseconds with trailing zeros dropped (at least one digit). Durations
+    under 100 microseconds follow Python's scientific spelling (``5e-06``).
+    """
+    us = _col(c).cast("long")
+    magnitude = F.abs(us)
+    sign = F.when(us < 0, F.lit("-")).otherwise(F.lit(""))
+    fraction = F.regexp_replace(F.lpad((magnitude % 1_000_000).cast("string"), 6, "0"), "0+$", "")
+    plain = F.concat(
+        sign,
+        (magnitude / 1_000_000).cast("long").cast("string"),
+        F.lit("."),
+        F.when(fraction == "", F.lit("0")).otherwise(fraction),
+    )
+    digits = F.regexp_replace(magnitude.cast("string"), "0+$", "")
+    exponent = F.length(magnitude.cast("string")) - 7
+    mantissa = F.when(
+        F.length(digits) > 1, F.concat(digits.substr(1, 1), F.lit("."), digits.substr(F.lit(2), F.length(digits)))
+    ).otherwise(digits)
+    tiny = F.concat(sign, mantissa, F.lit("e-"), F.lpad((-exponent).cast("string"), 2, "0"))
+    return (
+        F.when(us.isNull(), F.lit("nan"))
+        .when((magnitude > 0) & (magnitude < 100), tiny)
+        .otherwise(plain)
+    )
 
 
 def flag_text(c: Column | str) -> Column:

@@ -38,13 +38,18 @@ def race_event_names(sessions: DataFrame) -> DataFrame:
 
 
 def render_raw(tagged: DataFrame, loaded_at: Column) -> DataFrame:
-    """Feed laps tagged with event names, rendered as raw text columns in landing order."""
+    """Feed laps tagged with event names, rendered as raw text columns in landing order.
+
+    The feed's plain doubles are rendered through one array transform, so the
+    double-to-text expression is generated once rather than once per column.
+    """
+    numbers = F.transform(F.array(*[F.col(c).cast("double") for c in _FEED_NUMBERS]), R.double_text)
     rendered = {}
     for c in RAW_COLUMNS:
         if c in FEED_DURATIONS:
             rendered[c] = R.micros_to_seconds_text(c)
         elif c in _FEED_NUMBERS:
-            rendered[c] = R.double_text(c)
+            rendered[c] = F.col("_numbers")[_FEED_NUMBERS.index(c)]
         elif c in FEED_BOOLEANS:
             rendered[c] = R.flag_text(c)
         elif c == "LapStartDate":
@@ -53,7 +58,7 @@ def render_raw(tagged: DataFrame, loaded_at: Column) -> DataFrame:
             rendered[c] = R.load_time_text(loaded_at)
         else:
             rendered[c] = R.object_text(c)
-    return tagged.select(*[rendered[c].alias(c) for c in RAW_COLUMNS])
+    return tagged.withColumn("_numbers", numbers).select(*[rendered[c].alias(c) for c in RAW_COLUMNS])
 
 
 def unlanded(feed: DataFrame, landed: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ DEFAULT_LAST_ROUND = 14
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_raw_laps(spark, tables.table_path(folder, tables.RAW_LAPS), missing_ok=False)
+    path = tables.table_path(folder, tables.RAW_LAPS)
+    return tables.spread_small_scan(tables.read_raw_laps(spark, path, missing_ok=False))
 
 
 def feed(spark: SparkSession, folder: str, **filters) -> DataFrame:

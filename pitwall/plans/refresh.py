@@ -36,8 +36,17 @@ def layer_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/{name}"
 
 
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def layer_schema(spark: SparkSession, name: str) -> T.StructType:
-    """The schema of a built layer, derived from its operator over an empty input."""
+    """The schema of a built layer, derived once from its operator over an empty input."""
+    if name not in _SCHEMAS:
+        _SCHEMAS[name] = _derive_schema(spark, name)
+    return _SCHEMAS[name]
+
+
+def _derive_schema(spark: SparkSession, name: str) -> T.StructType:
     raw = spark.createDataFrame([], RAW_SCHEMA)
     if name == QUARANTINE:
         return split_parseable(raw)[1].schema

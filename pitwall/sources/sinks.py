@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pitwall.session import shared_folder
+from pitwall.session import new_run_folder
 from pitwall.sources.tables import read_table
 
 
@@ -68,16 +68,26 @@ def rebuild_table(df: DataFrame, target: str) -> None:
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...]) -> None:
-    """Overwrite only the partitions present in ``df``; all other partitions stay."""
+    """Overwrite only the partitions present in ``df``; all other partitions stay.
+
+    Rows are first clustered by the partition columns, so each partition is
+    written by one task as one file instead of one file per task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target)
     )
 
 
-def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_folder(spark)
-    return df.checkpoint(eager=True)
+def checkpointed(spark: SparkSession, df: DataFrame, job: str = "staging") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The lineage is cut: a later write may replace the tables ``df`` was
+    computed from, and a lost executor recomputes nothing before this point.
+    """
+    folder = new_run_folder(spark, f"materialized/{job}")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -43,6 +43,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, missing_ok:
     return df.select(*schema.fieldNames())
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is returned untouched. A small
+    file written as one row group would otherwise be parsed by a single task,
+    so it is dealt round-robin over the cores once.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_laps(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """The landed text laps; empty when the table has not been created yet."""
     return read_table(spark, path, RAW_SCHEMA, missing_ok)

@@ -83,3 +83,9 @@ def test_time_text(spark):
     got = [r[0] for r in df.select(R.timestamp_text("t")).collect()]
     assert got == ["2025-08-23 12:11:46.693000", "NaT"]
     assert df.limit(1).select(R.load_time_text("t")).first()[0] == "2025-08-23 12:11:46.693000+00:00"
+
+
+def test_duration_text_matches_python_for_odd_magnitudes(spark):
+    micros = [0, 1, 5, 12, 99, 100, 1000, 106693000, 3000000, -2500000, 123456789012345, None]
+    want = ["nan" if m is None else repr(m / 1e6) for m in micros]
+    assert _one(spark, R.micros_to_seconds_text, micros, "bigint") == want

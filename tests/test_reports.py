@@ -114,7 +114,10 @@ def _plan(df) -> str:
 
 
 def test_enrichment_shuffles_once_on_the_race_key(spark, sf001):
-    plan = _plan(jobs.enriched_laps(spark, sf001))
+    """Over a table read in many splits (no spreading), enrichment needs one exchange only."""
+    from pitwall.sources.tables import read_raw_laps, table_path
+
+    plan = _plan(enriched_laps(staged_laps(read_raw_laps(spark, table_path(sf001, "raw_laps")))))
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) == 1, plan
     assert "hashpartitioning(series" in exchanges[0] and "round_number" in exchanges[0]
