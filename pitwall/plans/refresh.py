@@ -3,9 +3,14 @@
 Layers, in order: staged laps, enriched laps, driver pace (rebuilt whole),
 tyre stints and race summary (new keys appended). Each step reads the layer
 the previous step wrote, so lineage stays short and a failed step can be
-rerun alone. Enrichment and the appended marts recompute only races that
-hold a key not yet stored: every window and grouping contains the race key,
-so a race computed whole gives the same rows as a pass over all history.
+rerun alone.
+
+A run touches only what is new. Each step keeps the input rows from loads it
+has not processed yet (every layer records the load times it has seen),
+recomputes the races those rows belong to and appends the keys the target
+lacks. Stored keys are read only for those races. Every window and grouping
+contains the race key, so a race computed whole gives the same rows as a
+pass over all history.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.operators.stints import tyre_stints
 from pitwall.operators.summary import race_summary
 from pitwall.schemas import CAR, LAP, RACE, RAW_LAP, RAW_SCHEMA, STINT
-from pitwall.sources.sinks import append_new_keys, null_safe_match, rebuild_table, unseen_rows
+from pitwall.sources.sinks import append_new_keys, append_rows, null_safe_match, rebuild_table, unseen_rows
 from pitwall.sources.tables import read_table
 
 STAGED = "staged_laps"
@@ -68,8 +73,13 @@ def read_layer(spark: SparkSession, store: str, name: str, missing_ok: bool = Fa
 
 
 def races_with_new_keys(candidates: DataFrame, existing: DataFrame, keys) -> DataFrame:
-    """Distinct races holding at least one key that the stored layer lacks."""
-    return unseen_rows(candidates, existing, keys).select(*RACE).distinct()
+    """Distinct races holding at least one key that the stored layer lacks.
+
+    Stored keys are read only for the candidates' races; the race list is
+    small, so adaptive execution broadcasts it when its measured size allows.
+    """
+    races = candidates.select(*RACE).distinct()
+    return unseen_rows(candidates, restrict_to_races(existing, races), keys).select(*RACE).distinct()
 
 
 def restrict_to_races(df: DataFrame, races: DataFrame) -> DataFrame:
@@ -77,22 +87,63 @@ def restrict_to_races(df: DataFrame, races: DataFrame) -> DataFrame:
     return df.join(races, null_safe_match(df, races, RACE), "left_semi")
 
 
+def _loads_path(store: str, name: str) -> str:
+    return f"{store.rstrip('/')}/_processed_loads/{name}"
+
+
+def unprocessed_loads(spark: SparkSession, df: DataFrame, store: str, name: str) -> DataFrame:
+    """Rows of ``df`` from loads the layer has not processed yet.
+
+    Each layer records the load times it has processed. The record holds one
+    row per load, so the anti join is against a short list that adaptive
+    execution broadcasts, and rows of processed loads drop out before any
+    parsing or shuffling. Loads arriving late or out of order are still seen.
+    """
+    kind = df.schema["loaded_at"].dataType
+    done = read_table(spark, _loads_path(store, name), T.StructType([T.StructField("loaded_at", kind)]), True)
+    return df.join(done, null_safe_match(df, done, ["loaded_at"]), "left_anti")
+
+
+def mark_processed(fresh: DataFrame, store: str, name: str) -> None:
+    """Record the loads of ``fresh`` as processed by the layer (after its rows were appended).
+
+    A run that stops before this step leaves the loads unrecorded; the next
+    run examines them again and its key anti join appends nothing twice.
+    """
+    append_rows(fresh.select("loaded_at").distinct(), _loads_path(store, name))
+
+
 def refresh_staged(spark: SparkSession, raw: DataFrame, store: str) -> None:
     """Stage raw rows whose lap key is not stored yet; set unparseable rows aside in quarantine."""
-    good, bad = split_parseable(raw)
-    append_new_keys(spark, staged_laps(good), layer_path(store, STAGED), LAP, layer_schema(spark, STAGED))
+    fresh = unprocessed_loads(spark, raw, store, STAGED)
+    existing = read_layer(spark, store, STAGED, missing_ok=True)
+    good, bad = split_parseable(fresh)
+    staged = staged_laps(good)
+    races = staged.select(*RACE).distinct()
+    new = unseen_rows(staged, restrict_to_races(existing, races), LAP)
+    append_rows(new.select(*layer_schema(spark, STAGED).fieldNames()), layer_path(store, STAGED))
     append_new_keys(
         spark, bad, layer_path(store, QUARANTINE), RAW_LAP + ("loaded_at",), layer_schema(spark, QUARANTINE)
     )
+    mark_processed(fresh, store, STAGED)
+
+
+def _append_race_results(spark: SparkSession, rows: DataFrame, existing: DataFrame, store: str, name: str, keys):
+    """Append result rows whose key the stored layer lacks, reading stored keys of these races only."""
+    races = rows.select(*RACE).distinct()
+    new = unseen_rows(rows, restrict_to_races(existing, races), keys)
+    append_rows(new.select(*layer_schema(spark, name).fieldNames()), layer_path(store, name))
 
 
 def refresh_enriched(spark: SparkSession, store: str) -> None:
     """Enrich races that hold staged laps not enriched yet, and append only the new lap keys."""
     staged = read_layer(spark, store, STAGED)
     existing = read_layer(spark, store, ENRICHED, missing_ok=True)
-    races = races_with_new_keys(staged, existing, LAP)
+    fresh = unprocessed_loads(spark, staged, store, ENRICHED)
+    races = races_with_new_keys(fresh, existing, LAP)
     enriched = enriched_laps(restrict_to_races(staged, races))
-    append_new_keys(spark, enriched, layer_path(store, ENRICHED), LAP, layer_schema(spark, ENRICHED))
+    _append_race_results(spark, enriched, existing, store, ENRICHED, LAP)
+    mark_processed(fresh, store, ENRICHED)
 
 
 def rebuild_driver_pace(spark: SparkSession, store: str) -> None:
@@ -104,18 +155,22 @@ def refresh_tyre_stints(spark: SparkSession, store: str) -> None:
     """Compute stints for races with a stint key not stored yet, and append those keys."""
     enriched = read_layer(spark, store, ENRICHED)
     existing = read_layer(spark, store, STINTS, missing_ok=True)
-    races = races_with_new_keys(stint_laps(enriched), existing, STINT)
+    fresh = unprocessed_loads(spark, enriched, store, STINTS)
+    races = races_with_new_keys(stint_laps(fresh), existing, STINT)
     stints = tyre_stints(restrict_to_races(enriched, races))
-    append_new_keys(spark, stints, layer_path(store, STINTS), STINT, layer_schema(spark, STINTS))
+    _append_race_results(spark, stints, existing, store, STINTS, STINT)
+    mark_processed(fresh, store, STINTS)
 
 
 def refresh_race_summary(spark: SparkSession, store: str) -> None:
     """Summarise races with a driver key not stored yet, and append those keys."""
     enriched = read_layer(spark, store, ENRICHED)
     existing = read_layer(spark, store, SUMMARY, missing_ok=True)
-    races = races_with_new_keys(enriched, existing, CAR)
+    fresh = unprocessed_loads(spark, enriched, store, SUMMARY)
+    races = races_with_new_keys(fresh, existing, CAR)
     summary = race_summary(restrict_to_races(enriched, races))
-    append_new_keys(spark, summary, layer_path(store, SUMMARY), CAR, layer_schema(spark, SUMMARY))
+    _append_race_results(spark, summary, existing, store, SUMMARY, CAR)
+    mark_processed(fresh, store, SUMMARY)
 
 
 def refresh_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.functions.reporting import round_reported
 from pitwall.operators.enrichment import enriched_laps
 from pitwall.operators.staging import staged_laps
 from pitwall.plans import jobs, refresh
@@ -83,9 +84,10 @@ def test_refresh_in_two_steps_matches_one_step_for_new_races(spark, odd):
     refresh.refresh_all(spark, raw, store)
     one = fresh("onestep")
     refresh.refresh_all(spark, raw, one)
+    # Means summed in a different order differ in the last bits; compare at report precision.
     for layer in (refresh.ENRICHED, refresh.STINTS, refresh.SUMMARY, refresh.PACE):
-        a = refresh.read_layer(spark, store, layer).toPandas()
-        b = refresh.read_layer(spark, one, layer).toPandas()
+        a = round_reported(refresh.read_layer(spark, store, layer)).toPandas()
+        b = round_reported(refresh.read_layer(spark, one, layer)).toPandas()
         assert canonical(a) == canonical(b), layer
 
 
@@ -122,3 +124,20 @@ def test_enrichment_stream_matches_batch_when_races_arrive_whole(spark, odd):
     got = read_streamed(spark, f"{run}/enriched", ENRICHED_COLUMNS).toPandas()
     want = enriched_laps(staged_laps(jobs.raw(spark, odd))).toPandas()
     assert canonical(got) == canonical(want)
+
+
+def test_refresh_sees_loads_that_arrive_out_of_order(spark, odd):
+    """Loads processed newest first still all reach the staged layer exactly once."""
+    raw = jobs.raw(spark, odd)
+    store = fresh("out-of-order")
+    refresh.refresh_staged(spark, raw.where(F.col("loaded_at") >= "2025-01-01"), store)
+    refresh.refresh_staged(spark, raw, store)
+    one = fresh("in-order")
+    refresh.refresh_staged(spark, raw.where(F.col("loaded_at") < "2025-01-01"), one)
+    refresh.refresh_staged(spark, raw, one)
+    got = refresh.read_layer(spark, store, refresh.STAGED)
+    assert got.count() == raw.count() - raw.where(F.col("loaded_at") < "2025-01-01").join(
+        raw.where(F.col("loaded_at") >= "2025-01-01").select("series", "year", "round_number", "Driver", "LapNumber"),
+        ["series", "year", "round_number", "Driver", "LapNumber"], "left_semi").count()
+    assert refresh.read_layer(spark, store, refresh.STAGED).select("loaded_at").distinct().count() >= \
+        raw.where(F.col("loaded_at") < "2025-01-01").select("loaded_at").distinct().count()
