@@ -98,6 +98,17 @@ def micros_to_seconds_text(c: Column | str) -> Column:
     )
 
 
+def durations_to_seconds(df, columns):
+    """Turn microsecond duration columns into fractional seconds (double); absent columns are ignored."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.col(c) / F.lit(1_000_000.0) for c in present})
+
+
+def stamp_load(df, at: Column | None = None):
+    """Add one ``loaded_at`` shared by every row of a load (the current time by default)."""
+    return df.withColumn("loaded_at", at if at is not None else F.current_timestamp())
+
+
 def flag_text(c: Column | str) -> Column:
     """A boolean as ``True``/``False``, NULL as ``None``."""
     c = _col(c)

@@ -66,6 +66,25 @@ def duplicate_keys(df: DataFrame, keys) -> DataFrame:
     )
 
 
+def check_not_null(df: DataFrame, columns) -> DataFrame:
+    """Rows with a NULL in any of the required columns."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return df.where(cond)
+
+
+def check_accepted(df: DataFrame, column: str, values, where=None) -> DataFrame:
+    """Non-NULL values outside the accepted list, with their row counts; ``where`` limits the rows checked."""
+    rows = df.where(where) if where is not None else df
+    c = F.col(column)
+    return (
+        rows.where(c.isNotNull() & ~c.cast("string").isin(*[str(v) for v in values]))
+        .groupBy(c.cast("string").alias("value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def _failure_condition(rule: Rule):
     c = F.col(rule.columns[0])
     if rule.rule == "not_null":

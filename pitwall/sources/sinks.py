@@ -67,15 +67,18 @@ def rebuild_table(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...]) -> None:
+def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...], cluster: bool = True) -> None:
     """Overwrite only the partitions present in ``df``; all other partitions stay.
 
-    Rows are first clustered by the partition columns, so each partition is
-    written by one task as one file instead of one file per task.
+    With ``cluster`` (for bounded partitions such as one race) rows are first
+    clustered by the partition columns, so each partition is written by one
+    task as one file instead of one file per task. Partitions that can be
+    large are written without clustering.
     """
+    if cluster:
+        df = df.repartition(*partition_by)
     (
-        df.repartition(*partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target)

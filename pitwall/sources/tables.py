@@ -56,6 +56,14 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates and filling missing columns with NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def read_raw_laps(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """The landed text laps; empty when the table has not been created yet."""
     return read_table(spark, path, RAW_SCHEMA, missing_ok)

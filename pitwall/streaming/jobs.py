@@ -101,23 +101,28 @@ def enrich_raw_stream(
 ):
     """Enrich raw laps per micro-batch of whole loads, over each race's rows received so far.
 
-    Each batch first stores its staged rows under its batch id, then enriches
-    the races it touches from everything received for them, and keeps the
-    rows of this batch. Both writes replace only the batch's own partition,
-    so a replayed batch rewrites the same rows.
+    Each batch first stores its staged rows under its season and batch id,
+    then enriches the races it touches from everything received for them (only
+    the seasons it touches are read), and keeps the rows of this batch. Both
+    writes replace only the batch's own partitions, so a replayed batch
+    rewrites the same rows.
     """
     raw = _file_stream(spark, raw_folder, raw_pattern, RAW_SCHEMA, max_files_per_batch)
     received_schema = staged_laps(spark.createDataFrame([], RAW_SCHEMA)).withColumn(BATCH, F.lit(0).cast("long")).schema
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         staged = staged_laps(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        replace_partitions(staged, received_path, (BATCH,))
+        replace_partitions(staged, received_path, ("year", BATCH), cluster=False)
+        seasons = [r["year"] for r in staged.select("year").distinct().collect()]
+        in_seasons = F.col("year").isin([y for y in seasons if y is not None])
+        if None in seasons:
+            in_seasons = in_seasons | F.col("year").isNull()
         received = read_table(spark, received_path, received_schema, missing_ok=True)
-        received = received.where(F.col(BATCH) <= batch_id)
+        received = received.where(in_seasons & (F.col(BATCH) <= batch_id))
         races = received.where(F.col(BATCH) == batch_id).select(*RACE).distinct()
         race_rows = received.join(races, null_safe_match(received, races, RACE), "left_semi")
         enriched = enriched_laps(race_rows, carry=(BATCH,)).where(F.col(BATCH) == batch_id)
-        replace_partitions(enriched, enriched_path, (BATCH,))
+        replace_partitions(enriched, enriched_path, (BATCH,), cluster=False)
 
     return (
         raw.writeStream.foreachBatch(enrich)

@@ -89,3 +89,28 @@ def test_duration_text_matches_python_for_odd_magnitudes(spark):
     micros = [0, 1, 5, 12, 99, 100, 1000, 106693000, 3000000, -2500000, 123456789012345, None]
     want = ["nan" if m is None else repr(m / 1e6) for m in micros]
     assert _one(spark, R.micros_to_seconds_text, micros, "bigint") == want
+
+
+def test_durations_to_seconds_and_load_stamp(spark):
+    df = spark.createDataFrame([(106693000, 5)], "LapTime bigint, other int")
+    out = R.stamp_load(R.durations_to_seconds(df, ["LapTime", "PitInTime"]), F.lit(datetime(2026, 1, 1)))
+    row = out.first()
+    assert row.LapTime == 106.693 and row.other == 5 and row.loaded_at == datetime(2026, 1, 1)
+
+
+def test_union_frames_fills_missing_columns(spark):
+    from pitwall.sources.tables import union_frames
+
+    a = spark.createDataFrame([(1, "x")], "round_number int, Driver string")
+    b = spark.createDataFrame([(2,)], "round_number int")
+    rows = sorted(union_frames([a, b, a]).collect())
+    assert [tuple(r) for r in rows] == [(1, "x"), (1, "x"), (2, None)]
+
+
+def test_column_checks(spark):
+    from pitwall.operators.quality import check_accepted, check_not_null
+
+    df = spark.createDataFrame([("SOFT", 1), ("UNKNOWN", None), (None, 2), ("UNKNOWN", 3)], "c string, n int")
+    assert check_not_null(df, ["c", "n"]).count() == 2
+    assert [tuple(r) for r in check_accepted(df, "c", ("SOFT",)).collect()] == [("UNKNOWN", 2)]
+    assert check_accepted(df, "c", ("SOFT",), where=F.col("n") > 2).first().rows == 1
