@@ -36,13 +36,13 @@ def round_reported(df: DataFrame) -> DataFrame:
 
 
 def stable_round_sql(expr: str) -> str:
-    """The same rounding written as SQL text, for reference queries."""
+    """The same rounding written as SQL text, for equivalent SQL queries."""
     scale = f"{REPORT_SCALE:.0e}"  # a DOUBLE literal in SQL
     return f"(round((({expr}) + {TIE_NUDGE}) * {scale}) / {scale})"
 
 
 def reported_sql(query: str, doubles: list[str] | tuple[str, ...]) -> str:
-    """Wrap a reference query so its double columns are rounded like a report."""
+    """Wrap an equivalent SQL query so its double columns are rounded like a report."""
     if not doubles:
         return query
     replace = ", ".join(f"{stable_round_sql(c)} AS {c}" for c in doubles)

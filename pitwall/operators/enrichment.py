@@ -57,7 +57,7 @@ def stint_laps(enriched: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps).
+# Equivalent SQL (DuckDB, over a view named raw_laps).
 
 _ENRICHED_SELECT = ",\n    ".join(
     c for c in ENRICHED_COLUMNS if c not in (
@@ -92,16 +92,16 @@ STINT_CONDITION_SQL = (
 CLEAN_LAPS_CTE = ENRICHED_CTE + f""",
 clean AS (SELECT * FROM enriched WHERE {CLEAN_CONDITION_SQL})"""
 
-_ENRICHED_DOUBLES = [
+ENRICHED_DOUBLES = [
     "session_time_sec", "lap_time_sec", "pit_out_time_sec", "pit_in_time_sec",
     "sector_1_time_sec", "sector_2_time_sec", "sector_3_time_sec", "lap_start_time_sec",
     "speed_trap_i1", "speed_trap_i2", "speed_trap_fl", "speed_trap_st", "gap_to_fastest_lap_sec",
 ]
 
-ENRICHED_LAPS_SQL = reported_sql(f"WITH {ENRICHED_CTE} SELECT * FROM enriched", _ENRICHED_DOUBLES)
+ENRICHED_LAPS_SQL = reported_sql(f"WITH {ENRICHED_CTE} SELECT * FROM enriched", ENRICHED_DOUBLES)
 CLEAN_LAPS_SQL = reported_sql(
-    f"WITH {ENRICHED_CTE} SELECT * FROM enriched WHERE {CLEAN_CONDITION_SQL}", _ENRICHED_DOUBLES
+    f"WITH {ENRICHED_CTE} SELECT * FROM enriched WHERE {CLEAN_CONDITION_SQL}", ENRICHED_DOUBLES
 )
 STINT_LAPS_SQL = reported_sql(
-    f"WITH {ENRICHED_CTE} SELECT * FROM enriched WHERE {STINT_CONDITION_SQL}", _ENRICHED_DOUBLES
+    f"WITH {ENRICHED_CTE} SELECT * FROM enriched WHERE {STINT_CONDITION_SQL}", ENRICHED_DOUBLES
 )

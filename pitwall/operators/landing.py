@@ -175,7 +175,7 @@ def unavailable_rounds(sessions: DataFrame, feed: DataFrame, year: int, first_ro
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named raw_laps, lap_feed and race_sessions).
+# Equivalent SQL (DuckDB, over views named raw_laps, lap_feed and race_sessions).
 
 LOADED_ROUNDS_SQL = "SELECT DISTINCT series, year, round_number FROM raw_laps"
 

@@ -167,9 +167,9 @@ def approx_lap_time_quantiles(enriched: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps).
+# Equivalent SQL (DuckDB, over a view named raw_laps).
 
-_PACE_DOUBLES = (
+PACE_DOUBLES = (
     ["fastest_lap_sec", "avg_lap_time_sec", "median_lap_time_sec", "lap_time_stddev"]
     + [f"avg_sector_{k}_sec" for k in SECTORS]
     + [f"best_sector_{k}_sec" for k in SECTORS]
@@ -201,7 +201,7 @@ pace AS (
   GROUP BY series, year, round_number, event_name, driver, team
 )"""
 
-DRIVER_RACE_PACE_SQL = reported_sql(f"WITH {DRIVER_PACE_CTE} SELECT * FROM pace", _PACE_DOUBLES)
+DRIVER_RACE_PACE_SQL = reported_sql(f"WITH {DRIVER_PACE_CTE} SELECT * FROM pace", PACE_DOUBLES)
 
 SEASON_DRIVER_PACE_SQL = reported_sql(
     f"""WITH {CLEAN_LAPS_CTE}

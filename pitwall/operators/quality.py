@@ -171,7 +171,7 @@ def accepted_value_violations(staged: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps).
+# Equivalent SQL (DuckDB, over a view named raw_laps).
 
 UNIQUE_KEY_VIOLATIONS_SQL = f"""WITH {STAGED_CTE}
 SELECT series, year, round_number, driver, lap_number, count(*) AS occurrences

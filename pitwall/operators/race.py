@@ -234,7 +234,7 @@ def undercut_analysis(laps: DataFrame, window_laps: int = 5) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps).
+# Equivalent SQL (DuckDB, over a view named raw_laps).
 
 RACE_OVERVIEW_SQL = reported_sql(
     f"""WITH {ENRICHED_CTE}

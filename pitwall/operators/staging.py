@@ -177,7 +177,7 @@ def split_parseable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps) stating what staging returns.
+# Equivalent SQL (DuckDB, over a view named raw_laps) stating what staging returns.
 
 
 def _sql_nullable_double(c: str) -> str:
@@ -234,9 +234,9 @@ STAGED_CTE = f"""staged AS (
   FROM raw_laps
 )"""
 
-_STAGED_DOUBLES = ["session_time_sec"] + list(NULLABLE_DOUBLES.values())
+STAGED_DOUBLES = ["session_time_sec"] + list(NULLABLE_DOUBLES.values())
 
-STAGED_LAPS_SQL = reported_sql(f"WITH {STAGED_CTE} SELECT * FROM staged", _STAGED_DOUBLES)
+STAGED_LAPS_SQL = reported_sql(f"WITH {STAGED_CTE} SELECT * FROM staged", STAGED_DOUBLES)
 
 _DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

@@ -136,7 +136,7 @@ def pit_strategy_sequences(laps: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps).
+# Equivalent SQL (DuckDB, over a view named raw_laps).
 
 STINTS_CTE = ENRICHED_CTE + f""",
 slaps AS (
@@ -162,12 +162,12 @@ stints AS (
   GROUP BY series, year, round_number, event_name, driver, team, stint, tyre_compound
 )"""
 
-_STINT_DOUBLES = [
+STINT_DOUBLES = [
     "fastest_lap_sec", "avg_lap_time_sec", "avg_first_3_laps_sec", "avg_last_3_laps_sec",
     "deg_first_to_last_sec", "avg_green_flag_lap_sec",
 ]
 
-TYRE_STINTS_SQL = reported_sql(f"WITH {STINTS_CTE} SELECT * FROM stints", _STINT_DOUBLES)
+TYRE_STINTS_SQL = reported_sql(f"WITH {STINTS_CTE} SELECT * FROM stints", STINT_DOUBLES)
 
 COMPOUND_RACE_PACE_SQL = reported_sql(
     f"""WITH {ENRICHED_CTE}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.reporting import reported_sql
-from pitwall.operators.staging import STAGED_CTE
+from pitwall.operators.staging import STAGED_CTE, STAGED_DOUBLES
 from pitwall.schemas import LAP, RACE, STAGED_COLUMNS
 
 
@@ -40,7 +40,7 @@ def latest_load_rows(staged: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a view named raw_laps).
+# Equivalent SQL (DuckDB, over a view named raw_laps).
 
 CURRENT_CTE = STAGED_CTE + """,
 current AS (
@@ -51,20 +51,14 @@ current AS (
     PARTITION BY series, year, round_number, driver, lap_number ORDER BY loaded_at DESC) = 1
 )"""
 
-_STAGED_DOUBLES = [
-    "session_time_sec", "lap_time_sec", "pit_out_time_sec", "pit_in_time_sec",
-    "sector_1_time_sec", "sector_2_time_sec", "sector_3_time_sec",
-    "sector_1_session_time_sec", "sector_2_session_time_sec", "sector_3_session_time_sec",
-    "lap_start_time_sec", "speed_trap_i1", "speed_trap_i2", "speed_trap_fl", "speed_trap_st",
-]
 
-CURRENT_LAPS_SQL = reported_sql(f"WITH {CURRENT_CTE} SELECT * FROM current", _STAGED_DOUBLES)
+CURRENT_LAPS_SQL = reported_sql(f"WITH {CURRENT_CTE} SELECT * FROM current", STAGED_DOUBLES)
 
 OVERWRITE_RELOADED_RACES_SQL = reported_sql(
     f"""WITH {STAGED_CTE}
 SELECT * FROM staged
 QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY series, year, round_number)""",
-    _STAGED_DOUBLES,
+    STAGED_DOUBLES,
 )
 
 PIT_STOP_LIST_SQL = f"""WITH {CURRENT_CTE}

@@ -120,7 +120,7 @@ def load_report(appended: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named raw_laps, lap_feed and race_sessions).
+# Equivalent SQL (DuckDB, over views named raw_laps, lap_feed and race_sessions).
 
 
 def _sql_seconds(c: str) -> str:

@@ -1,4 +1,4 @@
-"""Reports without a reference SQL statement: quantile accuracy, undercuts, quality rules, plan shape."""
+"""Reports without an equivalent SQL statement: quantile accuracy, undercuts, quality rules, plan shape."""
 
 from __future__ import annotations
 
