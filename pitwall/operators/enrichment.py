@@ -30,11 +30,15 @@ def stint_lap_number():
     return F.row_number().over(order)
 
 
-def enriched_laps(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def enriched_laps(staged: DataFrame, carry: tuple[str, ...] = (), collapse_copies: bool = False) -> DataFrame:
     """Add the derived lap flags and window columns to staged laps, in enriched column order.
 
     ``carry`` names extra input columns to keep after the enriched columns.
+    With ``collapse_copies`` identical rows are merged before the shuffle (see
+    ``enriched_laps_collapsing_copies``); the result is the same.
     """
+    if collapse_copies:
+        return enriched_laps_collapsing_copies(staged, carry)
     with_gap = staged.withColumn("gap_to_fastest_lap_sec", gap_to_fastest())
     return with_gap.withColumns(
         {
@@ -46,6 +50,36 @@ def enriched_laps(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     ).select(*ENRICHED_COLUMNS, *carry)
 
 
+def enriched_laps_collapsing_copies(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Enrichment that stays balanced when one race holds a batch copied many times.
+
+    Identical rows are first counted in an aggregation, whose partial step
+    merges copies before the shuffle. The windows then run over distinct rows:
+    the gap needs only the race minimum, and the stint lap numbers of a row's
+    copies are the consecutive numbers ending at the running count of rows up
+    to it. Copies are expanded again at the end, so the output has one row per
+    input row, exactly as ``enriched_laps`` gives. This costs one more
+    shuffle, so it suits incremental runs and tables that may hold copies.
+    """
+    columns = staged.columns
+    distinct = staged.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    running = Window.partitionBy(*STINT).orderBy(
+        F.col("lap_number").asc_nulls_first(), F.col("loaded_at").asc_nulls_first()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.sum("_copies").over(running)
+    numbered = distinct.withColumn("gap_to_fastest_lap_sec", gap_to_fastest()).withColumns(
+        {"_last": last.cast("int"), "_first": (last - F.col("_copies") + 1).cast("int")}
+    )
+    return numbered.withColumns(
+        {
+            "is_green_flag_lap": green_flag("track_status"),
+            "is_pit_lap": is_pit_lap(),
+            "is_outlap": is_outlap(),
+            "stint_lap_number": F.explode(F.sequence("_first", "_last")),
+        }
+    ).select(*ENRICHED_COLUMNS, *carry)
+
+
 def clean_laps(enriched: DataFrame) -> DataFrame:
     """Laps used for pace: timed, accurate, green flag, neither in-lap nor out-lap."""
     return enriched.where(is_clean_lap())

@@ -141,7 +141,7 @@ def refresh_enriched(spark: SparkSession, store: str) -> None:
     existing = read_layer(spark, store, ENRICHED, missing_ok=True)
     fresh = unprocessed_loads(spark, staged, store, ENRICHED)
     races = races_with_new_keys(fresh, existing, LAP)
-    enriched = enriched_laps(restrict_to_races(staged, races))
+    enriched = enriched_laps(restrict_to_races(staged, races), collapse_copies=True)
     _append_race_results(spark, enriched, existing, store, ENRICHED, LAP)
     mark_processed(fresh, store, ENRICHED)
 

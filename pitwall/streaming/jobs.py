@@ -121,7 +121,7 @@ def enrich_raw_stream(
         received = received.where(in_seasons & (F.col(BATCH) <= batch_id))
         races = received.where(F.col(BATCH) == batch_id).select(*RACE).distinct()
         race_rows = received.join(races, null_safe_match(received, races, RACE), "left_semi")
-        enriched = enriched_laps(race_rows, carry=(BATCH,)).where(F.col(BATCH) == batch_id)
+        enriched = enriched_laps(race_rows, carry=(BATCH,), collapse_copies=True).where(F.col(BATCH) == batch_id)
         replace_partitions(enriched, enriched_path, (BATCH,), cluster=False)
 
     return (

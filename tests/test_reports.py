@@ -143,3 +143,17 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     scan = _plan(jobs.race_overview(spark, sf001))
     read_schema = [line for line in scan.splitlines() if "ReadSchema" in line]
     assert read_schema and "Sector1SessionTime" not in read_schema[0]
+
+
+def test_collapsing_copies_gives_the_same_enrichment(spark, odd):
+    staged = staged_laps(jobs.raw(spark, odd))
+    # A batch copied many times into one race, made up for this test.
+    first = staged.select(F.min("round_number").alias("r")).first()["r"]
+    one_race = staged.where((F.col("round_number") == first) & (F.col("lap_number") <= 2))
+    copied = staged.unionByName(one_race.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(25)))).drop("k"))
+    plain = enriched_laps(copied).toPandas()
+    collapsed = enriched_laps(copied, collapse_copies=True).toPandas()
+    from tests.conftest import canonical
+
+    assert len(plain) == len(collapsed) == copied.count()
+    assert canonical(plain) == canonical(collapsed)
