@@ -34,13 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -50,10 +50,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     file written as one row group would otherwise be parsed by a single task,
     so it is dealt round-robin over the cores once.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (remote clients) read as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def union_frames(frames: list[DataFrame]) -> DataFrame:
