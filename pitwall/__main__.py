@@ -2,6 +2,7 @@
 
 Commands
   ingest   land pending races of a season and round range from the feed
+  reland   land again, whole, every race whose landing stopped part way
   refresh  bring the staged, enriched, pace, stint and summary tables up to date
   quality  run the declared checks on the built tables and print failures per rule
   report   run one report over a warehouse folder and write it as Parquet
@@ -11,11 +12,12 @@ from __future__ import annotations
 
 import argparse
 
+from pitwall.operators.landing import incomplete_rounds
 from pitwall.operators.quality import quality_report
 from pitwall.plans import jobs, refresh
-from pitwall.plans.ingest import ingest_laps, load_report
+from pitwall.plans.ingest import ingest_laps, load_report, reland_races
 from pitwall.session import build_session
-from pitwall.sources.tables import read_raw_laps
+from pitwall.sources.tables import read_lap_feed, read_raw_laps
 
 REPORTS = sorted(
     name for name in dir(jobs)
@@ -39,6 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--first-round", type=int, required=True)
     p.add_argument("--last-round", type=int, required=True)
 
+    p = sub.add_parser("reland", help="land incomplete races again, whole")
+    p.add_argument("--feed", required=True)
+    p.add_argument("--raw", required=True)
+    p.add_argument("--sessions", required=True)
+
     p = sub.add_parser("refresh", help="bring every built table up to date")
     p.add_argument("--raw", required=True)
     p.add_argument("--store", required=True)
@@ -56,6 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         landed = ingest_laps(spark, args.feed, args.raw, args.sessions, args.year, args.first_round, args.last_round)
         load_report(landed).orderBy("series", "year", "round_number").show(1000, truncate=False)
+    elif args.command == "reland":
+        stuck = incomplete_rounds(read_raw_laps(spark, args.raw), read_lap_feed(spark, args.feed, session_type=None))
+        load_report(reland_races(spark, args.feed, args.raw, args.sessions, stuck)).show(1000, truncate=False)
     elif args.command == "refresh":
         refresh.refresh_all(spark, read_raw_laps(spark, args.raw), args.store).show(truncate=False)
     elif args.command == "quality":

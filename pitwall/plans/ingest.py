@@ -113,6 +113,28 @@ def ingest_laps(
     return read_raw_laps(spark, raw_path).where(F.col("loaded_at") == load_time_label(at))
 
 
+def reland_races(
+    spark: SparkSession,
+    feed_path: str,
+    raw_path: str,
+    sessions_path: str,
+    races: DataFrame,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Land the given races again, whole, as a new load; returns the rows appended.
+
+    Meant for races whose landing stopped part way (see
+    ``landing.incomplete_rounds``): the new load carries every feed race lap of
+    each race, so readers that keep a race's latest load see it complete.
+    """
+    at = loaded_at or datetime.now(timezone.utc)
+    keys = races.select(*RACE).distinct()
+    feed = read_lap_feed(spark, feed_path, session_type=RACE_SESSION).join(keys, list(RACE), "left_semi")
+    tagged = feed.join(race_event_names(read_race_sessions(spark, sessions_path)), list(RACE), "left")
+    append_rows(render_raw(tagged, F.lit(at).cast("timestamp")), raw_path)
+    return read_raw_laps(spark, raw_path).where(F.col("loaded_at") == load_time_label(at))
+
+
 def load_report(appended: DataFrame) -> DataFrame:
     """Laps per race and in total for a load."""
     return load_counts(appended)

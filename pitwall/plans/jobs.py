@@ -254,7 +254,9 @@ def unavailable_rounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_calendar_current(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.current_sessions(sessions(spark, folder))
+    """Merge every published revision into a fresh stored calendar and return its current rows."""
+    store = new_run_folder(spark, "session_calendar")
+    return upsert.merge_calendar(spark, sessions(spark, folder), store)
 
 
 def ingest_laps(spark: SparkSession, folder: str) -> DataFrame:

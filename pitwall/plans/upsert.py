@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.operators.landing import current_sessions
 from pitwall.operators.versions import current_laps, latest_load_rows
-from pitwall.schemas import RACE
-from pitwall.sources.sinks import checkpointed, null_safe_match, replace_partitions
+from pitwall.schemas import RACE, SESSIONS_SCHEMA
+from pitwall.sources.sinks import append_new_keys, checkpointed, null_safe_match, rebuild_table, replace_partitions
 from pitwall.sources.tables import read_table
 
 
@@ -40,3 +41,19 @@ def replace_reloaded_races(spark: SparkSession, updates: DataFrame, target: str)
     combined = _touched_stored_rows(spark, updates, target).unionByName(updates)
     latest = checkpointed(spark, latest_load_rows(combined))
     replace_partitions(latest, target, RACE)
+
+
+def merge_calendar(spark: SparkSession, revisions: DataFrame, store: str) -> DataFrame:
+    """Merge published calendar revisions into the stored calendar; returns the current calendar.
+
+    Revision rows are kept once each (by ``session_id``) under
+    ``<store>/session_revisions``; the current calendar under
+    ``<store>/session_calendar`` is rebuilt from them, so merging the same
+    revisions again changes nothing. The calendar is small (a few rows per
+    session), so the rebuild is cheap.
+    """
+    kept = f"{store.rstrip('/')}/session_revisions"
+    current = f"{store.rstrip('/')}/session_calendar"
+    append_new_keys(spark, revisions.select(*SESSIONS_SCHEMA.fieldNames()), kept, ("session_id",), SESSIONS_SCHEMA)
+    rebuild_table(current_sessions(read_table(spark, kept, SESSIONS_SCHEMA)), current)
+    return spark.read.parquet(current)

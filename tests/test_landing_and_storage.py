@@ -141,3 +141,63 @@ def test_refresh_sees_loads_that_arrive_out_of_order(spark, odd):
         ["series", "year", "round_number", "Driver", "LapNumber"], "left_semi").count()
     assert refresh.read_layer(spark, store, refresh.STAGED).select("loaded_at").distinct().count() >= \
         raw.where(F.col("loaded_at") < "2025-01-01").select("loaded_at").distinct().count()
+
+
+def test_incomplete_race_is_landed_again_whole(spark, sf001):
+    from pitwall.operators.landing import incomplete_rounds
+    from pitwall.plans.ingest import reland_races
+
+    feed_path, sessions_path = table_path(sf001, "lap_feed"), table_path(sf001, "race_sessions")
+    target = fresh("reland") + "/raw_laps"
+    ingest_laps(spark, feed_path, target, sessions_path, 2026, 1, 13)
+    full = spark.read.schema(RAW_SCHEMA).parquet(target)
+    # A stopped load, made up for this test: keep only the first 250 rows of one race.
+    race = full.select("series", "year", "round_number").distinct().orderBy("series", "year", "round_number").first()
+    partial = full.where((F.col("series") == race.series) & (F.col("year") == race.year)
+                         & (F.col("round_number") == race.round_number)).orderBy("Driver", "LapNumber").limit(250)
+    broken = fresh("broken") + "/raw_laps"
+    partial.write.parquet(broken)
+    feed = spark.read.parquet(feed_path)
+    stuck = incomplete_rounds(spark.read.schema(RAW_SCHEMA).parquet(broken), feed)
+    assert stuck.count() == 1
+    reland_races(spark, feed_path, broken, sessions_path, stuck)
+    assert incomplete_rounds(spark.read.schema(RAW_SCHEMA).parquet(broken), feed).count() == 0
+
+
+def test_merges_applied_load_by_load_equal_one_pass(spark, odd):
+    from pitwall.plans.upsert import merge_current_laps, replace_reloaded_races
+    from pitwall.sources.tables import read_table
+
+    staged = staged_laps(jobs.raw(spark, odd))
+    cuts = ["2023-01-01", "2024-06-01", "2025-06-01"]
+    bounds = [None, *cuts, None]
+    latest, whole = fresh("merge") + "/current", fresh("replace") + "/latest"
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        part = staged
+        if lo:
+            part = part.where(F.col("loaded_at") >= lo)
+        if hi:
+            part = part.where(F.col("loaded_at") < hi)
+        merge_current_laps(spark, part, latest)
+        replace_reloaded_races(spark, part, whole)
+    merge_current_laps(spark, staged.where(F.col("loaded_at") >= cuts[-1]), latest)
+    once_latest, once_whole = fresh("merge1") + "/current", fresh("replace1") + "/latest"
+    merge_current_laps(spark, staged, once_latest)
+    replace_reloaded_races(spark, staged, once_whole)
+    for a, b in ((latest, once_latest), (whole, once_whole)):
+        got = read_table(spark, a, staged.schema).toPandas()
+        want = read_table(spark, b, staged.schema).toPandas()
+        assert canonical(got) == canonical(want)
+
+
+def test_calendar_merge_is_idempotent(spark, sf001):
+    from pitwall.operators.landing import current_sessions
+    from pitwall.plans.upsert import merge_calendar
+
+    sessions = jobs.sessions(spark, sf001)
+    store = fresh("calendar")
+    merge_calendar(spark, sessions.where(F.col("revision") == 1), store)
+    merge_calendar(spark, sessions, store)
+    got = merge_calendar(spark, sessions, store).toPandas()
+    want = current_sessions(sessions).toPandas()
+    assert canonical(got[list(want.columns)]) == canonical(want)
