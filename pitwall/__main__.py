@@ -23,7 +23,7 @@ REPORTS = sorted(
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name))
     and name not in {"raw", "feed", "sessions", "staged", "enriched", "current", "new_run_folder",
-                     "round_reported", "flagship"}
+                     "round_reported"}
     and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
 )
 

@@ -8,12 +8,13 @@ piling into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.reporting import reported_sql
 from pitwall.operators.staging import STAGED_CTE, STAGED_DOUBLES
 from pitwall.schemas import LAP, RACE, STAGED_COLUMNS
+from pitwall.sources.sinks import null_safe_match
 
 
 def current_laps(staged: DataFrame) -> DataFrame:
@@ -30,13 +31,15 @@ def current_laps(staged: DataFrame) -> DataFrame:
 
 
 def latest_load_rows(staged: DataFrame) -> DataFrame:
-    """Rows whose load time equals the latest load of their race; copies within it stay."""
-    latest = F.max("loaded_at").over(Window.partitionBy(*RACE))
-    return (
-        staged.withColumn("race_latest_load", latest)
-        .where(F.col("loaded_at") == F.col("race_latest_load"))
-        .drop("race_latest_load")
-    )
+    """Rows whose load time equals the latest load of their race; copies within it stay.
+
+    The latest load per race is a partial aggregation (one row per race),
+    joined back on race and load time; a race landed many times is split by
+    the join's skew handling instead of sitting whole in one window.
+    """
+    latest = staged.groupBy(*RACE).agg(F.max("loaded_at").alias("loaded_at"))
+    keys = [*RACE, "loaded_at"]
+    return staged.join(latest, null_safe_match(staged, latest, keys), "left_semi")
 
 
 # ---------------------------------------------------------------------------

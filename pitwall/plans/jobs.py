@@ -321,9 +321,3 @@ def stream_enrich_completed_races(spark: SparkSession, folder: str) -> DataFrame
     )
     query.awaitTermination()
     return round_reported(streams.read_streamed(spark, f"{run}/enriched_laps", ENRICHED_COLUMNS))
-
-
-def flagship(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast and how consistent was each driver in each race."""
-    return driver_race_pace(spark, folder)
-

@@ -157,3 +157,12 @@ def test_collapsing_copies_gives_the_same_enrichment(spark, odd):
 
     assert len(plain) == len(collapsed) == copied.count()
     assert canonical(plain) == canonical(collapsed)
+
+
+def test_command_line_writes_a_report(spark, sf001, tmp_path):
+    from pitwall.__main__ import main
+
+    out = str(tmp_path / "race_overview")
+    main(["report", "race_overview", "--tables", sf001, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.count() == jobs.race_overview(spark, sf001).count() > 0
