@@ -161,8 +161,8 @@ def _sql_text(c: str) -> str:
     return f"coalesce(CAST(\"{c}\" AS VARCHAR), 'None')"
 
 
-def ingest_laps_sql(year: int, first_round: int, last_round: int, loaded_at_label: str) -> str:
-    """The rows one load appends, for a fixed load-time label."""
+def ingest_laps_sql(year: int | None, first_round: int | None, last_round: int | None, loaded_at_label: str) -> str:
+    """The rows one load appends, for a fixed load-time label (None: every season or round)."""
     rendered = []
     for c in RAW_COLUMNS:
         if c in FEED_DURATIONS:
@@ -188,7 +188,10 @@ WITH names AS (
 ),
 pending AS (
   SELECT * FROM lap_feed f
-  WHERE f.year = {year} AND f.round_number BETWEEN {first_round} AND {last_round} AND f.session_type = 'R'
+  WHERE {"true" if year is None else f"f.year = {year}"}
+    AND {"true" if first_round is None else f"f.round_number >= {first_round}"}
+    AND {"true" if last_round is None else f"f.round_number <= {last_round}"}
+    AND f.session_type = 'R'
     AND NOT EXISTS (
       SELECT 1 FROM raw_laps r
       WHERE r.series = f.series AND r.year = CAST(f.year AS VARCHAR)

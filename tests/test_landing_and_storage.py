@@ -201,3 +201,20 @@ def test_calendar_merge_is_idempotent(spark, sf001):
     got = merge_calendar(spark, sessions, store).toPandas()
     want = current_sessions(sessions).toPandas()
     assert canonical(got[list(want.columns)]) == canonical(want)
+
+
+def test_landing_stream_equals_one_load_of_every_pending_race(spark, sf001):
+    from pitwall.streaming.jobs import land_feed_stream
+
+    run = fresh("stream-land")
+    target = f"{run}/raw_laps"
+    q = land_feed_stream(spark, sf001, "lap_feed.parquet", target, jobs.sessions(spark, sf001), f"{run}/ck",
+                         also_landed=(table_path(sf001, "raw_laps"),))
+    q.awaitTermination()
+    q = land_feed_stream(spark, sf001, "lap_feed.parquet", target, jobs.sessions(spark, sf001), f"{run}/ck",
+                         also_landed=(table_path(sf001, "raw_laps"),))
+    q.awaitTermination()
+    got = spark.read.schema(RAW_SCHEMA).parquet(target).drop("loaded_at").toPandas()
+    want = duck(sf001).execute(ingest_laps_sql(None, None, None, "x")).df().drop(columns=["loaded_at"])
+    assert len(got) > 0
+    assert canonical(got) == canonical(want)
