@@ -8,9 +8,10 @@ rerun alone.
 A run touches only what is new. Each step keeps the input rows from loads it
 has not processed yet (every layer records the load times it has seen),
 recomputes the races those rows belong to and appends the keys the target
-lacks. Stored keys are read only for those races. Every window and grouping
-contains the race key, so a race computed whole gives the same rows as a
-pass over all history.
+lacks. Layers are stored one folder per season and only the seasons of the
+new rows are read; within them, stored keys are read for the touched races
+only. Every window and grouping contains the race key, so a race computed
+whole gives the same rows as a pass over all history.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ STINTS = "tyre_stints"
 SUMMARY = "race_summary"
 QUARANTINE = "raw_quarantine"
 LAYERS = (STAGED, ENRICHED, PACE, STINTS, SUMMARY)
+# Built layers are stored one folder per season, so a run reads only the seasons it touches.
+LAYER_PARTITIONS = ("year",)
 
 
 def layer_path(store: str, name: str) -> str:
@@ -87,6 +90,19 @@ def restrict_to_races(df: DataFrame, races: DataFrame) -> DataFrame:
     return df.join(races, null_safe_match(df, races, RACE), "left_semi")
 
 
+def seasons_of(df: DataFrame) -> list:
+    """The distinct seasons of ``df`` (a handful of values, gathered on the driver)."""
+    return [r["year"] for r in df.select("year").distinct().collect()]
+
+
+def in_seasons(df: DataFrame, seasons: list) -> DataFrame:
+    """Rows of the given seasons; on a season-partitioned layer only those folders are read."""
+    cond = F.col("year").isin([y for y in seasons if y is not None])
+    if None in seasons:
+        cond = cond | F.col("year").isNull()
+    return df.where(cond)
+
+
 def _loads_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/_processed_loads/{name}"
 
@@ -116,12 +132,12 @@ def mark_processed(fresh: DataFrame, store: str, name: str) -> None:
 def refresh_staged(spark: SparkSession, raw: DataFrame, store: str) -> None:
     """Stage raw rows whose lap key is not stored yet; set unparseable rows aside in quarantine."""
     fresh = unprocessed_loads(spark, raw, store, STAGED)
-    existing = read_layer(spark, store, STAGED, missing_ok=True)
     good, bad = split_parseable(fresh)
     staged = staged_laps(good)
+    existing = in_seasons(read_layer(spark, store, STAGED, missing_ok=True), seasons_of(staged))
     races = staged.select(*RACE).distinct()
     new = unseen_rows(staged, restrict_to_races(existing, races), LAP)
-    append_rows(new.select(*layer_schema(spark, STAGED).fieldNames()), layer_path(store, STAGED))
+    append_rows(new.select(*layer_schema(spark, STAGED).fieldNames()), layer_path(store, STAGED), LAYER_PARTITIONS)
     append_new_keys(
         spark, bad, layer_path(store, QUARANTINE), RAW_LAP + ("loaded_at",), layer_schema(spark, QUARANTINE)
     )
@@ -132,14 +148,16 @@ def _append_race_results(spark: SparkSession, rows: DataFrame, existing: DataFra
     """Append result rows whose key the stored layer lacks, reading stored keys of these races only."""
     races = rows.select(*RACE).distinct()
     new = unseen_rows(rows, restrict_to_races(existing, races), keys)
-    append_rows(new.select(*layer_schema(spark, name).fieldNames()), layer_path(store, name))
+    append_rows(new.select(*layer_schema(spark, name).fieldNames()), layer_path(store, name), LAYER_PARTITIONS)
 
 
 def refresh_enriched(spark: SparkSession, store: str) -> None:
     """Enrich races that hold staged laps not enriched yet, and append only the new lap keys."""
-    staged = read_layer(spark, store, STAGED)
-    existing = read_layer(spark, store, ENRICHED, missing_ok=True)
-    fresh = unprocessed_loads(spark, staged, store, ENRICHED)
+    all_staged = read_layer(spark, store, STAGED)
+    fresh = unprocessed_loads(spark, all_staged, store, ENRICHED)
+    seasons = seasons_of(fresh)
+    staged = in_seasons(all_staged, seasons)
+    existing = in_seasons(read_layer(spark, store, ENRICHED, missing_ok=True), seasons)
     races = races_with_new_keys(fresh, existing, LAP)
     enriched = enriched_laps(restrict_to_races(staged, races), collapse_copies=True)
     _append_race_results(spark, enriched, existing, store, ENRICHED, LAP)
@@ -148,14 +166,16 @@ def refresh_enriched(spark: SparkSession, store: str) -> None:
 
 def rebuild_driver_pace(spark: SparkSession, store: str) -> None:
     """Rebuild the whole driver-pace table, so late laps are always reflected."""
-    rebuild_table(driver_race_pace(read_layer(spark, store, ENRICHED)), layer_path(store, PACE))
+    rebuild_table(driver_race_pace(read_layer(spark, store, ENRICHED)), layer_path(store, PACE), LAYER_PARTITIONS)
 
 
 def refresh_tyre_stints(spark: SparkSession, store: str) -> None:
     """Compute stints for races with a stint key not stored yet, and append those keys."""
-    enriched = read_layer(spark, store, ENRICHED)
-    existing = read_layer(spark, store, STINTS, missing_ok=True)
-    fresh = unprocessed_loads(spark, enriched, store, STINTS)
+    all_enriched = read_layer(spark, store, ENRICHED)
+    fresh = unprocessed_loads(spark, all_enriched, store, STINTS)
+    seasons = seasons_of(fresh)
+    enriched = in_seasons(all_enriched, seasons)
+    existing = in_seasons(read_layer(spark, store, STINTS, missing_ok=True), seasons)
     races = races_with_new_keys(stint_laps(fresh), existing, STINT)
     stints = tyre_stints(restrict_to_races(enriched, races))
     _append_race_results(spark, stints, existing, store, STINTS, STINT)
@@ -164,9 +184,11 @@ def refresh_tyre_stints(spark: SparkSession, store: str) -> None:
 
 def refresh_race_summary(spark: SparkSession, store: str) -> None:
     """Summarise races with a driver key not stored yet, and append those keys."""
-    enriched = read_layer(spark, store, ENRICHED)
-    existing = read_layer(spark, store, SUMMARY, missing_ok=True)
-    fresh = unprocessed_loads(spark, enriched, store, SUMMARY)
+    all_enriched = read_layer(spark, store, ENRICHED)
+    fresh = unprocessed_loads(spark, all_enriched, store, SUMMARY)
+    seasons = seasons_of(fresh)
+    enriched = in_seasons(all_enriched, seasons)
+    existing = in_seasons(read_layer(spark, store, SUMMARY, missing_ok=True), seasons)
     races = races_with_new_keys(fresh, existing, CAR)
     summary = race_summary(restrict_to_races(enriched, races))
     _append_race_results(spark, summary, existing, store, SUMMARY, CAR)

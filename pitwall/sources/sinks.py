@@ -62,9 +62,12 @@ def append_new_keys(
     append_rows(new, target, partition_by)
 
 
-def rebuild_table(df: DataFrame, target: str) -> None:
+def rebuild_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the whole table."""
-    df.write.mode("overwrite").parquet(target)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...], cluster: bool = True) -> None:

@@ -166,3 +166,15 @@ def test_command_line_writes_a_report(spark, sf001, tmp_path):
     main(["report", "race_overview", "--tables", sf001, "--out", out])
     written = spark.read.parquet(out)
     assert written.count() == jobs.race_overview(spark, sf001).count() > 0
+
+
+def test_stored_layers_are_read_for_touched_seasons_only(spark, odd, tmp_path):
+    from pitwall.plans import refresh
+
+    store = str(tmp_path / "store")
+    refresh.refresh_all(spark, jobs.raw(spark, odd), store)
+    layer = refresh.in_seasons(refresh.read_layer(spark, store, refresh.ENRICHED), [2025])
+    plan = _plan(layer)
+    scan = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert scan and "year" in scan[0].split("PartitionFilters")[1].split("]")[0]
+    assert layer.select("year").distinct().collect() == [(2025,)]
