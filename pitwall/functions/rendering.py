@@ -19,40 +19,55 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _shortest_scientific(x: Column) -> Column:
+    """``x`` in ``d.ddde±XX`` form with the fewest digits that read back as exactly ``x``.
+
+    Seventeen significant digits always read back exactly; fewer are tried
+    first, from one digit up, so common values stop after a few tests.
+    """
+    text = F.format_string("%.16e", x)
+    for places in range(15, -1, -1):
+        candidate = F.format_string(f"%.{places}e", x)
+        text = F.when(candidate.cast("double") == x, candidate).otherwise(text)
+    return text
+
+
 def _python_float_text(x: Column) -> Column:
     """Shortest round-trip decimal in Python's spelling for a finite, non-NULL double.
 
-    Spark prints doubles like Java: plain decimals in [1e-3, 1e7) and
-    ``d.dddE±n`` elsewhere. Python prints plain decimals for exponents -4 to 15
-    and ``d.ddde±nn`` beyond, so the Java mantissa and exponent are re-spelled.
+    Python writes the shortest digits that read back as the same double, in
+    plain notation for exponents -4 to 15 and as ``d.ddde±XX`` beyond. The
+    digit search runs once per value: its result is bound to a lambda
+    variable that the layout below reads many times.
     """
-    java = x.cast("string")
-    sci = java.rlike("E")
-    sign = F.regexp_extract(java, r"^(-?)", 1)
-    lead = F.regexp_extract(java, r"^-?([0-9])\.", 1)
-    frac = F.regexp_replace(F.regexp_extract(java, r"\.([0-9]+)E", 1), "0+$", "")
-    exp = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
-    digits = F.concat(lead, frac)
+    return F.element_at(F.transform(F.array(_shortest_scientific(x)), _python_layout), 1)
+
+
+def _python_layout(sci: Column) -> Column:
+    """Lay out ``d.ddde±XX`` text the way Python prints a float."""
+    sign = F.regexp_extract(sci, r"^(-?)", 1)
+    mantissa = F.regexp_extract(sci, r"^-?([0-9.]+)e", 1)
+    exp = F.regexp_extract(sci, r"e([-+][0-9]+)$", 1).cast("int")
+    stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
     n = F.length(digits)
-    # Fixed notation for large values: shift the point right by exp places.
-    big_int = F.rpad(digits, F.greatest(n, exp + 1), "0")
-    big_int_part = big_int.substr(F.lit(1), exp + 1)
-    big_frac_part = F.when(n > exp + 1, digits.substr(exp + 2, n)).otherwise(F.lit("0"))
-    big = F.concat(sign, big_int_part, F.lit("."), big_frac_part)
-    # Fixed notation for 1e-4 <= |x| < 1e-3: leading zeros after the point.
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    # Scientific notation in Python's spelling: 1e-05, 1.5e+16.
-    mant = F.when(F.length(frac) > 0, F.concat(lead, F.lit("."), frac)).otherwise(lead)
+    # Plain notation, point after exp + 1 digits (zeros added when the digits run out).
+    whole = F.rpad(digits, F.greatest(n, exp + 1), "0").substr(F.lit(1), exp + 1)
+    fraction = F.when(n > exp + 1, digits.substr(exp + 2, n)).otherwise(F.lit("0"))
+    plain_large = F.concat(sign, whole, F.lit("."), fraction)
+    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    # Scientific notation: 1e-05, 1.5e+16, 1e+100.
+    lead = F.when(n > 1, F.concat(digits.substr(1, 1), F.lit("."), digits.substr(F.lit(2), n))).otherwise(digits)
+    power = F.abs(exp).cast("string")
     exp_text = F.concat(
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), power)).otherwise(power),
     )
-    python_sci = F.concat(sign, mant, F.lit("e"), exp_text)
+    scientific = F.concat(sign, lead, F.lit("e"), exp_text)
     return (
-        F.when(~sci, java)
-        .when((exp >= 7) & (exp < 16), big)
-        .when(exp == -4, small)
-        .otherwise(python_sci)
+        F.when((exp >= 0) & (exp < 16), plain_large)
+        .when((exp < 0) & (exp >= -4), plain_small)
+        .otherwise(scientific)
     )
 
 
