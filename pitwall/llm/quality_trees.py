@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.boosted_trees import Trees, train
 from pitwall.llm.scratch import Scratch
-from pitwall.llm.text_stats import COUNTS, RATIOS, document_counts, with_ratios
+from pitwall.llm.text_arrays import slices
+from pitwall.llm.text_stats import COUNTS, RATIOS, count_texts, document_counts, ratios_of
 
 #: Most labelled documents that a model learns from.
 MOST_LABELLED = 30_000
@@ -30,8 +31,8 @@ def labelled_sample(rows: DataFrame, most: int) -> DataFrame:
 def fit_quality(counts: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Trees:
     """Trees that learn label (0 or 1) from document counts; labels has doc_id and label."""
     known = labels.where("doc_id is not null and label is not null").join(counts, "doc_id")
-    sample = labelled_sample(with_ratios(known), most).select("label", *RATIOS).toPandas()
-    return train(sample[list(RATIOS)].to_numpy(float), sample["label"].to_numpy(float))
+    sample = labelled_sample(known, most).select("label", *COUNTS).toPandas()
+    return train(ratios_of({name: sample[name].to_numpy() for name in COUNTS}), sample["label"].to_numpy(float))
 
 
 def score_quality(counts: DataFrame, model: Trees) -> DataFrame:
@@ -40,12 +41,11 @@ def score_quality(counts: DataFrame, model: Trees) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in RATIOS], 1)
-            kept = [batch.column(name) for name in names]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(model.predict(rows))], names=[*names, "score"])
+            rows = ratios_of({name: batch.column(name).to_numpy() for name in COUNTS})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.predict(rows))], names=[*names, "score"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.schema)
-    return with_ratios(counts).mapInArrow(score, f"{schema}, score double")
+    return counts.mapInArrow(score, f"{schema}, score double")
 
 
 def quality_scores(documents: DataFrame, labels: DataFrame, folds: int = 5, threshold: float = 0.3) -> DataFrame:
@@ -69,6 +69,26 @@ def quality_scores(documents: DataFrame, labels: DataFrame, folds: int = 5, thre
     )
 
 
+def drop_low_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = MOST_LABELLED) -> DataFrame:
+    """Rows of documents, with all their columns, whose quality score reaches the threshold.
+
+    The model learns from at most most labelled documents. Each text is read where it lies.
+    """
+    known = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").alias("label"))
+    chosen = labelled_sample(known, most)
+    texts = documents.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    model = fit_quality(document_counts(texts), chosen, most)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                counts = count_texts(texts)
+                good = model.predict(ratios_of(counts)) >= threshold
+                yield batch.slice(texts.first, texts.last - texts.first).filter(pa.array(good))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every row of the documents table, learned from the labels table."""
     read = spark.read.parquet

@@ -33,3 +33,6 @@ class Scratch:
                 path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
                 path.getFileSystem(conf).delete(path, True)
                 self._stored.discard(name)
+
+    def drop_all_but(self, *names: str) -> None:
+        self.drop(*(self._stored - set(names)))

@@ -103,23 +103,30 @@ def document_counts(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(count, ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS)]))
 
 
-#: Ratios that do not depend on a document's length, and its length, each an SQL expression on the counts.
+#: Ratios that do not depend on a document's length, and its length: a count, and what it is divided by.
 RATIOS = {
-    "words": "n_words",
-    "word_length": "word_chars / greatest(n_words, 1)",
-    "symbol_share": "n_symbols / greatest(n_chars, 1)",
-    "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
-    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
-    "line_words": "n_words / greatest(n_lines, 1)",
-    "distinct_share": "n_distinct_words / greatest(n_words, 1)",
-    "echo_share": "n_echoes / greatest(n_words, 1)",
-    "upper_share": "n_upper / greatest(n_chars, 1)",
-    "digit_share": "n_digits / greatest(n_chars, 1)",
-    "stop_share": "n_stops / greatest(n_words, 1)",
-    "mark_share": "n_marks / greatest(n_words, 1)",
+    "words": ("n_words", None),
+    "word_length": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "n_chars"),
+    "duplicate_line_share": ("n_dup_lines", "n_lines"),
+    "repeat_share": ("n_repeat_words", "n_words"),
+    "line_words": ("n_words", "n_lines"),
+    "distinct_share": ("n_distinct_words", "n_words"),
+    "echo_share": ("n_echoes", "n_words"),
+    "upper_share": ("n_upper", "n_chars"),
+    "digit_share": ("n_digits", "n_chars"),
+    "stop_share": ("n_stops", "n_words"),
+    "mark_share": ("n_marks", "n_words"),
 }
 
 
+def ratios_of(counts: dict[str, np.ndarray]) -> np.ndarray:
+    """The columns of RATIOS for each document, as one array."""
+    return np.stack([counts[a] / (np.maximum(counts[b], 1) if b else 1) for a, b in RATIOS.values()], 1).astype(float)
+
+
 def with_ratios(counts: DataFrame) -> DataFrame:
     """counts with the columns of RATIOS, as doubles."""
-    return counts.withColumns({name: F.expr(f"double({sql})") for name, sql in RATIOS.items()})
+    return counts.withColumns({
+        name: F.col(a) / (F.greatest(F.col(b), F.lit(1)) if b else F.lit(1)) for name, (a, b) in RATIOS.items()
+    })
