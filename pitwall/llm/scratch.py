@@ -22,7 +22,7 @@ class Scratch:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write df as Parquet and read it back."""
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self._stored.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
