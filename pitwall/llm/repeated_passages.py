@@ -8,8 +8,8 @@ smaller doc_id, or further ahead in the same one.
    The surroundings of an anchor hold all strings around it.
 2. Anchors meet by hash. Where the whole surroundings occurred before, all of them is repeated.
    Where only the anchor did, a passage begins or ends, and the bytes have to be compared.
-3. For those places, the surroundings are put into one text in corpus order, and all its strings of
-   SIZE bytes are grouped by hash; of each group, all but the first are repeated.
+3. For those places, the surroundings of equal anchors are put into one text in corpus order, and
+   its strings of SIZE bytes are grouped by hash; of each group, all but the first are repeated.
 4. What was found goes back to the documents, which are cut and hashed.
 
 Work is dealt by hashes and by blocks of consecutive documents, so a passage that very many documents
@@ -34,7 +34,9 @@ SIZE, GRAM = 100, 36
 #: Starts of grams in a string, and bytes before an anchor that a string with it may hold.
 REACH = SIZE - GRAM
 BITS = 48
-PART_BYTES = 48_000_000
+PART_BYTES = 16_000_000
+#: Bytes of surroundings compared at once; those of one anchor stay together.
+MOST_BYTES = 1_000_000
 #: Consecutive documents in a block, as a power of two.
 BLOCK = 8
 LAST = np.iinfo(np.int64).max
@@ -164,35 +166,57 @@ def _surroundings(parts: int):
         out = []
         for key, offset, gram in zip(keys.tolist(), offsets.tolist(), grams.tolist()):
             i, start = at[key], max(offset - REACH, 0)
-            out.append(((gram * parts) >> BITS, ids[i], key, start, bytes(memoryview(contents[i])[start : offset + SIZE])))
-        columns = list(zip(*out)) or [()] * 5
-        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "doc_id", "key", "start", "around"])
+            out.append(((gram * parts) >> BITS, gram, ids[i], key, start, bytes(memoryview(contents[i])[start : offset + SIZE])))
+        columns = list(zip(*out)) or [()] * 6
+        kinds = (pa.int32(), *[pa.int64()] * 4, pa.binary())
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["part", "gram", "doc_id", "key", "start", "around"])
 
     return cut
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Strings of one part that occurred before, by block."""
-    table = table.sort_by([("doc_id", "ascending"), ("key", "ascending"), ("start", "ascending")])
-    around = table["around"].to_pylist()
-    ends = np.cumsum([len(x) for x in around])
+def _repeats(around: list[bytes], keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of each string that occurred before; the surroundings are in corpus order."""
+    sizes = np.array([len(x) for x in around])
+    ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(around), np.uint8)
     if len(data) < SIZE:
-        return pa.table({"block": pa.array([], pa.int64()), "repeated": pa.array([], pa.binary())})
+        return keys[:0], starts[:0]
     # Only strings within one anchor's surroundings count.
-    places = np.flatnonzero(np.repeat(ends, [len(x) for x in around])[: len(data) - SIZE + 1] >= np.arange(SIZE, len(data) + 1))
+    places = np.flatnonzero(np.repeat(ends, sizes)[: len(data) - SIZE + 1] >= np.arange(SIZE, len(data) + 1))
     which = distinct(hash_strings(data, SIZE)[places])[2]
     first = np.empty(which.max(initial=-1) + 1, np.int64)
     first[which[::-1]] = places[::-1]
     first = first[which]
     places, first = places[first < places], first[first < places]
     # Surroundings of close anchors overlap, so the same place of a document may come twice.
-    keys, moved = table["key"].to_numpy(), table["start"].to_numpy() - ends + [len(x) for x in around]
     mine, other = (np.searchsorted(ends, x, "right") for x in (places, first))
-    starts = places + moved[mine]
-    again = (keys[mine] != keys[other]) | (starts != first + moved[other])
-    blocks, repeated = _by_block(keys[mine][again], starts[again], np.full(int(again.sum()), SIZE))
+    moved = starts - ends + sizes
+    found = places + moved[mine]
+    again = (keys[mine] != keys[other]) | (found != first + moved[other])
+    return keys[mine][again], found[again]
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Strings of one part that occurred before, by block."""
+    table = table.sort_by([(name, "ascending") for name in ("gram", "doc_id", "key", "start")])
+    grams, keys, starts = (table[name].to_numpy() for name in ("gram", "key", "start"))
+    sizes = np.cumsum([len(x.as_buffer()) for x in table["around"]])
+    found, at = [], 0
+    while at < len(grams):
+        # As many anchors as fit, but one at least.
+        enough = min(np.searchsorted(sizes, sizes[at] + MOST_BYTES), len(grams) - 1)
+        end = np.searchsorted(grams, grams[enough]) if enough < len(grams) - 1 else len(grams)
+        end = int(end if end > at else np.searchsorted(grams, grams[at], "right"))
+        found.append(_repeats(table["around"][at:end].to_pylist(), keys[at:end], starts[at:end]))
+        at = end
+    keys, starts = (joined([x[i] for x in found], np.int64) for i in (0, 1))
+    # Strings that follow each other closely are one stretch.
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] > starts[:-1] + 1)
+    last = np.append(np.flatnonzero(new)[1:], len(keys)) - 1 if len(keys) else np.empty(0, np.int64)
+    blocks, repeated = _by_block(keys[new], starts[new], starts[last] - starts[new] + SIZE)
     return pa.table({"block": pa.array(blocks, pa.int64()), "repeated": pa.array(repeated, pa.binary())})
 
 
@@ -237,7 +261,7 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     found = scratch.store(asked.groupBy("part").applyInArrow(_answer, "block long, repeated binary, wanted binary"), "found")
     blocks = texts.withColumn("block", F.shiftright("key", BLOCK)).groupBy("block")
     around = blocks.cogroup(found.where("wanted is not null").groupBy("block")).applyInArrow(
-        _surroundings(parts), "part int, doc_id long, key long, start long, around binary"
+        _surroundings(parts), "part int, gram long, doc_id long, key long, start long, around binary"
     )
     compared = scratch.store(around.groupBy("part").applyInArrow(_compare, "block long, repeated binary"), "compared")
     marks = found.where("repeated is not null").select("block", "repeated").union(compared)
