@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+
 from pitwall.operators.landing import incomplete_rounds
 from pitwall.operators.quality import quality_report
 from pitwall.plans import jobs, refresh
@@ -28,6 +30,14 @@ REPORTS = sorted(
 )
 
 
+def show_report(report: DataFrame, path: str | None) -> None:
+    """Write a load report, one row for each race landed, or print all of it."""
+    if path:
+        report.write.parquet(path)
+    else:
+        report.orderBy("series", "year", "round_number").show(max(report.count(), 1), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="pitwall", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master; the cluster default when omitted")
@@ -40,12 +50,15 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--year", type=int, required=True)
     p.add_argument("--first-round", type=int, required=True)
     p.add_argument("--last-round", type=int, required=True)
+    p.add_argument("--report", help="where to write the load report as Parquet; printed when omitted")
 
     p = sub.add_parser("reland", help="land incomplete races again, whole")
     p.add_argument("--feed", required=True)
     p.add_argument("--raw", required=True)
     p.add_argument("--sessions", required=True)
 
+    p.add_argument("--report", help="where to write the load report as Parquet; printed when omitted")
+
     p = sub.add_parser("refresh", help="bring every built table up to date")
     p.add_argument("--raw", required=True)
     p.add_argument("--store", required=True)
@@ -62,10 +75,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     if args.command == "ingest":
         landed = ingest_laps(spark, args.feed, args.raw, args.sessions, args.year, args.first_round, args.last_round)
-        load_report(landed).orderBy("series", "year", "round_number").show(1000, truncate=False)
+        show_report(load_report(landed), args.report)
     elif args.command == "reland":
         stuck = incomplete_rounds(read_raw_laps(spark, args.raw), read_lap_feed(spark, args.feed, session_type=None))
-        load_report(reland_races(spark, args.feed, args.raw, args.sessions, stuck)).show(1000, truncate=False)
+        show_report(load_report(reland_races(spark, args.feed, args.raw, args.sessions, stuck)), args.report)
     elif args.command == "refresh":
         refresh.refresh_all(spark, read_raw_laps(spark, args.raw), args.store).show(truncate=False)
     elif args.command == "quality":

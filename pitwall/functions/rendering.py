@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _col(c: Column | str) -> Column:
@@ -137,8 +136,12 @@ def object_text(c: Column | str) -> Column:
 
 def utc_wall_time(c: Column | str) -> Column:
     """A timestamp as UTC wall-clock text with microseconds, whatever the session zone."""
-    as_utc = F.to_utc_timestamp(_col(c), F.current_timezone())
-    return F.date_format(as_utc, WALL_TIME_FORMAT)
+    # Counted from the epoch without a zone: local times that a clock change skips would be moved.
+    micros = F.unix_micros(_col(c))
+    seconds = F.make_dt_interval(secs=F.floor(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+    wall = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + seconds
+    fraction = F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(wall.cast("string"), F.lit("."), fraction)
 
 
 def timestamp_text(c: Column | str) -> Column:

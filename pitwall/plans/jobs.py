@@ -28,7 +28,7 @@ DEFAULT_LAST_ROUND = 14
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
     path = tables.table_path(folder, tables.RAW_LAPS)
-    return tables.spread_small_scan(tables.read_raw_laps(spark, path, missing_ok=False))
+    return tables.read_raw_laps(spark, path, missing_ok=False)
 
 
 def feed(spark: SparkSession, folder: str, **filters) -> DataFrame:

@@ -6,7 +6,7 @@ the previous step wrote, so lineage stays short and a failed step can be
 rerun alone.
 
 A run touches only what is new. Each step keeps the input rows from loads it
-has not processed yet (every layer records the load times it has seen),
+has not processed yet (every layer records the rows it has seen of each load and race),
 recomputes the races those rows belong to and appends the keys the target
 lacks. Layers are stored one folder per season and only the seasons of the
 new rows are read; within them, stored keys are read for the touched races
@@ -107,26 +107,35 @@ def _loads_path(store: str, name: str) -> str:
     return f"{store.rstrip('/')}/_processed_loads/{name}"
 
 
+LOAD = ("loaded_at",) + RACE
+
+
+def _load_sizes(df: DataFrame) -> DataFrame:
+    """Rows of each load and race."""
+    return df.groupBy(*LOAD).agg(F.count(F.lit(1)).alias("laps"))
+
+
 def unprocessed_loads(spark: SparkSession, df: DataFrame, store: str, name: str) -> DataFrame:
-    """Rows of ``df`` from loads the layer has not processed yet.
+    """Rows of ``df`` from loads and races that the layer has not processed as they are now.
 
-    Each layer records the load times it has processed. The record holds one
-    row per load, so the anti join is against a short list that adaptive
-    execution broadcasts, and rows of processed loads drop out before any
-    parsing or shuffling. Loads arriving late or out of order are still seen.
+    Each layer records how many rows it has seen of each load and race. Where
+    the number differs, rows arrived since, and all rows of that load and race
+    are examined again; the key anti join of the append keeps stored laps from
+    being added twice. Loads arriving late or out of order are seen as well.
     """
-    kind = df.schema["loaded_at"].dataType
-    done = read_table(spark, _loads_path(store, name), T.StructType([T.StructField("loaded_at", kind)]), True)
-    return df.join(done, null_safe_match(df, done, ["loaded_at"]), "left_anti")
+    sizes = _load_sizes(df)
+    done = read_table(spark, _loads_path(store, name), sizes.schema, True).distinct()
+    changed = sizes.join(done, null_safe_match(sizes, done, (*LOAD, "laps")), "left_anti")
+    return df.join(changed, null_safe_match(df, changed, LOAD), "left_semi")
 
 
 def mark_processed(fresh: DataFrame, store: str, name: str) -> None:
-    """Record the loads of ``fresh`` as processed by the layer (after its rows were appended).
+    """Record the loads and races of ``fresh`` as processed by the layer (after its rows were appended).
 
-    A run that stops before this step leaves the loads unrecorded; the next
-    run examines them again and its key anti join appends nothing twice.
+    A run that stops before this step leaves them unrecorded; the next run
+    examines them again and its key anti join appends nothing twice.
     """
-    append_rows(fresh.select("loaded_at").distinct(), _loads_path(store, name))
+    append_rows(_load_sizes(fresh), _loads_path(store, name))
 
 
 def refresh_staged(spark: SparkSession, raw: DataFrame, store: str) -> None:

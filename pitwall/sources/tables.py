@@ -43,22 +43,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, missing_ok:
     return df.select(*schema.fieldNames())
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large table arrives in many splits and is returned untouched. A small
-    file written as one row group would otherwise be parsed by a single task,
-    so it is dealt round-robin over the cores once.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to partitions (remote clients) read as planned.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def union_frames(frames: list[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates and filling missing columns with NULL."""
     out = frames[0]

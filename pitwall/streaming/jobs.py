@@ -22,18 +22,24 @@ from pyspark.sql import functions as F
 from pitwall.operators.enrichment import enriched_laps
 from pitwall.operators.staging import staged_laps
 from pitwall.plans.ingest import new_raw_rows
-from pitwall.schemas import FEED_SCHEMA, RACE, RAW_SCHEMA
-from pitwall.sources.sinks import append_rows, null_safe_match, replace_partitions
+from pitwall.schemas import FEED_SCHEMA, RACE, RAW_LAP, RAW_SCHEMA
+from pitwall.sources.sinks import append_rows, null_safe_match, replace_partitions, unseen_rows
 from pitwall.sources.tables import read_raw_laps, read_table
 
 BATCH = "batch_id"
 
 
 def _file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Files of ``folder`` whose name fits; a table that is itself a folder of part files is streamed whole."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{pattern}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def land_feed_stream(
@@ -46,20 +52,23 @@ def land_feed_stream(
     also_landed: tuple[str, ...] = (),
     max_files_per_batch: int | None = None,
 ):
-    """Land feed race laps as text as feed files arrive; each race lands once, whole.
+    """Land feed race laps as text as feed files arrive; each race lands whole.
 
-    Each feed file holds whole sessions. A micro-batch lands the races of its
-    files that have no landed row yet, stamped with the batch's load time; a
-    replayed batch finds its races landed and appends nothing.
+    Races that had a landed row before the stream first started are skipped;
+    that list is written beside the checkpoint and holds for restarts. All
+    other races land, also when their laps arrive in several batches. Each lap
+    lands once, so a replayed batch appends nothing.
     """
+    landed = read_raw_laps(spark, raw_path)
+    for path in also_landed:
+        landed = landed.unionByName(read_raw_laps(spark, path))
+    before = f"{checkpoint.rstrip('/')}_landed_before"
+    landed.select(*RACE).distinct().write.mode("ignore").parquet(before)
     feed = _file_stream(spark, feed_folder, feed_pattern, FEED_SCHEMA, max_files_per_batch)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        landed = read_raw_laps(spark, raw_path)
-        for path in also_landed:
-            landed = landed.unionByName(read_raw_laps(spark, path))
-        rows = new_raw_rows(batch, landed, sessions, datetime.now(timezone.utc))
-        append_rows(rows, raw_path)
+        rows = new_raw_rows(batch, spark.read.parquet(before), sessions, datetime.now(timezone.utc))
+        append_rows(unseen_rows(rows, read_raw_laps(spark, raw_path), RAW_LAP), raw_path)
 
     return (
         feed.writeStream.foreachBatch(land)

@@ -218,3 +218,50 @@ def test_landing_stream_equals_one_load_of_every_pending_race(spark, sf001):
     want = duck(sf001).execute(ingest_laps_sql(None, None, None, "x")).df().drop(columns=["loaded_at"])
     assert len(got) > 0
     assert canonical(got) == canonical(want)
+
+
+def test_refresh_picks_up_laps_that_arrive_later_in_a_known_load(spark, odd, tmp_path):
+    """Half of every load first, then all of it: the same laps as one run over everything."""
+    from pyspark.sql import functions as F
+
+    from pitwall.plans import jobs, refresh
+
+    everything = jobs.raw(spark, odd).where("year = '2025'")
+    half = everything.where(F.pmod(F.xxhash64("Driver", "LapNumber"), F.lit(2)) == 0)
+    twice, once = str(tmp_path / "twice"), str(tmp_path / "once")
+    for store, loads in ((twice, (half, everything)), (once, (everything,))):
+        for raw in loads:
+            refresh.refresh_staged(spark, raw, store)
+            refresh.refresh_enriched(spark, store)
+    for layer in (refresh.STAGED, refresh.ENRICHED):
+        keys = [
+            sorted(map(str, refresh.read_layer(spark, s, layer).select(*refresh.LAP).distinct().collect())) for s in (twice, once)
+        ]
+        assert keys[0] and keys[0] == keys[1]
+
+
+def test_streams_read_tables_of_part_files_and_land_split_races(spark, sf001, tmp_path):
+    """A table that is a folder of part files, one file a batch, gives the rows of a single file."""
+    from pitwall.plans import jobs
+
+    split = tmp_path / "split"
+    split.mkdir()
+    for table in ("raw_laps", "lap_feed", "race_sessions"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        rows.repartition(3).write.parquet(str(split / f"{table}.parquet"))
+    for stream in (jobs.stream_land_laps, jobs.stream_staged_laps):
+        assert stream(spark, str(split)).count() == stream(spark, sf001).count() > 0
+
+
+def test_wall_time_in_a_session_zone_that_skips_the_hour(spark):
+    from pyspark.sql import functions as F
+
+    from pitwall.functions.rendering import utc_wall_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = F.timestamp_micros(F.lit(1741487400000001))
+        assert spark.range(1).select(utc_wall_time(at)).first()[0] == "2025-03-09 02:30:00.000001"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
