@@ -83,7 +83,11 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
             more = min(int(counts[i] - taken[i]), int((rest - KNAPSACK_WORDS) // sizes[i]))
             taken[i] += more
             rest -= more * int(sizes[i])
-    return taken + knapsack(sizes, counts - taken, min(rest, KNAPSACK_WORDS + int(sizes.max())))
+    taken += knapsack(sizes, counts - taken, min(rest, KNAPSACK_WORDS + int(sizes.max())))
+    if budget <= KNAPSACK_WORDS:
+        # A small source may come nearer when no share of each length is set beforehand.
+        taken = max(taken, knapsack(sizes, counts, budget), key=lambda x: int((sizes * x).sum()))
+    return taken
 
 
 def _plan_source(lengths: pd.DataFrame) -> pd.DataFrame:
@@ -145,10 +149,9 @@ def take_mix(documents: DataFrame, most_repeats: int = 3, seed: int = 7) -> Data
     mix = mix_sources(documents, most_repeats, seed).where("taken > 0")
     repeats = mix.groupBy("doc_id").agg(F.max(F.expr("int(taken div size)")).alias("repeats"))
     repeats = Scratch(documents.sparkSession, "mix").store(repeats, "repeats")
-    taken = join_ids(documents, repeats, "inner").select(
-        *(documents[c] for c in documents.columns), F.explode(F.sequence(F.lit(1), repeats["repeats"])).alias("repeat")
-    )
-    return taken.drop("repeat")
+    own = [documents[c] for c in documents.columns]
+    taken = join_ids(documents, repeats, "inner").select(*own, F.explode(F.sequence(F.lit(1), repeats["repeats"])))
+    return taken.select(*own)
 
 
 def documents_mixed(spark: SparkSession, folder: str) -> DataFrame:
