@@ -3,7 +3,7 @@
 Commands
   ingest   land pending races of a season and round range from the feed
   reland   land again, whole, every race whose landing stopped part way
-  refresh  bring the staged, enriched, pace, stint and summary tables up to date
+  refresh  bring the staged, enriched, pace, stint and summary tables up to date, or build them anew
   quality  run the declared checks on the built tables and print failures per rule
   report   run one report over a warehouse folder and write it as Parquet
 """
@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("refresh", help="bring every built table up to date")
     p.add_argument("--raw", required=True)
     p.add_argument("--store", required=True)
+    p.add_argument("--rebuild", action="store_true", help="build every table anew, also rows that refreshes keep")
 
     p = sub.add_parser("quality", help="check the built tables")
     p.add_argument("--store", required=True)
@@ -80,7 +81,8 @@ def main(argv: list[str] | None = None) -> None:
         stuck = incomplete_rounds(read_raw_laps(spark, args.raw), read_lap_feed(spark, args.feed, session_type=None))
         show_report(load_report(reland_races(spark, args.feed, args.raw, args.sessions, stuck)), args.report)
     elif args.command == "refresh":
-        refresh.refresh_all(spark, read_raw_laps(spark, args.raw), args.store).show(truncate=False)
+        update = refresh.rebuild_all if args.rebuild else refresh.refresh_all
+        update(spark, read_raw_laps(spark, args.raw), args.store).show(truncate=False)
     elif args.command == "quality":
         quality_report(refresh.built_tables(spark, args.store)).show(100, truncate=False)
     else:

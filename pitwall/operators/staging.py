@@ -7,6 +7,9 @@ would reject, so a pipeline can set them aside instead of failing a whole run.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,9 +129,20 @@ def parse_problems(raw: DataFrame):
     return {c: F.coalesce(p, F.lit(True)) for c, p in problems.items()}
 
 
-def bad_columns(raw: DataFrame):
-    """Comma-joined names of the failing raw columns, in raw column order ('' when none fail)."""
+def fits_integer(c: str):
+    """The text is no number or one that an integer column can hold."""
+    number = F.col(c).try_cast("double")
+    return number.isNull() | F.isnan(number) | (F.abs(number) < 2**31)
+
+
+def bad_columns(raw: DataFrame, sized: bool = False):
+    """Comma-joined names of the failing raw columns, in raw column order ('' when none fail).
+
+    With sized, numbers too large for their integer column fail too.
+    """
     problems = parse_problems(raw)
+    if sized:
+        problems |= {c: problems[c] | ~fits_integer(c) for c in _NAN_LOWER_ONLY + _INTEGER_TEXT}
     ordered = [c for c in RAW_COLUMNS if c in problems]
     return F.concat_ws(",", *[F.when(problems[c], F.lit(c)) for c in ordered])
 
@@ -152,7 +166,7 @@ def _all_match(columns, token: str):
 
 
 def parseable():
-    """True when a strict parse accepts every column of the row.
+    """True when a strict parse accepts every column of the row and its integers are not too large.
 
     The columns are checked in four grouped tests rather than one test per
     column, which keeps the staging stage's generated code small.
@@ -162,6 +176,7 @@ def parseable():
         & _all_match(_NAN_LOWER_ONLY, f"nan|{_DECIMAL}")
         & _all_match(_INTEGER_TEXT, r"[+-]?[0-9]+")
         & F.col("loaded_at").try_cast("timestamp").isNotNull()
+        & reduce(and_, map(fits_integer, _NAN_LOWER_ONLY + _INTEGER_TEXT))
     )
 
 
@@ -172,7 +187,7 @@ def split_parseable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ok = parseable()
     good = raw.where(ok)
-    bad = raw.where(~ok).withColumn("bad_columns", bad_columns(raw))
+    bad = raw.where(~ok).withColumn("bad_columns", bad_columns(raw, sized=True))
     return good, bad
 
 

@@ -17,17 +17,16 @@ from pitwall.schemas import LAP, RACE, STAGED_COLUMNS
 from pitwall.sources.sinks import null_safe_match
 
 
-def current_laps(staged: DataFrame) -> DataFrame:
+def current_laps(staged: DataFrame, columns: tuple[str, ...] = STAGED_COLUMNS) -> DataFrame:
     """One row per lap key holding its latest landed version; rows with a NULL key part are dropped.
 
-    Copies that share the latest load time are identical and give one row.
+    Copies that share the latest load time are identical and give one row. Only the named columns
+    are read, shuffled and returned; name at least one beside the lap key.
     """
-    others = [c for c in STAGED_COLUMNS if c not in LAP and c != "loaded_at"]
+    others = [c for c in columns if c not in LAP]
     keyed = staged.dropna(subset=list(LAP))
-    latest = keyed.groupBy(*LAP).agg(F.max_by(F.struct("loaded_at", *others), "loaded_at").alias("latest"))
-    return latest.select(
-        *[F.col(c) if c in LAP else F.col("latest")[c].alias(c) for c in STAGED_COLUMNS]
-    )
+    latest = keyed.groupBy(*LAP).agg(F.max_by(F.struct(*others), "loaded_at").alias("latest"))
+    return latest.select(*[F.col(c) if c in LAP else F.col("latest")[c].alias(c) for c in columns])
 
 
 def latest_load_rows(staged: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.functions.reporting import round_reported
-from pitwall.operators import enrichment, landing, pace, quality, race, staging, stints, summary, versions
+from pitwall.operators import enrichment, forecast, landing, pace, quality, race, staging, stints, strategy, summary, versions
 from pitwall.plans import ingest as ingest_plan
-from pitwall.plans import refresh, upsert
-from pitwall.schemas import ENRICHED_COLUMNS, STAGED_COLUMNS
+from pitwall.plans import reconciliation, refresh, upsert
+from pitwall.schemas import ENRICHED_COLUMNS, LAP, STAGED_COLUMNS
 from pitwall.session import new_run_folder
 from pitwall.sources import tables
 from pitwall.streaming import jobs as streams
+from pitwall.streaming import standings
 
 # The season and rounds a landing run asks for when none are given.
 DEFAULT_YEAR = 2025
@@ -47,8 +48,9 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.enriched_laps(staged(spark, folder))
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.current_laps(staged(spark, folder))
+def current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The latest version of each lap, with its key and the named columns."""
+    return versions.current_laps(staged(spark, folder), (*LAP, *columns))
 
 
 # --- typed layers and marts -------------------------------------------------
@@ -116,23 +118,42 @@ def neutralised_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_trace_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return round_reported(race.race_trace_gaps(current(spark, folder)))
+    return round_reported(race.race_trace_gaps(current(spark, folder, "session_time_sec")))
 
 
 def overtake_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return race.overtake_counts(current(spark, folder))
+    return race.overtake_counts(current(spark, folder, "position"))
 
 
 def pit_stop_list(spark: SparkSession, folder: str) -> DataFrame:
-    return stints.pit_stop_list(current(spark, folder))
+    columns = ("stint", "tyre_compound", "tyre_life_laps", "pit_in_time_sec")
+    return stints.pit_stop_list(current(spark, folder, *columns))
 
 
 def pit_strategy_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    return stints.pit_strategy_sequences(current(spark, folder))
+    return stints.pit_strategy_sequences(current(spark, folder, "stint", "tyre_compound", "pit_in_time_sec"))
 
 
 def undercut_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return round_reported(race.undercut_analysis(current(spark, folder)))
+    columns = ("position", "session_time_sec", "pit_in_time_sec", "pit_out_time_sec")
+    return round_reported(race.undercut_analysis(current(spark, folder, *columns)))
+
+
+def pit_stop_time_loss(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ("lap_time_sec", "pit_in_time_sec", "pit_out_time_sec", "track_status")
+    return strategy.pit_stop_time_loss(current(spark, folder, *columns))
+
+
+def stint_pace_by_tyre_age(spark: SparkSession, folder: str) -> DataFrame:
+    columns = ("lap_time_sec", "stint", "tyre_compound", "tyre_life_laps", "pit_in_time_sec", "pit_out_time_sec", "track_status")
+    return strategy.stint_pace_by_tyre_age(current(spark, folder, *columns))
+
+
+def forecast_lap_times(spark: SparkSession, folder: str) -> DataFrame:
+    columns = (
+        "lap_time_sec", "tyre_compound", "tyre_life_laps", "pit_in_time_sec", "pit_out_time_sec", "track_status", "is_accurate",
+    )
+    return forecast.forecast_lap_times(current(spark, folder, *columns))
 
 
 # --- pace reports -----------------------------------------------------------
@@ -235,6 +256,10 @@ def incomplete_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return landing.incomplete_rounds(raw(spark, folder), feed(spark, folder))
 
 
+def landed_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.landed_feed_reconciliation(raw(spark, folder), feed(spark, folder))
+
+
 def reloaded_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return landing.reloaded_rounds(raw(spark, folder))
 
@@ -302,6 +327,14 @@ def stream_land_laps(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_raw_laps(spark, target)
 
 
+def stream_live_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the feed as a stream; returns the classification after all of it."""
+    run = new_run_folder(spark, "stream_live_classification")
+    query = standings.follow_sessions(spark, folder, f"{tables.LAP_FEED}.parquet", f"{run}/standings", f"{run}/checkpoint")
+    query.awaitTermination()
+    return standings.live_classification(spark, f"{run}/standings")
+
+
 def stream_staged_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw table as a stream into a fresh staged table."""
     run = new_run_folder(spark, "stream_staged_laps")

@@ -16,6 +16,9 @@ whole gives the same rows as a pass over all history.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +29,8 @@ from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.operators.stints import tyre_stints
 from pitwall.operators.summary import race_summary
 from pitwall.schemas import CAR, LAP, RACE, RAW_LAP, RAW_SCHEMA, STINT
-from pitwall.sources.sinks import append_new_keys, append_rows, null_safe_match, rebuild_table, unseen_rows
-from pitwall.sources.tables import read_table
+from pitwall.sources.sinks import append_new_keys, append_rows, null_safe_match, replace_partitions, unseen_rows
+from pitwall.sources.tables import read_table, union_frames
 
 STAGED = "staged_laps"
 ENRICHED = "enriched_laps"
@@ -174,8 +177,13 @@ def refresh_enriched(spark: SparkSession, store: str) -> None:
 
 
 def rebuild_driver_pace(spark: SparkSession, store: str) -> None:
-    """Rebuild the whole driver-pace table, so late laps are always reflected."""
-    rebuild_table(driver_race_pace(read_layer(spark, store, ENRICHED)), layer_path(store, PACE), LAYER_PARTITIONS)
+    """Rebuild the whole driver-pace table, so late laps are always reflected.
+
+    Enriched laps are only ever added, so replacing every season they hold replaces the table. Old
+    files go when the job commits; a job that fails leaves them.
+    """
+    pace = driver_race_pace(read_layer(spark, store, ENRICHED))
+    replace_partitions(pace, layer_path(store, PACE), LAYER_PARTITIONS)
 
 
 def refresh_tyre_stints(spark: SparkSession, store: str) -> None:
@@ -206,6 +214,7 @@ def refresh_race_summary(spark: SparkSession, store: str) -> None:
 
 def refresh_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     """Bring every layer up to date from the landed laps; returns the row count of each layer."""
+    store = current_store(spark, store)
     refresh_staged(spark, raw, store)
     refresh_enriched(spark, store)
     rebuild_driver_pace(spark, store)
@@ -214,22 +223,59 @@ def refresh_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     return layer_counts(spark, store)
 
 
+_REBUILDS = "folder string, finished_at timestamp"
+
+
+def current_store(spark: SparkSession, store: str) -> str:
+    """The folder whose tables count now: that of the newest finished rebuild, else the store itself."""
+    rebuilds = read_table(spark, f"{store.rstrip('/')}/_rebuilds", T.StructType.fromDDL(_REBUILDS), missing_ok=True)
+    newest = rebuilds.agg(F.max_by("folder", "finished_at")).first()[0]
+    return f"{store.rstrip('/')}/{newest}" if newest else store
+
+
+def rebuild_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
+    """Build all layers anew from every landed lap; returns the row count of each.
+
+    Refreshes keep stored rows as they are, so stints and summaries that lack late laps stay. A
+    rebuild replaces them. It writes new tables beside the old ones and, once all are complete, one
+    record that makes them count (see ``current_store``). Until then, or if it fails, readers see the
+    old tables. Folders of earlier tables stay until someone deletes them.
+    """
+    folder = f"rebuild-{uuid.uuid4().hex}"
+    refresh_all(spark, raw, f"{store.rstrip('/')}/{folder}")
+    record = spark.createDataFrame([(folder, datetime.now(timezone.utc))], _REBUILDS)
+    append_rows(record, f"{store.rstrip('/')}/_rebuilds")
+    return layer_counts(spark, store)
+
+
+def race_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Rows of each built table and race, and the laps that they stand for."""
+    laps = {"pace": "total_green_flag_laps", "stints": "stint_lap_count", "summary": "total_laps"}
+    counts = [
+        table.groupBy(F.lit(name).alias("table_name"), *RACE).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(laps[name]) if name in laps else F.count(F.lit(1)), F.lit(0)).cast("long").alias("laps"),
+        )
+        for name, table in built_tables(spark, store).items()
+    ]
+    return union_frames(counts)
+
+
 def layer_counts(spark: SparkSession, store: str) -> DataFrame:
     """Row count of each built layer, one row per layer."""
+    store = current_store(spark, store)
     counts = [
         read_layer(spark, store, name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
         for name in LAYERS
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return union_frames(counts)
 
 
 def built_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The five built layers under the names the quality rules use."""
+    store = current_store(spark, store)
     return {
         "staged": read_layer(spark, store, STAGED),
         "enriched": read_layer(spark, store, ENRICHED),

@@ -1,46 +1,55 @@
 """Keeping one version of each lap or race in a stored table.
 
-Plain Parquet has no row-level MERGE, so both merges rewrite whole races:
-the stored table is partitioned by race, the new rows and the stored rows of
-the races they touch are combined, and only those race partitions are
-overwritten (dynamic partition overwrite). The combined rows are checkpointed
-to the shared folder first, because they are computed from the partitions
-being replaced.
+Plain Parquet has no row-level MERGE. The stored table is partitioned by season
+and a fixed number of race buckets; a merge reads the buckets that the new rows
+fall into, combines both, and overwrites these buckets only (dynamic partition
+overwrite). The combined rows are first written to the shared folder, because
+they are computed from the partitions being replaced.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.operators.landing import current_sessions
 from pitwall.operators.versions import current_laps, latest_load_rows
 from pitwall.schemas import RACE, SESSIONS_SCHEMA
-from pitwall.sources.sinks import append_new_keys, checkpointed, null_safe_match, rebuild_table, replace_partitions
+from pitwall.sources.sinks import append_new_keys, checkpointed, rebuild_table, replace_partitions
 from pitwall.sources.tables import read_table
 
+#: Race buckets of each season. A stored table keeps the number it was first written with.
+RACE_BUCKETS = 16
+BUCKET = ("year", "race_bucket")
+
 
-def _touched_stored_rows(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
-    stored = read_table(spark, target, updates.schema, missing_ok=True)
-    races = updates.select(*RACE).distinct()
-    return stored.join(races, null_safe_match(stored, races, RACE), "left_semi")
+def _merge(spark: SparkSession, updates: DataFrame, target: str, keep: Callable[[DataFrame], DataFrame], buckets: int) -> None:
+    """Replace the buckets of ``target`` that ``updates`` touch by what ``keep`` leaves of stored and new rows."""
+    bucket = F.pmod(F.xxhash64(*RACE), F.lit(buckets)).cast("int").alias(BUCKET[1])
+    seasons = updates.groupBy("year").agg(F.collect_set(bucket).alias("buckets")).collect()
+    stored = read_table(spark, target, updates.select("*", bucket).schema, missing_ok=True)
+    touched = [F.col("year").eqNullSafe(r["year"]) & F.col(BUCKET[1]).isin(r["buckets"]) for r in seasons]
+    stored = stored.where(reduce(or_, touched, F.lit(False))).drop(BUCKET[1])
+    with checkpointed(spark, keep(stored.unionByName(updates)).select("*", bucket)) as merged:
+        replace_partitions(merged, target, BUCKET)
 
 
-def merge_current_laps(spark: SparkSession, updates: DataFrame, target: str) -> None:
+def merge_current_laps(spark: SparkSession, updates: DataFrame, target: str, buckets: int = RACE_BUCKETS) -> None:
     """Upsert staged laps by lap key: new keys are inserted, older versions replaced.
 
     Merging the same rows again changes nothing, and merging loads one by one
     in load order gives the same table as one merge of all of them.
     """
-    combined = _touched_stored_rows(spark, updates, target).unionByName(updates)
-    merged = checkpointed(spark, current_laps(combined))
-    replace_partitions(merged, target, RACE)
+    _merge(spark, updates, target, current_laps, buckets)
 
 
-def replace_reloaded_races(spark: SparkSession, updates: DataFrame, target: str) -> None:
+def replace_reloaded_races(spark: SparkSession, updates: DataFrame, target: str, buckets: int = RACE_BUCKETS) -> None:
     """Keep only each race's latest load: a race landed again replaces all of its rows."""
-    combined = _touched_stored_rows(spark, updates, target).unionByName(updates)
-    latest = checkpointed(spark, latest_load_rows(combined))
-    replace_partitions(latest, target, RACE)
+    _merge(spark, updates, target, latest_load_rows, buckets)
 
 
 def merge_calendar(spark: SparkSession, revisions: DataFrame, store: str) -> DataFrame:

@@ -8,6 +8,8 @@ table it replaces, the result is first checkpointed to the shared folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +20,15 @@ from pitwall.sources.tables import read_table
 
 
 def append_rows(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Append rows, creating the table on first use."""
-    writer = df.write.mode("append")
+    """Append rows, creating the table on first use.
+
+    Rows are dealt by partition before the write, so a partition gets as few files as its size
+    asks for; adaptive execution splits large ones over several tasks.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("append").parquet(target)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys) -> Column:
@@ -70,30 +76,31 @@ def rebuild_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()
     writer.parquet(target)
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...], cluster: bool = True) -> None:
+def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...]) -> None:
     """Overwrite only the partitions present in ``df``; all other partitions stay.
 
-    With ``cluster`` (for bounded partitions such as one race) rows are first
-    clustered by the partition columns, so each partition is written by one
-    task as one file instead of one file per task. Partitions that can be
-    large are written without clustering.
+    Rows are dealt by partition first, as in ``append_rows``.
     """
-    if cluster:
-        df = df.repartition(*partition_by)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(target)
     )
 
 
-def checkpointed(spark: SparkSession, df: DataFrame, job: str = "staging") -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+@contextmanager
+def checkpointed(spark: SparkSession, df: DataFrame, job: str = "staging") -> Iterator[DataFrame]:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder; the copy goes when the block ends.
 
-    The lineage is cut: a later write may replace the tables ``df`` was
+    The lineage is cut: a write within the block may replace the tables ``df`` was
     computed from, and a lost executor recomputes nothing before this point.
     """
     folder = new_run_folder(spark, f"materialized/{job}")
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -29,7 +29,7 @@ from pitwall.sources.tables import read_raw_laps, read_table
 BATCH = "batch_id"
 
 
-def _file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None) -> DataFrame:
     """Files of ``folder`` whose name fits; a table that is itself a folder of part files is streamed whole."""
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -64,7 +64,7 @@ def land_feed_stream(
         landed = landed.unionByName(read_raw_laps(spark, path))
     before = f"{checkpoint.rstrip('/')}_landed_before"
     landed.select(*RACE).distinct().write.mode("ignore").parquet(before)
-    feed = _file_stream(spark, feed_folder, feed_pattern, FEED_SCHEMA, max_files_per_batch)
+    feed = file_stream(spark, feed_folder, feed_pattern, FEED_SCHEMA, max_files_per_batch)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = new_raw_rows(batch, spark.read.parquet(before), sessions, datetime.now(timezone.utc))
@@ -87,7 +87,7 @@ def stage_raw_stream(
     max_files_per_batch: int | None = None,
 ):
     """Type raw text laps as they are appended; the file sink records each batch exactly once."""
-    raw = _file_stream(spark, raw_folder, raw_pattern, RAW_SCHEMA, max_files_per_batch)
+    raw = file_stream(spark, raw_folder, raw_pattern, RAW_SCHEMA, max_files_per_batch)
     return (
         staged_laps(raw)
         .writeStream.format("parquet")
@@ -116,12 +116,12 @@ def enrich_raw_stream(
     writes replace only the batch's own partitions, so a replayed batch
     rewrites the same rows.
     """
-    raw = _file_stream(spark, raw_folder, raw_pattern, RAW_SCHEMA, max_files_per_batch)
+    raw = file_stream(spark, raw_folder, raw_pattern, RAW_SCHEMA, max_files_per_batch)
     received_schema = staged_laps(spark.createDataFrame([], RAW_SCHEMA)).withColumn(BATCH, F.lit(0).cast("long")).schema
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         staged = staged_laps(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        replace_partitions(staged, received_path, ("year", BATCH), cluster=False)
+        replace_partitions(staged, received_path, ("year", BATCH))
         seasons = [r["year"] for r in staged.select("year").distinct().collect()]
         in_seasons = F.col("year").isin([y for y in seasons if y is not None])
         if None in seasons:
@@ -131,7 +131,7 @@ def enrich_raw_stream(
         races = received.where(F.col(BATCH) == batch_id).select(*RACE).distinct()
         race_rows = received.join(races, null_safe_match(received, races, RACE), "left_semi")
         enriched = enriched_laps(race_rows, carry=(BATCH,), collapse_copies=True).where(F.col(BATCH) == batch_id)
-        replace_partitions(enriched, enriched_path, (BATCH,), cluster=False)
+        replace_partitions(enriched, enriched_path, (BATCH,))
 
     return (
         raw.writeStream.foreachBatch(enrich)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.reporting import round_reported
 from pitwall.operators.enrichment import enriched_laps
-from pitwall.operators.staging import staged_laps
+from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.plans import jobs, refresh
 from pitwall.plans.ingest import ingest_laps, ingest_laps_sql, load_report, load_time_label
 from pitwall.schemas import RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS, ENRICHED_COLUMNS
@@ -265,3 +265,29 @@ def test_wall_time_in_a_session_zone_that_skips_the_hour(spark):
         assert spark.range(1).select(utc_wall_time(at)).first()[0] == "2025-03-09 02:30:00.000001"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rebuild_replaces_rows_that_refreshes_keep(spark, odd):
+    raw = jobs.raw(spark, odd)
+    store, whole = fresh("rebuild"), fresh("whole")
+    for part in (raw.where("try_cast(LapNumber as double) <= 10"), raw):
+        refresh.refresh_all(spark, part, store)
+    counts = lambda s: sorted(map(str, refresh.race_counts(spark, s).collect()))
+    stale = counts(store)
+    refresh.refresh_all(spark, raw, whole)
+    assert counts(store) == stale != counts(whole)
+    with pytest.raises(Exception):
+        refresh.rebuild_all(spark, raw.drop("Driver"), store)
+    assert counts(store) == stale
+    refresh.rebuild_all(spark, raw, store)
+    assert counts(store) == counts(whole)
+    refresh.refresh_all(spark, raw, store)
+    assert counts(store) == counts(whole)
+
+
+def test_numbers_too_large_for_an_integer_are_set_aside(spark, odd):
+    """The tyre age of one lap is made up to be out of range."""
+    raw = jobs.raw(spark, odd).limit(20).withColumn("TyreLife", F.when(F.monotonically_increasing_id() == 0, "99999999999.0").otherwise("3.0"))
+    good, bad = split_parseable(spark.createDataFrame(raw.collect(), raw.schema))
+    assert [r.bad_columns for r in bad.collect()] == ["TyreLife"]
+    assert staged_laps(good).count() == 19
