@@ -29,8 +29,8 @@ from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.operators.stints import tyre_stints
 from pitwall.operators.summary import race_summary
 from pitwall.schemas import CAR, LAP, RACE, RAW_LAP, RAW_SCHEMA, STINT
-from pitwall.sources.sinks import append_new_keys, append_rows, null_safe_match, replace_partitions, unseen_rows
-from pitwall.sources.tables import read_table, union_frames
+from pitwall.sources.sinks import append_new_keys, append_rows, checkpointed, null_safe_match, replace_partitions, unseen_rows
+from pitwall.sources.tables import path_exists, read_table, union_frames
 
 STAGED = "staged_laps"
 ENRICHED = "enriched_laps"
@@ -144,16 +144,18 @@ def mark_processed(fresh: DataFrame, store: str, name: str) -> None:
 def refresh_staged(spark: SparkSession, raw: DataFrame, store: str) -> None:
     """Stage raw rows whose lap key is not stored yet; set unparseable rows aside in quarantine."""
     fresh = unprocessed_loads(spark, raw, store, STAGED)
-    good, bad = split_parseable(fresh)
-    staged = staged_laps(good)
-    existing = in_seasons(read_layer(spark, store, STAGED, missing_ok=True), seasons_of(staged))
-    races = staged.select(*RACE).distinct()
-    new = unseen_rows(staged, restrict_to_races(existing, races), LAP)
-    append_rows(new.select(*layer_schema(spark, STAGED).fieldNames()), layer_path(store, STAGED), LAYER_PARTITIONS)
-    append_new_keys(
-        spark, bad, layer_path(store, QUARANTINE), RAW_LAP + ("loaded_at",), layer_schema(spark, QUARANTINE)
-    )
-    mark_processed(fresh, store, STAGED)
+    # The new rows are few; stored once, they are found and parsed once.
+    with checkpointed(spark, fresh, "fresh_laps") as fresh:
+        good, bad = split_parseable(fresh)
+        staged = staged_laps(good)
+        existing = in_seasons(read_layer(spark, store, STAGED, missing_ok=True), seasons_of(staged))
+        races = staged.select(*RACE).distinct()
+        new = unseen_rows(staged, restrict_to_races(existing, races), LAP)
+        append_rows(new.select(*layer_schema(spark, STAGED).fieldNames()), layer_path(store, STAGED), LAYER_PARTITIONS)
+        append_new_keys(
+            spark, bad, layer_path(store, QUARANTINE), RAW_LAP + ("loaded_at",), layer_schema(spark, QUARANTINE)
+        )
+        mark_processed(fresh, store, STAGED)
 
 
 def _append_race_results(spark: SparkSession, rows: DataFrame, existing: DataFrame, store: str, name: str, keys):
@@ -212,9 +214,31 @@ def refresh_race_summary(spark: SparkSession, store: str) -> None:
     mark_processed(fresh, store, SUMMARY)
 
 
+def build_all(spark: SparkSession, raw: DataFrame, store: str) -> None:
+    """Fill an empty store: every key is new, so each layer is computed once and written as it is.
+
+    If a run stops part way, the next refresh takes up the loads that are not recorded yet.
+    """
+    good, bad = split_parseable(raw)
+    append_rows(staged_laps(good), layer_path(store, STAGED), LAYER_PARTITIONS)
+    append_rows(bad, layer_path(store, QUARANTINE))
+    mark_processed(raw, store, STAGED)
+    staged = read_layer(spark, store, STAGED)
+    append_rows(enriched_laps(staged, collapse_copies=True), layer_path(store, ENRICHED), LAYER_PARTITIONS)
+    mark_processed(staged, store, ENRICHED)
+    enriched = read_layer(spark, store, ENRICHED)
+    rebuild_driver_pace(spark, store)
+    for name, build in ((STINTS, tyre_stints), (SUMMARY, race_summary)):
+        append_rows(build(enriched), layer_path(store, name), LAYER_PARTITIONS)
+        mark_processed(enriched, store, name)
+
+
 def refresh_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     """Bring every layer up to date from the landed laps; returns the row count of each layer."""
     store = current_store(spark, store)
+    if not path_exists(spark, layer_path(store, STAGED)):
+        build_all(spark, raw, store)
+        return layer_counts(spark, store)
     refresh_staged(spark, raw, store)
     refresh_enriched(spark, store)
     rebuild_driver_pace(spark, store)

@@ -24,6 +24,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _is_missing_path(error: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (error.getCondition() or "") or "Path does not exist" in str(error)
 
