@@ -10,7 +10,11 @@ from datetime import datetime
 
 import pytest
 
-from pitwall.operators import landing, staging, versions
+from pitwall.operators import landing, quality, staging, versions
+from pitwall.operators.enrichment import enriched_laps
+from pitwall.operators.pace import driver_race_pace
+from pitwall.operators.stints import tyre_stints
+from pitwall.operators.summary import race_summary
 from pitwall.schemas import FEED_SCHEMA, RAW_SCHEMA, SESSIONS_SCHEMA
 
 FIRST, SECOND = "2025-07-07 06:00:00.000000+00:00", "2025-07-14 06:00:00.000000+00:00"
@@ -100,6 +104,41 @@ def test_quarantine_holds_the_unparseable_lap_only(raw):
     assert [(r.round_number, r.Driver, r.LapNumber, r.bad_columns) for r in got] == [("6", "AAA", "1.0", "LapTime")]
 
 
+def test_every_quality_rule_counts_its_own_faults(spark):
+    accurate = {"IsAccurate": "True"}
+    rows = [
+        # A car that changes its team, a repeated lap, an unknown compound and status, no stint, an early season.
+        raw_lap(1, "AAA", 1, **accurate), raw_lap(1, "AAA", 2, **accurate, Team="Other"),
+        raw_lap(1, "BBB", 1, **accurate), raw_lap(1, "BBB", 1, **accurate),
+        raw_lap(1, "CCC", 1, Compound="UNKNOWN", TrackStatus=None),
+        raw_lap(1, "DDD", 1, **accurate, Stint="nan"),
+        raw_lap(1, "EEE", 1, **accurate, year="2024"),
+    ]
+    staged = staging.staged_laps(spark.createDataFrame(rows, RAW_SCHEMA))
+    enriched = enriched_laps(staged)
+    tables = {
+        "staged": staged, "enriched": enriched, "pace": driver_race_pace(enriched),
+        "stints": tyre_stints(enriched), "summary": race_summary(enriched),
+    }
+    report = quality.quality_report(tables).collect()
+    assert len(report) == 40
+    car, lap = "series,year,round_number,driver", "series,year,round_number,driver,lap_number"
+    assert {(r.table_name, r.rule, r.column_name): r.failures for r in report if r.failures} == {
+        ("staged", "unique", lap): 1,
+        ("staged", "not_null", "track_status"): 1,
+        ("staged", "accepted", "year"): 1,
+        ("staged", "accepted", "tyre_compound"): 1,
+        ("enriched", "unique", lap): 1,
+        ("enriched", "not_null", "is_green_flag_lap"): 1,
+        ("pace", "unique", car): 1,
+        ("stints", "unique", f"{car},stint"): 1,
+        ("stints", "not_null", "stint"): 1,
+        ("stints", "not_null", "stint_lap_count"): 1,
+        ("stints", "accepted", "tyre_compound"): 1,
+        ("summary", "unique", car): 1,
+    }
+
+
 def test_current_laps_take_the_later_load(raw):
     laps = versions.current_laps(staging.staged_laps(raw.where("round_number = '2'")))
     got = {r.lap_number: (r.is_deleted, r.loaded_at.day) for r in laps.collect()}
