@@ -28,7 +28,7 @@ from pitwall.llm.components import connected_components
 from pitwall.llm.packing import count_parts, joined, pack, part_edges, restore, steps, unpack
 from pitwall.llm.scratch import Scratch
 from pitwall.llm.selecting import join_ids
-from pitwall.llm.text_arrays import distinct, find_words, hash_spans, lower, shingles, slices
+from pitwall.llm.text_arrays import distinct, find_words, hash_spans, lower, releasing, shingles, slices
 
 #: Bits of a shingle's hash that are kept.
 BITS = 48
@@ -253,10 +253,10 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     asked = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _ask(parts, words), "part int, slice long, ask binary, known binary, documents binary"
     )
-    answered = asked.groupBy("part").applyInArrow(_answer, "slice long, found binary, known binary, documents binary")
+    answered = asked.groupBy("part").applyInArrow(releasing(_answer), "slice long, found binary, known binary, documents binary")
     sets = scratch.store(
         answered.groupBy("slice").applyInArrow(
-            _sets(percent), "key long, doc_id long, n_shingles long, leader long, sums long, shared array<long>"
+            releasing(_sets(percent)), "key long, doc_id long, n_shingles long, leader long, sums long, shared array<long>"
         ),
         "sets",
     )

@@ -8,7 +8,8 @@ object is made for each word. A word is a run of bytes other than ASCII white sp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +53,28 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.firsts) - 1), self.counts())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine.
+
+    A Python worker lives on for the tasks of later stages, and would keep the most that any of them used.
+    """
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def releasing(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The function of a group's rows, giving freed memory back after each group. For large groups."""
+
+    def run(table: pa.Table) -> pa.Table:
+        result = work(table)
+        release_memory()
+        return result
+
+    return run
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Consecutive documents of a text column, at most limit bytes together or one document."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -64,6 +87,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
         yield Texts(first, last, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+        release_memory()
         first = last
 
 
