@@ -9,9 +9,9 @@
    must share: a prefix that is longer by one shingle must share one more. It takes the length at
    which reading the index and comparing the remaining candidates is cheapest. Pairs that pass are
    compared exactly.
-4. Only as many links are kept as connect the similar documents. A document that is already
-   connected is not compared again, so a large group of near copies costs little more than a few
-   passes over it. Very large groups are cut into blocks, and each pair of blocks is one task.
+4. Every pair that passes is compared once. Tasks return each document's number of links and one link
+   towards the rest of its component, never the pairs, whose number grows with the square of a group.
+   Large groups are cut into blocks, and each pair of blocks is one task.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ BITS = 48
 MOST_SHARED = 8
 #: Bytes of text whose shingles one task looks up, and shingles that one task compares.
 PART_BYTES = 16_000_000
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 
 
 def least_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -122,6 +122,7 @@ def _sets(percent: int):
             "doc_id": pa.array(ids, pa.int64(), mask=valid == 0),
             "n_shingles": pa.array(sizes, pa.int64()),
             "leader": pa.array(base + leaders),
+            "copies": pa.array(np.bincount(leaders, minlength=len(ids))[leaders]),
             "sums": pa.array(sums.astype(np.int64)),
             "shared": pa.array([x if c else None for x, c in zip(lists, candidate)], pa.list_(pa.int64())),
         })
@@ -155,10 +156,14 @@ def prefix_lengths(costs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, s
     return chosen, must
 
 
-def link_sets(sizes: np.ndarray, lists: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets of at least that similarity, directly or through others.
+def link_sets(
+    sizes: np.ndarray, lists: list[np.ndarray], percent: int, copies: np.ndarray, blocks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of each set, the first set that it is linked with, directly or through others, and its number of links.
 
-    lists holds the shingles of each set that others may have; sizes counts all of its shingles.
+    lists holds the shingles of each set that others may have; sizes counts all of its shingles. A
+    link with a set counts once for each of its copies. Where there are two blocks, only sets of
+    different blocks are compared.
     """
     lengths = np.array([len(x) for x in lists])
     starts = np.cumsum(lengths) - lengths
@@ -172,42 +177,59 @@ def link_sets(sizes: np.ndarray, lists: list[np.ndarray], percent: int) -> list[
     tokens, costs = tokens[order], counts[which[order]]
     prefix, must = prefix_lengths(costs, starts, lengths, sizes, percent)
 
-    def index(documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Documents by prefix token, and where each token begins."""
-        entries = tokens[_ranges(starts[documents], prefix[documents])]
-        by_token = np.argsort(entries, kind="stable")
-        return np.repeat(documents, prefix[documents])[by_token], np.searchsorted(entries[by_token], np.arange(len(counts) + 1))
-
-    left = np.ones(len(lists), bool)
-    indexed = remaining = len(lists)
-    postings, begins = index(np.arange(len(lists)))
-    mine, links = np.zeros(len(counts), bool), []
-    for first in range(len(lists)):
-        waiting = [first] if left[first] else []
-        if waiting:
-            left[first], remaining = False, remaining - 1
-        while waiting:
-            one = waiting.pop()
-            if remaining < indexed // 2:
-                postings, begins = index(np.flatnonzero(left))
-                indexed = remaining
-            look = tokens[starts[one] : starts[one] + prefix[one]]
-            near = postings[_ranges(begins[look], begins[look + 1] - begins[look])]
-            near, shared = np.unique(near[left[near]], return_counts=True)
-            near = near[shared >= np.minimum(must[one], must[near])]
-            if not len(near):
-                continue
-            own = tokens[starts[one] : starts[one] + lengths[one]]
-            mine[own] = True
-            hits = np.concatenate([[0], np.cumsum(mine[tokens[_ranges(starts[near], lengths[near])]])])
-            ends = np.cumsum(lengths[near])
-            both = hits[ends] - hits[ends - lengths[near]]
-            mine[own] = False
-            linked = near[100 * both >= percent * (sizes[one] + sizes[near] - both)]
-            left[linked], remaining = False, remaining - len(linked)
-            links += [(int(x), one) for x in linked]
-            waiting += linked.tolist()
-    return links
+    # Sets by prefix token. Sets leave in the order in which they are listed, so begins needs only to move on.
+    entries = tokens[_ranges(starts, prefix)]
+    postings = np.repeat(np.arange(len(lists)), prefix)[np.argsort(entries, kind="stable")]
+    begins = np.concatenate([[0], np.cumsum(np.bincount(entries, minlength=len(counts)))])
+    ends, two = begins[1:].copy(), bool((blocks != blocks[0]).any())
+    mine, above, links = np.zeros(len(counts), bool), np.arange(len(lists)), np.zeros(len(lists), np.int64)
+    for one in range(len(lists)):
+        look = tokens[starts[one] : starts[one] + prefix[one]]
+        begins[look] += 1
+        near = postings[_ranges(begins[look], ends[look] - begins[look])]
+        if two:
+            near = near[blocks[near] != blocks[one]]
+        near, shared = _tally(near, len(lists))
+        near = near[shared >= np.minimum(must[one], must[near])]
+        if not len(near):
+            continue
+        own = tokens[starts[one] : starts[one] + lengths[one]]
+        mine[own] = True
+        first, end = starts[near[0]], starts[near[-1]] + lengths[near[-1]]
+        if end - first < 4 * lengths[near].sum():
+            # Most sets from the first to the last are near: reading all of them is faster than picking.
+            read, begin = tokens[first:end], starts[near] - first
+        else:
+            read, begin = tokens[_ranges(starts[near], lengths[near])], np.cumsum(lengths[near]) - lengths[near]
+        hits = np.zeros(len(read) + 1, np.int32)
+        np.cumsum(mine[read], out=hits[1:])
+        both = (hits[begin + lengths[near]] - hits[begin]).astype(np.int64)
+        mine[own] = False
+        linked = near[100 * both >= percent * (sizes[one] + sizes[near] - both)]
+        links[linked] += copies[one]
+        links[one] += copies[linked].sum()
+        members = np.append(linked, one)
+        tops = _tops(above, members)
+        above[members] = above[tops] = tops.min()
+    return _tops(above, np.arange(len(lists))), links
+
+
+def _tally(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, all below limit, in order, and how often each occurs."""
+    if 8 * len(values) < limit:
+        return np.unique(values, return_counts=True)
+    counts = np.bincount(values, minlength=limit)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
+
+
+def _tops(above: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Follow above from each member to the end."""
+    while True:
+        higher = above[members]
+        if np.array_equal(higher, members):
+            return members
+        members = higher
 
 
 def _link(percent: int):
@@ -216,9 +238,12 @@ def _link(percent: int):
         lists = table["shared"].combine_chunks()
         bounds = lists.offsets.to_numpy()
         values = lists.values.to_numpy()
-        found = link_sets(table["n_shingles"].to_numpy(), [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])], percent)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": keys[a], "b": keys[b]})
+        tops, links = link_sets(
+            table["n_shingles"].to_numpy(), [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])], percent,
+            table["copies"].to_numpy(), table["own"].to_numpy(),
+        )
+        linked = links > 0
+        return pa.table({"a": keys[linked], "b": keys[tops[linked]], "links": links[linked]})
 
     return link
 
@@ -243,10 +268,11 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
 
     Texts are lower-cased (A-Z). A text's set holds its distinct runs of words words; a shorter text
     has one, its whole sequence. Two documents link when their intersection is at least percent % of
-    their union. Returns one row for each row of documents: doc_id, n_shingles (size of its set) and
-    component_id (the smallest doc_id reachable by links, its own included). Texts that are NULL or
-    have no words have an empty set and link with nothing. Rows with the same doc_id are separate
-    documents; a component whose documents all have a NULL doc_id has a NULL component_id.
+    their union. Returns one row for each row of documents: doc_id, n_shingles (size of its set),
+    component_id (the smallest doc_id reachable by links, its own included) and n_links (how many
+    other documents it links with directly, exact copies included). Texts that are NULL or have no
+    words have an empty set and link with nothing. Rows with the same doc_id are separate documents;
+    a component whose documents all have a NULL doc_id has a NULL component_id.
     """
     scratch = Scratch(documents.sparkSession, "jaccard_join")
     parts = count_parts(documents, PART_BYTES)
@@ -256,27 +282,35 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     answered = asked.groupBy("part").applyInArrow(releasing(_answer), "slice long, found binary, known binary, documents binary")
     sets = scratch.store(
         answered.groupBy("slice").applyInArrow(
-            releasing(_sets(percent)), "key long, doc_id long, n_shingles long, leader long, sums long, shared array<long>"
+            releasing(_sets(percent)), "key long, doc_id long, n_shingles long, leader long, copies long, sums long, shared array<long>"
         ),
         "sets",
     )
     candidates = sets.where("shared is not null")
-    firsts = candidates.groupBy("n_shingles", "sums").agg(F.min("key").alias("first"))
+    firsts = candidates.groupBy("n_shingles", "sums").agg(F.min("key").alias("first"), F.sum("copies").alias("copies"))
     copies = candidates.select("key", "n_shingles", "sums").join(firsts, ["n_shingles", "sums"])
-    texts = scratch.store(candidates.join(firsts.select(F.col("first").alias("key")), "key", "left_semi").select("key", "n_shingles", "shared"), "texts")
+    texts = candidates.drop("copies").join(firsts.select(F.col("first").alias("key"), "copies"), "key")
+    texts = scratch.store(texts.select("key", "n_shingles", "copies", "shared"), "texts")
     grouped = texts.join(_candidate_groups(texts, percent, scratch).withColumnRenamed("node", "key"), "key")
     blocks = grouped.groupBy("root").agg(F.ceil(F.sum(F.size("shared")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     paired = grouped.join(blocks, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = paired.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "n_shingles", "shared")
-    links = tasks.groupBy("root", "i", "j").applyInArrow(_link(percent), "a long, b long")
-    edges = links.union(sets.select("key", "leader")).union(copies.select("key", "first"))
+    tasks = paired.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "n_shingles", "copies", "shared")
+    links = scratch.store(tasks.groupBy("root", "i", "j").applyInArrow(_link(percent), "a long, b long, links long"), "linked")
+    edges = links.select("a", "b").union(sets.select("key", "leader")).union(copies.select("key", "first"))
     members = connected_components(edges, scratch, "links")
-    placed = sets.select("key", "doc_id", "n_shingles").join(members.withColumnRenamed("node", "key"), "key", "left")
-    placed = scratch.store(placed.select("doc_id", "n_shingles", F.coalesce("root", "key").alias("root")), "placed")
+    others = links.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
+    counted = copies.join(others, "first", "left").select(
+        F.col("key").alias("leader"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    )
+    placed = sets.select("key", "doc_id", "n_shingles", "leader", "copies").join(members.withColumnRenamed("node", "key"), "key", "left")
+    placed = placed.join(counted, "leader", "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")
+    )
+    placed = scratch.store(placed, "placed")
     names = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     scratch.drop_all_but("placed")
-    return placed.join(names, "root").select("doc_id", "n_shingles", "component_id")
+    return placed.join(names, "root").select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

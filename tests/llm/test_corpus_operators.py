@@ -86,18 +86,34 @@ def test_jaccard_components_match_comparing_all_pairs(documents, rows):
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
     sets = [shingles(r[1]) for r in rows]
-    component = list(range(len(rows)))
+    component, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 component = [component[j] if c == component[i] else c for c in component]
+                links[i], links[j] = links[i] + 1, links[j] + 1
     ids = {c: min((r[0] for r, d in zip(rows, component) if d == c and r[0] is not None), default=None) for c in component}
-    want = sorted(str((r[0], len(s), ids[c])) for r, s, c in zip(rows, sets, component))
+    want = sorted(str((r[0], len(s), ids[c], n)) for r, s, c, n in zip(rows, sets, component, links))
     assert sorted(str(tuple(r)) for r in jaccard_components(documents).collect()) == want
     kept = keep_one_of_each(documents)
     assert kept.columns == documents.columns and kept.where("doc_id = 42").isEmpty()
 
 
+def test_every_link_of_a_group_counts_once_however_it_is_cut(spark, monkeypatch):
+    rng = random.Random(4)
+    base = sentence(rng, 120).split()
+    changed = [[*base[:i], "new", *base[i + 1 :]] for i in rng.choices(range(120), k=40)]
+    texts = [" ".join([*words, *sentence(rng, rng.randint(0, 20)).split()]) for words in changed]
+    texts += texts[:5]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    want = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
+    assert len(set(want)) > 3
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for size in (1_000_000, 700):
+        monkeypatch.setattr("pitwall.llm.jaccard_join.BLOCK_SHINGLES", size)
+        assert [r.n_links for r in jaccard_components(documents).orderBy("doc_id").collect()] == want
+
+
 def test_katz_scores_are_probabilities_and_beat_single_words(spark):
     rng = random.Random(5)
     phrases = [sentence(rng, 6) for _ in range(20)]
