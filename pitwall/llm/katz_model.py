@@ -1,8 +1,8 @@
 """Score texts with a Katz backoff model of word pairs learned from the corpus.
 
 The model is two tables. Words have their Good-Turing discounted probability; what the discounts
-free goes to unknown words. Pairs seen at least twice have the discounted probability of the second
-word after the first. After a word h, any other word w has the probability alpha(h) * P(w), where
+free goes to unknown words. Every pair seen has the discounted probability of the second word after
+the first. After a word h, any other word w has the probability alpha(h) * P(w), where
 alpha(h) is chosen so that all probabilities after h sum up to exactly one.
 
 The log probability of a text is then a sum that needs no order: each word adds
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.packing import count_parts, joined, pack, part_edges, restore, steps, unpack
 from pitwall.llm.quality_trees import remainder
 from pitwall.llm.scratch import Scratch
-from pitwall.llm.text_arrays import Texts, distinct, find_words, hash_spans, lower, slices
+from pitwall.llm.text_arrays import Texts, distinct, find_words, hash_spans, lower, releasing, slices
 
 BITS = 48
 START, END = 0, 1
@@ -95,22 +95,19 @@ def _count(parts: int):
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Total counts of one part: all words, pairs seen twice or more, and the number of other pairs."""
+    """Total counts of the words and pairs of one part."""
     slices_ = [unpack(x.as_py()) for x in table["counts"]]
     words, places = joined([restore(x[0]) for x in slices_], np.uint64), joined([restore(x[2]) for x in slices_], np.uint64)
     seconds = joined([x[3] for x in slices_], np.uint64)
     first, word_counts = _summed(words, joined([x[1] for x in slices_], np.int64))
     words = words[first]
     first, pair_counts = _summed(pair_key(places, seconds), joined([x[4] for x in slices_], np.int64))
-    kept = pair_counts > 1
-    places, seconds = places[first[kept]], seconds[first[kept]]
+    places, seconds = places[first], seconds[first]
     firsts = (places - ((seconds & _SPREAD) << _MOVE)) & _MASK
-    no_word = pa.nulls(len(words), pa.int64())
     return pa.table({
-        "first": pa.concat_arrays([no_word, pa.array(firsts.astype(np.int64)), pa.nulls(1, pa.int64())]),
-        "word": pa.array(np.concatenate([words, seconds]).astype(np.int64).tolist() + [None], pa.int64()),
-        "count": pa.array(np.concatenate([word_counts, pair_counts[kept], [1]])),
-        "many": pa.array(np.concatenate([np.ones(len(words) + int(kept.sum()), np.int64), [int((~kept).sum())]])),
+        "first": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(firsts.astype(np.int64))]),
+        "word": pa.array(np.concatenate([words, seconds]).astype(np.int64)),
+        "count": pa.array(np.concatenate([word_counts, pair_counts])),
     })
 
 
@@ -129,8 +126,8 @@ def good_turing(count_of: dict[int, int], most: int = MOST_DISCOUNTED) -> list[f
     return out
 
 
-def _discounted(discounts: list[float]) -> Column:
-    return F.col("count") * F.coalesce(F.get(F.array(*map(F.lit, discounts)), F.col("count").cast("int")), F.lit(1.0))
+def _discounted(count: str, discounts: list[float]) -> Column:
+    return F.col(count) * F.coalesce(F.get(F.array(*map(F.lit, discounts)), F.col(count).cast("int")), F.lit(1.0))
 
 
 def fit_katz(training: DataFrame, parts: int, scratch: Scratch) -> tuple[DataFrame, dict[str, float]]:
@@ -141,24 +138,30 @@ def fit_katz(training: DataFrame, parts: int, scratch: Scratch) -> tuple[DataFra
     """
     counted = training.select("text").mapInArrow(_count(parts), "part int, counts binary")
     table = scratch.store(
-        counted.groupBy("part").applyInArrow(_add_up, "first long, word long, count long, many long"), "counts"
+        counted.groupBy("part").applyInArrow(releasing(_add_up), "first long, word long, count long"), "counts"
     )
-    pair = (F.col("first").isNotNull() | F.col("word").isNull()).alias("pair")
-    rare = table.where(f"count <= {MOST_DISCOUNTED + 1}").groupBy(pair, "count").agg(F.sum("many").alias("many")).collect()
+    pair = F.col("first").isNotNull().alias("pair")
+    rare = table.where(f"count <= {MOST_DISCOUNTED + 1}").groupBy(pair, "count").agg(F.count("*").alias("many")).collect()
     of_words, of_pairs = ({r["count"]: r["many"] for r in rare if r["pair"] == kind} for kind in (False, True))
-    words = table.where("first is null and word is not null").select("word", "count")
+    words = scratch.store(table.where("first is null").select("word", "count"), "words")
     tokens, distinct_words, texts = words.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("count"))), F.lit(0))
     ).first()
-    words = words.withColumn("p", _discounted(good_turing(of_words)) / F.lit(max(tokens, 1)))
+    word_discounts, pair_discounts = good_turing(of_words), good_turing(of_pairs)
+    words = words.withColumn("p", _discounted("count", word_discounts) / F.lit(max(tokens, 1)))
     unknown = max(1 - (words.agg(F.sum("p")).first()[0] or 0.0), 1e-12)
     # Each text has one START before its first word.
     contexts = words.select(F.col("word").alias("first"), F.col("count").alias("seen")).where(f"first != {END}").union(
         scratch.spark.range(1).select(F.lit(START).cast("long"), F.lit(texts).cast("long"))
     )
-    pairs = table.where("first is not null").select("first", "word", _discounted(good_turing(of_pairs)).alias("mass"))
-    pairs = pairs.join(words.select("word", "p"), "word").join(contexts, "first")
-    pairs = scratch.store(pairs.select("first", "word", (F.col("mass") / (F.col("seen") + 1)).alias("after"), "p"), "pairs")
+    # Counts take less room than the probabilities that follow from them.
+    pairs = table.where("first is not null").join(words.select("word", F.col("count").alias("word_count")), "word")
+    pairs = scratch.store(pairs.join(contexts, "first").select("first", "word", "count", "word_count", "seen"), "pairs")
+    scratch.drop("counts")
+    pairs = pairs.select(
+        "first", "word", (_discounted("count", pair_discounts) / (F.col("seen") + 1)).alias("after"),
+        (_discounted("word_count", word_discounts) / F.lit(max(tokens, 1))).alias("p"),
+    )
     left = pairs.groupBy("first").agg(F.log10(
         F.greatest(1 - F.sum("after"), F.lit(1e-12)) / F.greatest(1 - F.sum("p"), F.lit(1e-12))
     ).alias("alpha"))

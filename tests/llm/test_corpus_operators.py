@@ -125,6 +125,14 @@ def test_katz_scores_are_probabilities_and_beat_single_words(spark):
     assert sum(r.score for r in held_out) > 0.8 * sum(r.base_score for r in held_out)
 
 
+def test_pairs_seen_once_count(spark):
+    words = [f"w{i}" for i in range(60)]
+    held_out = [i for i in range(1, 100) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = [(None, " ".join(words)), (held_out[0], " ".join(words)), (held_out[1], " ".join(words[::-1]))]
+    scores = {r.doc_id: r.score for r in katz_scores(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert scores[held_out[0]] > scores[held_out[1]] + 10
+
+
 def test_leaks_are_found_with_small_changes_and_clean_texts_stay(spark):
     rng = random.Random(8)
     item = sentence(rng, 60).split()
