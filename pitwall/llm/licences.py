@@ -1,11 +1,12 @@
 """Find licence notices in texts, with a classifier of paragraphs trained on licence templates.
 
-A paragraph is a line of a text. Its features are hashed words and pairs of words; a sparse
+A paragraph ends at a blank line, so a notice may be wrapped. Words count without the punctuation
+around them. Where a run of words holds most word pairs of a template, it may be a notice. Its features are hashed words and pairs of words; a sparse
 logistic regression gives each licence family a probability, and "unknown" stands for text that
 is no licence. The classifier learns from templates, shortened and set among other words, and from
 paragraphs of the corpus as examples of "unknown"; only words and pairs of the templates have weights. How sure it must be is calibrated on corpus
-paragraphs it has not learned from. A prediction counts only if the paragraph also holds most
-word pairs of one of that family's templates.
+paragraphs it has not learned from. A prediction counts only if the run also holds most word pairs
+of one of that family's templates.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.text_arrays import Texts, find_words, hash_spans, hash_windows, lower, slices
+from pitwall.llm.text_arrays import Texts, Words, find_words, hash_spans, hash_windows, lower, slices
 
 #: Common notices of well-known licence families.
 TEMPLATES = {
@@ -73,10 +74,23 @@ class Paragraphs(NamedTuple):
     words: np.ndarray
 
 
+_BARE = np.ones(256, bool)
+_BARE[:128] = [chr(i).isalnum() for i in range(128)]
+
+
+def bare_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Words without the ASCII punctuation around them; those of nothing else are left out."""
+    words, kept = find_words(data, bounds), np.flatnonzero(_BARE[data])
+    first, end = np.searchsorted(kept, words.starts), np.searchsorted(kept, words.ends)
+    some = end > first
+    starts = kept[first[some]]
+    return Words(starts, kept[end[some] - 1] + 1, np.searchsorted(starts, bounds))
+
+
 def paragraph_features(data: np.ndarray, bounds: np.ndarray) -> tuple[Paragraphs, np.ndarray, np.ndarray]:
     """Features of the paragraphs between bounds; also the pairs of words, and the paragraph of each pair."""
     data = lower(data)
-    words = find_words(data, bounds)
+    words = bare_words(data, bounds)
     hashes = hash_spans(data, words.starts, words.ends)
     owners = words.documents()
     pairs, same = hash_windows(hashes, 2), owners[1:] == owners[:-1]
@@ -164,31 +178,64 @@ def _template_pairs() -> list[list[np.ndarray]]:
     return [[np.unique(paragraph_features(*_joined([t]))[1]) for t in family] for family in TEMPLATES.values()]
 
 
+def _spans(places: np.ndarray, values: np.ndarray, parts: np.ndarray, template: np.ndarray, least_shared: float):
+    """First and last place of each run of pairs that holds enough of a template's pairs.
+
+    A run stays in one part and may have as many other pairs as the template has, and four more.
+    """
+    own = np.isin(values, template)
+    places, values, parts = places[own], values[own], parts[own]
+    ends = np.minimum(np.searchsorted(places, places + 2 * len(template) + 4), np.searchsorted(parts, parts, "right"))
+    best: list[tuple[float, int, int]] = []
+    for i in np.flatnonzero(ends - np.arange(len(ends)) >= least_shared * len(template)):
+        shared = len(np.unique(values[i : ends[i]])) / len(template)
+        if shared < least_shared:
+            continue
+        run = (shared, int(places[i]), int(places[ends[i] - 1]))
+        if best and run[1] <= best[-1][2]:
+            # Of runs that overlap, the one with most of the template counts, and the last of equal ones.
+            best[-1] = run if shared >= best[-1][0] else best[-1]
+        else:
+            best.append(run)
+    return [run[1:] for run in best]
+
+
 def find_licences(texts: Texts, model: LicenceModel, templates: list[list[np.ndarray]], least_shared: float = 0.8):
-    """Document, paragraph number, family, probability and template similarity of each notice."""
-    breaks = np.flatnonzero(texts.data == 10) + 1
-    bounds = np.unique(np.concatenate([texts.bounds, breaks]))
-    paragraphs, pairs, pair_owners = paragraph_features(texts.data, bounds)
-    if not len(paragraphs.words):
+    """Document, line number, family, probability and template similarity of each notice."""
+    data = lower(texts.data)
+    words = bare_words(data, texts.bounds)
+    if len(words.starts) < 2:
+        return []
+    documents, lines = words.documents(), np.searchsorted(np.flatnonzero(data == 10), words.starts)
+    parts = np.concatenate([[0], np.cumsum((np.diff(documents) > 0) | (np.diff(lines) > 1))])
+    pairs = hash_windows(hash_spans(data, words.starts, words.ends), 2)
+    every = np.unique(np.concatenate([t for family in templates for t in family]))
+    likely = np.zeros(1 << 16, bool)
+    likely[every & np.uint64(0xFFFF)] = True
+    places = np.flatnonzero(likely[pairs & np.uint64(0xFFFF)] & (parts[1:] == parts[:-1]))
+    values, inside = pairs[places], parts[places]
+    spans = sorted({s for family in templates for t in family for s in _spans(places, values, inside, t, least_shared)})
+    if not spans:
         return []
-    probabilities = model.predict(paragraphs)
-    found, starts = [], np.searchsorted(pair_owners, np.arange(len(bounds)))
-    documents = np.searchsorted(texts.bounds, bounds[:-1], "right") - 1
+    notices = [texts.data[words.starts[a] : words.ends[b + 1]].tobytes().decode(errors="replace") for a, b in spans]
+    paragraphs, own, owners = paragraph_features(*_joined(notices))
+    probabilities, found = model.predict(paragraphs), {}
+    first_lines = np.searchsorted(np.flatnonzero(data == 10), texts.bounds)
     for i in np.flatnonzero(1 - probabilities[:, 0] >= model.least):
         family = int(probabilities[i, 1:].argmax())
-        own = pairs[starts[i] : starts[i + 1]]
-        shared = max(float(np.isin(t, own).mean()) for t in templates[family])
-        if shared >= least_shared:
-            number = int(i - np.searchsorted(bounds, texts.bounds[documents[i]]))
-            found.append((int(documents[i]), number, FAMILIES[family + 1], float(probabilities[i, family + 1]), shared))
-    return found
+        shared = max(float(np.isin(t, own[owners == i]).mean()) for t in templates[family])
+        word = spans[i][0]
+        key = int(documents[word]), int(lines[word] - first_lines[documents[word]]), FAMILIES[family + 1]
+        if shared >= max(least_shared, found.get(key, (0, 0))[1]):
+            found[key] = float(probabilities[i, family + 1]), shared
+    return [(*key, *value) for key, value in found.items()]
 
 
 def scan_licences(documents: DataFrame, most: int = MOST_PARAGRAPHS) -> DataFrame:
     """Every licence notice in every text.
 
-    Returns doc_id, paragraph (its line number in the text, from 0), family, probability and
-    similarity (the share of a template's word pairs that the paragraph holds). Texts without a
+    Returns doc_id, paragraph (the number of the line where it begins, from 0), family, probability and
+    similarity (the share of a template's word pairs that it holds). Texts without a
     notice, empty and NULL texts give no row; rows with the same doc_id are scanned separately.
     The classifier learns "unknown" from at most most paragraphs of the corpus.
     """

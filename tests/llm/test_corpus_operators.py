@@ -172,6 +172,22 @@ def test_learned_quality_and_licences(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in scan_licences(documents).collect()] == [(200, 1, "MIT")]
 
 
+def test_wrapped_and_reworded_licence_notices_are_found(spark):
+    # Notices made up for the test.
+    texts = {
+        "GPL": "Tool.\n\n# You can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 3",
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "all rights reserved": "Copyright 2020 Some One. All rights reserved",
+        "MIT": "Some prose\nReleased under the MIT License, see LICENSE",
+        "none": "All rights\n\nreserved seats are under the roof",
+    }
+    rng = random.Random(2)
+    rows = [*texts.items(), *((None, sentence(rng, 40)) for _ in range(50))]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in scan_licences(documents).collect())
+    assert found == [(0, 3, "GPL"), (1, 0, "BSD"), (2, 0, "all rights reserved"), (3, 1, "MIT")]
+
+
 def test_longest_url_rule_decides(spark):
     urls = ["http://A.example.org/es/1", "https://example.org/en/12?x", "http://b.org/x#y", "http://c.com/de/1", "no host", None, "http://d.net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
