@@ -16,6 +16,10 @@ from pitwall.llm.text_arrays import Texts, slices, sum_by_document
 #: Most labelled URLs that a model learns from.
 MOST_LABELLED = 30_000
 
+#: Labelled URLs are dealt to so many folds; each takes its rates from the other folds.
+FOLDS = 5
+RATES = ("suffix_count", "suffix_rate", "extension_count", "extension_rate")
+
 
 class UrlRule(NamedTuple):
     """site is a host and the beginning of a path, such as example.org/de/; it also fits subdomains."""
@@ -75,14 +79,41 @@ def url_features(texts: Texts) -> np.ndarray:
     ], 1).astype(float)
 
 
-def _all_features(urls: pa.Array) -> np.ndarray:
-    return np.concatenate([np.empty((0, 10)), *(url_features(x) for x in slices(urls, 1 << 20))])
+def with_rates(rows: DataFrame) -> DataFrame:
+    """Add how many labelled URLs have the same host suffix and file extension, and the share allowed.
+
+    A labelled URL is not counted in its own rates, nor is any other of its fold, so that they do not
+    tell its label. Where none is counted the share is 0.5.
+    """
+    rows = rows.select(
+        "*", F.regexp_extract("host", r"([^.:]*)(:\d*)?$", 1).alias("suffix"),
+        F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("extension"),
+        F.when(F.col("verdict").isNotNull(), F.pmod(F.xxhash64("url"), F.lit(FOLDS))).alias("fold"),
+    )
+    labelled = rows.where("verdict is not null")
+    for name in ("suffix", "extension"):
+        folds = labelled.groupBy(name, "fold").agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "allow").alias("allowed"))
+        totals = folds.groupBy(name).agg(
+            F.sum("n").alias("n"), F.sum("allowed").alias("allowed"),
+            F.map_from_entries(F.collect_list(F.struct("fold", F.struct("n", "allowed")))).alias("folds"),
+        )
+        own = F.element_at("folds", F.col("fold"))
+        n, allowed = (F.coalesce(F.col(x) - F.coalesce(own[x], F.lit(0)), F.lit(0)) for x in ("n", "allowed"))
+        rows = rows.join(totals, name, "left").select(
+            *rows.columns, n.cast("double").alias(f"{name}_count"), F.coalesce(F.try_divide(allowed, n), F.lit(0.5)).alias(f"{name}_rate")
+        )
+    return rows.drop("suffix", "extension", "fold")
+
+
+def _all_features(urls: pa.Array, rates: list[np.ndarray]) -> np.ndarray:
+    written = np.concatenate([np.empty((0, 10)), *(url_features(x) for x in slices(urls, 1 << 20))])
+    return np.column_stack([written, *rates])
 
 
 def fit_urls(labelled: DataFrame, most: int = MOST_LABELLED) -> Trees:
-    """Trees that learn to tell allowed from blocked URLs; labelled has url and verdict."""
+    """Trees that learn to tell allowed from blocked URLs; labelled has url, verdict and RATES."""
     sample = labelled.orderBy(F.xxhash64("url"), "url").limit(most).toPandas()
-    rows = _all_features(pa.array(sample["url"], pa.string()))
+    rows = _all_features(pa.array(sample["url"], pa.string()), [sample[x].to_numpy(float) for x in RATES])
     return train(rows, (sample["verdict"] == "allow").to_numpy(float), trees=60, depth=3)
 
 
@@ -98,11 +129,13 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold:
     site, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     rows = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rows = rows.select("*", site.alias("rule"), verdict.alias("verdict"))
-    model = fit_urls(rows.where("verdict is not null").select("url", "verdict"))
+    rows = with_rates(rows)
+    model = fit_urls(rows.where("verdict is not null").select("url", "verdict", *RATES))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            allow = pa.array(model.predict(_all_features(batch.column("url"))))
+            rates = [batch.column(x).to_numpy() for x in RATES]
+            allow = pa.array(model.predict(_all_features(batch.column("url"), rates)))
             yield pa.RecordBatch.from_arrays([*batch.columns, allow], names=[*batch.schema.names, "score"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)

@@ -20,7 +20,7 @@ from pitwall.llm.mixing import knapsack, mix_sources, take_mix
 from pitwall.llm.quality_trees import drop_low_quality, quality_scores
 from pitwall.llm.repeated_passages import remove_repeated
 from pitwall.llm.token_planes import write_and_read
-from pitwall.llm.url_trees import judge_urls
+from pitwall.llm.url_trees import UrlRule, judge_urls
 
 DOCUMENTS = "doc_id long, text string, source string, key string, score double, repeat int"
 LABELS = "doc_id long, quality int"
@@ -197,6 +197,14 @@ def test_longest_url_rule_decides(spark):
     assert (rows[0].host, rows[1].path, rows[5].host) == ("a.example.org", "/en/12", "")
 
 
+def test_extensions_of_equal_length_are_told_apart(spark):
+    rules = (UrlRule("allow", "net/abcd/"), UrlRule("block", "net/dcba/"))
+    urls = [f"http://h.net/{part}/{i}.{end}" for i in range(100, 200) for part, end in (("abcd", "xyz"), ("dcba", "zyx"))]
+    urls += ["http://h.net/bdac/150.xyz", "http://h.net/bdac/150.zyx"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null")
+    assert [r.verdict for r in rows.orderBy("page_id").collect()] == ["allow", "block"]
+
+
 def test_empty_tables_give_empty_results(spark):
     documents, labels = spark.createDataFrame([], DOCUMENTS), spark.createDataFrame([], LABELS)
     items = spark.createDataFrame([], ITEMS)
