@@ -62,7 +62,8 @@ def with_leading_space(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 class PieceCodec:
     """Encodes and decodes the texts of a slice with one sentencepiece model, given as its bytes."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, most: int = MOST_CHUNKS):
+        self.most = most
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         count = self.model.get_piece_size()
         self.spelling = Spelling([self._bytes_of(i) for i in range(count)])
@@ -151,7 +152,7 @@ class PieceCodec:
         at, sizes = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
         at[known], sizes[known] = self.at[place[known]], self.sizes[place[known]]
         at[new], sizes[new] = new_at, new_sizes
-        if len(self.hashes) + len(new) <= MOST_CHUNKS:
+        if len(self.hashes) + len(new) <= self.most:
             where = place[new]
             self.hashes = np.insert(self.hashes, where, hashes[new])
             self.at, self.sizes = np.insert(self.at, where, new_at), np.insert(self.sizes, where, new_sizes)
@@ -169,14 +170,14 @@ class PieceCodec:
             return self.model.decode(ids.tolist())
 
 
-#: Codecs that a worker keeps for its next tasks, by model.
-_codecs: dict[bytes, PieceCodec] = {}
+#: Codecs that a worker keeps for its next tasks, by model and size of their tables.
+_codecs: dict[tuple[bytes, int], PieceCodec] = {}
 
 
-def codec_of(model: bytes) -> PieceCodec:
-    if model not in _codecs:
-        _codecs[model] = PieceCodec(model)
-    return _codecs[model]
+def codec_of(model: bytes, most: int = MOST_CHUNKS) -> PieceCodec:
+    if (model, most) not in _codecs:
+        _codecs[model, most] = PieceCodec(model, most)
+    return _codecs[model, most]
 
 
 def encode_texts(documents: DataFrame, model: str) -> DataFrame:

@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 from pitwall.llm.packing import pack, unpack
 from pitwall.llm.piece_encoding import PieceCodec, Spelling, codec_of, join_rows, with_leading_space
 from pitwall.llm.scratch import Scratch
-from pitwall.llm.text_arrays import Texts, distinct, slices, sum_by_document
+from pitwall.llm.text_arrays import Texts, distinct, release_memory, slices, sum_by_document
 from pitwall.llm.tokenizing import TextEncoder
 
-#: Bytes aligned at a time.
-SECTION_BYTES = 1 << 20
+#: Bytes of the texts stored as one row, or one longer text, and bytes of them aligned at a time.
+SLICE_BYTES = 1 << 21
+SECTION_BYTES = 1 << 19
+#: Pieces of text remembered for each of the two tokenizers, which share a worker's memory.
+MOST_PIECES = 300_000
 #: Between a letter and a space with a letter after it, both kinds of tokenizers end a token.
 _SAFE_CUT = re.compile(rb"[A-Za-z](?= [A-Za-z])")
 
@@ -48,7 +51,7 @@ class ByteTokens:
 
     def __init__(self, definition: str):
         plain = json.loads(definition) | {"added_tokens": []}
-        self.encoder = TextEncoder(json.dumps(plain))
+        self.encoder = TextEncoder(json.dumps(plain), MOST_PIECES)
         letters = {letter: byte for byte, letter in self.encoder.letters.items()}
         vocabulary = plain["model"]["vocab"]
         spelled = [b""] * (max(vocabulary.values()) + 1)
@@ -116,6 +119,7 @@ def _sections(data: np.ndarray) -> Iterator[tuple[int, int]]:
         cut = _SAFE_CUT.search(data, at + SECTION_BYTES) if at + SECTION_BYTES < len(data) else None
         end = cut.end() if cut else len(data)
         yield at, end
+        release_memory()
         at = end
 
 
@@ -190,10 +194,10 @@ def _aligner(a_definition: str, b_definition: bytes, digest: bool):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if a_definition not in _byte_tokens:
             _byte_tokens[a_definition] = ByteTokens(a_definition)
-        a, b = _byte_tokens[a_definition], codec_of(b_definition)
+        a, b = _byte_tokens[a_definition], codec_of(b_definition, MOST_PIECES)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 row = align_slice(texts, a, b, digest)
                 row |= {"slice": number, "doc_ids": batch.column("doc_id")[texts.first : texts.last].to_pylist()}
                 yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)

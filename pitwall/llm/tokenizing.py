@@ -48,7 +48,8 @@ def _byte_letters() -> dict[int, str]:
 class TextEncoder:
     """Encodes the texts of a slice to one array of ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most: int = MOST_PIECES):
+        self.most = most
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
         self.tokenizer = Tokenizer.from_str(definition)
@@ -112,7 +113,7 @@ class TextEncoder:
         at, sizes = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
         at[found], sizes[found] = self.at[known[found]], self.sizes[known[found]]
         at[new], sizes[new] = new_at, new_sizes
-        if len(self.hashes) + len(new) <= MOST_PIECES:
+        if len(self.hashes) + len(new) <= self.most:
             place = known[new]
             self.hashes = np.insert(self.hashes, place, hashes[new])
             self.at, self.sizes = np.insert(self.at, place, new_at), np.insert(self.sizes, place, new_sizes)
