@@ -1,114 +1,45 @@
 """Score texts with a Katz backoff model of word pairs learned from the corpus.
 
-The model is two tables. Words have their Good-Turing discounted probability; what the discounts
-free goes to unknown words. Every pair seen has the discounted probability of the second word after
-the first. After a word h, any other word w has the probability alpha(h) * P(w), where
-alpha(h) is chosen so that all probabilities after h sum up to exactly one.
-
-The log probability of a text is then a sum that needs no order: each word adds
-log P(w) + log alpha(w), and each pair of the table adds log P(w|h) - log alpha(h) - log P(w). So
-tasks send the hashes of their texts' words and pairs to the parts of the tables and get back one
-sum for each text. Neither the tables nor the texts are ever in one place.
+A word has its Good-Turing discounted probability; what the discounts free goes to unknown words. A
+pair seen has the discounted probability of its second word after the first. After a word h, any other
+word w has the probability alpha(h) * P(w), where alpha(h) is chosen so that all probabilities after h
+sum up to exactly one. The log probability of a text adds this up token by token.
+
+Texts are read once and kept as slices of numbers. Words are numbered by falling frequency, which keeps
+the numbers of most tokens small, and the frequency of a word follows from its number by a table of the
+distinct frequencies: N tokens have at most sqrt(2 N) of these. Pairs are then counted and stored in
+parts, all pairs of a first word together, and each text asks these parts for its own pairs. Neither
+the tables nor the texts are ever in one place.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.packing import count_parts, joined, pack, part_edges, restore, steps, unpack
+from pitwall.llm.packing import count_parts, joined, pack, restore, steps, unpack
 from pitwall.llm.quality_trees import remainder
 from pitwall.llm.scratch import Scratch
-from pitwall.llm.text_arrays import Texts, distinct, find_words, hash_spans, lower, releasing, slices
+from pitwall.llm.text_arrays import distinct, find_words, hash_spans, lower, releasing, slices, sum_by_document
 
-BITS = 48
-START, END = 0, 1
+#: Hash of the end of a text, and numbers of its start and of words that training texts lack.
+END, START, UNKNOWN = 1, 0, (1 << 63) - 1
 #: Counts above this are not discounted.
 MOST_DISCOUNTED = 5
-PART_BYTES = 16_000_000
+SLICE_BYTES = 1 << 22
+PART_BYTES = 24_000_000
+#: Occurrences of a first word whose pairs lie in one part; those of a more common word are dealt over several.
+MOST_TOGETHER = 1_000_000
 #: Sums travel as whole billionths.
 UNIT = 1e-9
 
-_MASK = np.uint64((1 << BITS) - 1)
-#: A pair is filed under its first word moved by the last bits of its second, so that the pairs of a
-#: very common word lie in 64 places.
-_SPREAD, _MOVE = np.uint64(63), np.uint64(BITS - 6)
-
-
-def token_sequence(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, each between START and END, and the text of each."""
-    data = lower(texts.data)
-    words = find_words(data, texts.bounds)
-    hashes = np.maximum(hash_spans(data, words.starts, words.ends) & _MASK, np.uint64(2))
-    tokens = np.insert(hashes, words.firsts[1:], np.uint64(END))
-    begins = words.firsts[:-1] + np.arange(len(words.firsts) - 1)
-    tokens = np.insert(tokens, begins, np.uint64(START))
-    return tokens, np.repeat(np.arange(len(begins)), words.counts() + 2)
-
-
-def pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first + ((second & _SPREAD) << _MOVE)) & _MASK
-
-
-def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One evenly spread number for a pair."""
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xFF51AFD7ED558CCD)
-    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53) >> np.uint64(64 - BITS)
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, in order of keys, and its total."""
-    _, first, which = distinct(keys)
-    return first, np.bincount(which, counts, len(first)).astype(np.int64)
-
-
-def _count(parts: int):
-    """Words and pairs of each slice with their counts, by part."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column("text"), 1 << 23):
-                tokens, _ = token_sequence(texts)
-                a, b = tokens[:-1], tokens[1:]
-                inside = a != END
-                a, b = a[inside], b[inside]
-                first, word_counts = _summed(b, np.ones(len(b)))
-                words = b[first]
-                first, pair_counts = _summed(pair_key(a, b), np.ones(len(b)))
-                places, seconds = pair_place(a[first], b[first]), b[first]
-                order = np.argsort(places)
-                places, seconds, pair_counts = places[order], seconds[order], pair_counts[order]
-                by_word, by_pair = part_edges(words, parts, BITS), part_edges(places, parts, BITS)
-                packed = [
-                    pack(steps(words[i:j]), word_counts[i:j], steps(places[k:m]), seconds[k:m], pair_counts[k:m])
-                    for i, j, k, m in zip(by_word[:-1], by_word[1:], by_pair[:-1], by_pair[1:])
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
-
-    return count
-
-
-def _add_up(table: pa.Table) -> pa.Table:
-    """Total counts of the words and pairs of one part."""
-    slices_ = [unpack(x.as_py()) for x in table["counts"]]
-    words, places = joined([restore(x[0]) for x in slices_], np.uint64), joined([restore(x[2]) for x in slices_], np.uint64)
-    seconds = joined([x[3] for x in slices_], np.uint64)
-    first, word_counts = _summed(words, joined([x[1] for x in slices_], np.int64))
-    words = words[first]
-    first, pair_counts = _summed(pair_key(places, seconds), joined([x[4] for x in slices_], np.int64))
-    places, seconds = places[first], seconds[first]
-    firsts = (places - ((seconds & _SPREAD) << _MOVE)) & _MASK
-    return pa.table({
-        "first": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(firsts.astype(np.int64))]),
-        "word": pa.array(np.concatenate([words, seconds]).astype(np.int64)),
-        "count": pa.array(np.concatenate([word_counts, pair_counts])),
-    })
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def good_turing(count_of: dict[int, int], most: int = MOST_DISCOUNTED) -> list[float]:
@@ -126,157 +57,285 @@ def good_turing(count_of: dict[int, int], most: int = MOST_DISCOUNTED) -> list[f
     return out
 
 
-def _discounted(count: str, discounts: list[float]) -> Column:
-    return F.col(count) * F.coalesce(F.get(F.array(*map(F.lit, discounts)), F.col(count).cast("int")), F.lit(1.0))
+def discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
+    factors = np.append(discounts, 1.0)
+    return counts * factors[np.minimum(counts, len(discounts))]
+
+
+class Words(NamedTuple):
+    """What word numbers say: the first number of each distinct frequency, falling, and the frequency."""
+
+    firsts: np.ndarray
+    counts: np.ndarray
+    discounts: list[float]
+    tokens: int
+    distinct: int
+    texts: int
+    unknown: float
+
+    def count(self, numbers: np.ndarray) -> np.ndarray:
+        """Occurrences in training texts."""
+        if not len(self.firsts):
+            return np.zeros(len(numbers), np.int64)
+        found = self.counts[np.maximum(np.searchsorted(self.firsts, numbers, "right") - 1, 0)]
+        return np.where(numbers == UNKNOWN, 0, np.where(numbers == START, self.texts, found))
+
+    def probability(self, numbers: np.ndarray) -> np.ndarray:
+        return np.where(numbers == UNKNOWN, self.unknown, discounted(self.count(numbers), self.discounts) / max(self.tokens, 1))
+
+    def place(self, first: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
+        """The part that holds a pair."""
+        spread = (1 + self.count(first) // MOST_TOGETHER).astype(np.uint64)
+        mixed = (first.astype(np.uint64) * np.uint64(1 << 20) + second.astype(np.uint64) % spread) * _MIX
+        return ((mixed ^ (mixed >> np.uint64(31))) * _MIX >> np.uint64(33)).astype(np.int64) % parts
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of texts: their distinct words, the count of each in training texts, and all tokens as places among them."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for texts in slices(batch.column("text"), SLICE_BYTES):
+            data = lower(texts.data)
+            words = find_words(data, texts.bounds)
+            hashes = np.maximum(hash_spans(data, words.starts, words.ends) >> np.uint64(1), np.uint64(END + 1))
+            tokens, sizes = np.insert(hashes, words.firsts[1:], np.uint64(END)), words.counts() + 1
+            rows = batch.slice(texts.first, texts.last - texts.first)
+            held_out = rows.column("held_out").to_numpy(zero_copy_only=False)
+            known, _, which = distinct(tokens)
+            counts = np.bincount(which, np.repeat(~held_out, sizes), len(known)).astype(np.int64)
+            ids = rows.column("doc_id")
+            about = pack(
+                ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False).astype(np.uint8),
+                held_out.astype(np.uint8), sizes.astype(np.int64),
+            )
+            columns = [[number], [known.astype(np.int64)], [counts], [pack(which.astype(np.uint32))], [about]]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(columns, kinds)], ["slice", "words", "counts", "tokens", "about"]
+            )
+            number += 1
+
+
+def _numbered(row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Numbers of all tokens of a slice and of the token before each (or START), and what is known of its texts."""
+    words, numbers = row["words"], np.full(len(row["words"]), UNKNOWN)
+    found = row["known"]
+    numbers[np.searchsorted(words, found.field("word").to_numpy())] = found.field("number").to_numpy()
+    (which,), about = unpack(row["tokens"]), unpack(row["about"])
+    tokens = numbers[which]
+    before = np.concatenate([[START], tokens[:-1]])[: len(tokens)]
+    before[np.cumsum(about[3])[:-1]] = START
+    return tokens, before, about
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    for i in range(batch.num_rows):
+        yield {
+            "slice": batch.column("slice")[i].as_py(), "words": batch.column("words")[i].values.to_numpy(),
+            "known": batch.column("known")[i].values, "tokens": batch.column("tokens")[i].as_py(), "about": batch.column("about")[i].as_py(),
+        }
+
+
+def _by_part(places: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each part in sorted places, and where its rows are."""
+    present, starts = np.unique(places, return_index=True)
+    for part, start, end in zip(present.tolist(), starts, np.append(starts[1:], len(places))):
+        yield part, slice(start, end)
+
+
+def _count_pairs(words: Words, parts: int):
+    """Pairs of the training texts of each slice with their counts, by part."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                second, first, (_, _, held_out, sizes) = _numbered(row)
+                training = np.repeat(held_out == 0, sizes)
+                first, second, counts = _added_up(first[training], second[training], np.ones(training.sum(), np.int64))
+                places = words.place(first, second, parts)
+                order = np.argsort(places, kind="stable")
+                places, first, second, counts = places[order], first[order], second[order], counts[order]
+                found = [(part, pack(steps(first[x].astype(np.uint64)), second[x], counts[x].astype(np.uint32))) for part, x in _by_part(places)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x for x, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())], ["part", "pairs"]
+                )
 
-def fit_katz(training: DataFrame, parts: int, scratch: Scratch) -> tuple[DataFrame, dict[str, float]]:
-    """The model's table and its constants.
+    return count
 
-    The table has first (NULL for words), word, score (what the word or pair adds to a text's log10
-    probability) and base (of words: log10 of the add-one estimate).
-    """
-    counted = training.select("text").mapInArrow(_count(parts), "part int, counts binary")
-    table = scratch.store(
-        counted.groupBy("part").applyInArrow(releasing(_add_up), "first long, word long, count long"), "counts"
-    )
-    pair = F.col("first").isNotNull().alias("pair")
-    rare = table.where(f"count <= {MOST_DISCOUNTED + 1}").groupBy(pair, "count").agg(F.count("*").alias("many")).collect()
-    of_words, of_pairs = ({r["count"]: r["many"] for r in rare if r["pair"] == kind} for kind in (False, True))
-    words = scratch.store(table.where("first is null").select("word", "count"), "words")
-    tokens, distinct_words, texts = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("count"))), F.lit(0))
-    ).first()
-    word_discounts, pair_discounts = good_turing(of_words), good_turing(of_pairs)
-    words = words.withColumn("p", _discounted("count", word_discounts) / F.lit(max(tokens, 1)))
-    unknown = max(1 - (words.agg(F.sum("p")).first()[0] or 0.0), 1e-12)
-    # Each text has one START before its first word.
-    contexts = words.select(F.col("word").alias("first"), F.col("count").alias("seen")).where(f"first != {END}").union(
-        scratch.spark.range(1).select(F.lit(START).cast("long"), F.lit(texts).cast("long"))
-    )
-    # Counts take less room than the probabilities that follow from them.
-    pairs = table.where("first is not null").join(words.select("word", F.col("count").alias("word_count")), "word")
-    pairs = scratch.store(pairs.join(contexts, "first").select("first", "word", "count", "word_count", "seen"), "pairs")
-    scratch.drop("counts")
-    pairs = pairs.select(
-        "first", "word", (_discounted("count", pair_discounts) / (F.col("seen") + 1)).alias("after"),
-        (_discounted("word_count", word_discounts) / F.lit(max(tokens, 1))).alias("p"),
-    )
-    left = pairs.groupBy("first").agg(F.log10(
-        F.greatest(1 - F.sum("after"), F.lit(1e-12)) / F.greatest(1 - F.sum("p"), F.lit(1e-12))
-    ).alias("alpha"))
-    left = scratch.store(left, "alphas")
-    base = F.log10((F.col("count") + 1) / F.lit(tokens + distinct_words + 1))
-    of_word = words.join(left.withColumnRenamed("first", "word"), "word", "left").select(
-        F.lit(None).cast("long").alias("first"), "word", (F.log10("p") + F.coalesce("alpha", F.lit(0.0))).alias("score"), base.alias("base")
-    )
-    of_pair = pairs.join(left, "first").select(
-        "first", "word", (F.log10("after") - F.col("alpha") - F.log10("p")).alias("score"), F.lit(0.0).alias("base")
+
+def _added_up(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in order, and the total of each."""
+    order = np.lexsort((second, first))
+    first, second, counts = first[order], second[order], counts[order]
+    new = np.ones(len(first), bool)
+    new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    starts = np.flatnonzero(new)
+    return first[starts], second[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+
+
+def _add_up_part(table: pa.Table) -> pa.Table:
+    """Total counts of the pairs of one part, and how many pairs have each small count."""
+    found = [unpack(x.as_py()) for x in table["pairs"]]
+    first, second, counts = _added_up(
+        joined([restore(x[0]).astype(np.int64) for x in found], np.int64), joined([x[1] for x in found], np.int64),
+        joined([x[2].astype(np.int64) for x in found], np.int64),
     )
-    start = left.where(f"first = {START}").first()
-    return of_word.union(of_pair), {
-        "unknown": math.log10(unknown), "base": -math.log10(tokens + distinct_words + 1),
-        "start": start["alpha"] if start else 0.0, "tokens": tokens,
-    }
+    rare = np.bincount(np.minimum(counts, MOST_DISCOUNTED + 2), minlength=MOST_DISCOUNTED + 3)[: MOST_DISCOUNTED + 2]
+    packed = pack(steps(first.astype(np.uint64)), second, counts)
+    return pa.table({"part": table["part"][:1], "pairs": pa.array([packed], pa.binary()), "rare": pa.array([rare.tolist()], pa.list_(pa.int64()))})
+
+
+class Contexts(NamedTuple):
+    """First words of pairs in order, the discounted counts after each and the single probabilities of what follows."""
+
+    words: np.ndarray
+    kept: np.ndarray
+    single: np.ndarray
+
+    def weights(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Per first word, what discounted counts are divided by, and the weight of all words never seen after it.
+
+        Where every count is too high for a discount, one more occurrence is assumed, so that words
+        never seen there keep a chance.
+        """
+        seen = words.count(self.words).astype(float)
+        seen += self.kept > seen - 1e-6
+        return seen, (1 - self.kept / seen) / np.maximum(1 - self.single, 1e-12)
 
 
-def _place(parts: int):
-    """Rows of the model with their key and part."""
+def contexts_of(first: np.ndarray, second: np.ndarray, counts: np.ndarray, words: Words, discounts: list[float]) -> Contexts:
+    present, starts = np.unique(first, return_index=True)
+    add = lambda values: np.add.reduceat(values, starts) if len(starts) else values
+    return Contexts(present, add(discounted(counts, discounts)), add(words.probability(second)))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shared_contexts(words: Words, discounts: list[float]):
+    """Contexts of the first words whose pairs lie in several parts, as far as each part knows them."""
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair = batch.column("first").is_valid().to_numpy(zero_copy_only=False)
-            first = batch.column("first").fill_null(0).to_numpy().astype(np.uint64)
-            word = batch.column("word").to_numpy().astype(np.uint64)
-            keys = np.where(pair, pair_key(first, word), word)
-            part = np.searchsorted(np.array([(i << BITS) // parts for i in range(parts)], np.uint64), keys, "right") - 1
-            yield pa.RecordBatch.from_arrays([
-                pa.array(part.astype(np.int32)), pa.array(pair), pa.array(keys.astype(np.int64)), batch.column("score"), batch.column("base")
-            ], names=["part", "pair", "key", "score", "base"])
+            for value in batch.column("pairs"):
+                first, second, counts = unpack(value.as_py())
+                first = restore(first).astype(np.int64)
+                spread = words.count(first) >= MOST_TOGETHER
+                found = contexts_of(first[spread], second[spread], counts[spread], words, discounts)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["word", "kept", "single"])
 
-    return place
+    return share
 
 
-def _ask(parts: int):
-    """Words and pairs of the texts of each slice, by part."""
+def _ask(words: Words, parts: int):
+    """Pairs of the texts of each slice, by part; one more row has what the slice knows by itself."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 20
         for batch in batches:
-            for texts in slices(batch.column("text"), 1 << 23):
-                tokens, owners = token_sequence(texts)
-                owners = owners.astype(np.uint16 if texts.last - texts.first < 1 << 16 else np.uint32)
-                inside = tokens[:-1] != END
-                keys, owners = pair_key(tokens[:-1], tokens[1:])[inside], owners[1:][inside]
-                words = tokens[1:][inside]
-                asked = []
-                for values in (words, keys):
-                    order = np.argsort(values)
-                    asked.append((values[order], owners[order], part_edges(values[order], parts, BITS)))
-                (w, i, at), (k, j, to) = asked
-                packed = [
-                    pack(steps(w[at[n] : at[n + 1]]), i[at[n] : at[n + 1]], steps(k[to[n] : to[n + 1]]), j[to[n] : to[n + 1]])
-                    for n in range(parts)
-                ]
-                rows = batch.slice(texts.first, texts.last - texts.first)
-                about = pack(
-                    rows.column("doc_id").fill_null(0).to_numpy(), rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False).astype(np.uint8),
-                    rows.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8), np.bincount(owners, minlength=len(rows)),
-                )
+            for row in _rows(batch):
+                second, first, (ids, missing, held_out, sizes) = _numbered(row)
+                firsts = np.concatenate([[0], np.cumsum(sizes)])
+                counts = words.count(second)
+                # After a word that training texts lack, each word has its single probability.
+                alone = np.where(first == UNKNOWN, np.log10(words.probability(second)), 0.0)
+                base = np.log10((counts + 1) / (words.tokens + words.distinct + 1))
+                sums = [sum_by_document(np.rint(x / UNIT).astype(np.int64), firsts) for x in (alone, base)]
+                about = pack(ids, missing, held_out, sizes, *sums, sum_by_document((counts > 0).astype(np.int64), firsts))
+                asked = first != UNKNOWN
+                owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)[asked]
+                first, second = first[asked], second[asked]
+                places = words.place(first, second, parts)
+                order = np.lexsort((first, places))
+                places, first, second, owners = places[order], first[order], second[order], owners[order]
+                found = [(part, pack(steps(first[x].astype(np.uint64)), second[x], owners[x])) for part, x in _by_part(places)]
+                count = len(found) + 1
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(parts), pa.int32()), pa.array([number] * parts, pa.int64()), pa.array(packed, pa.binary()),
-                    pa.array([about if n == number % parts else None for n in range(parts)], pa.binary()),
-                ], names=["part", "slice", "asked", "about"])
-                number += 1
+                    pa.array([*(x for x, _ in found), row["slice"] % parts], pa.int32()), pa.array([row["slice"]] * count, pa.int64()),
+                    pa.array([*(x for _, x in found), None], pa.binary()), pa.array([None] * (count - 1) + [about], pa.binary()),
+                ], ["part", "slice", "asked", "about"])
 
     return ask
 
 
-def _answer(constants: dict[str, float]):
-    """For one part, what its words and pairs add to each text of each slice."""
-
-    def look_up(keys, values, asked, missing):
-        at = np.minimum(np.searchsorted(keys, asked), max(len(keys) - 1, 0))
-        found = keys[at] == asked if len(keys) else np.zeros(len(asked), bool)
-        return found, [np.where(found, v[at] if len(v) else 0, m) for v, m in zip(values, missing)]
-
-    def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-        pair, keys = model["pair"].to_numpy(), model["key"].to_numpy().astype(np.uint64)
-        score, base = model["score"].to_numpy(), model["base"].to_numpy()
-        tables = []
-        for rows in (np.flatnonzero(~pair), np.flatnonzero(pair)):
-            rows = rows[np.argsort(keys[rows])]
-            tables.append((keys[rows], (score[rows], base[rows])))
+def _answer(words: Words, discounts: list[float], shared: Contexts):
+    """For one part, the log probability that its pairs add to each text of each slice."""
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        first, second, counts = unpack(stored["pairs"][0].as_py()) if len(stored) else (np.empty(0, np.uint64), *np.empty((2, 0), np.int64))
+        first = restore(first).astype(np.int64)
+        own = contexts_of(first, second, counts, words, discounts)
+        at = np.searchsorted(own.words, shared.words)
+        here = np.flatnonzero(np.append(own.words, -1)[at] == shared.words)
+        own.kept[at[here]], own.single[at[here]] = shared.kept[here], shared.single[here]
+        # A common word may have no pair in this part, which then has to know it all the same.
+        others = np.setdiff1d(np.arange(len(shared.words)), here)
+        order = np.argsort(np.concatenate([own.words, shared.words[others]]), kind="stable")
+        own = Contexts(*(np.concatenate([x, y[others]])[order] for x, y in zip(own, shared)))
+        seen, left = own.weights(words)
+        after = discounted(counts, discounts) / seen[np.searchsorted(own.words, first)]
+        keys = _pair_keys(first, second)
+        order = np.argsort(keys)
+        keys, after = keys[order], after[order]
         replies = []
-        for x in asked["asked"]:
-            words, owners, pairs, pair_owners = unpack(x.as_py())
-            known, (s, b) = look_up(*tables[0], restore(words), (constants["unknown"], constants["base"]))
-            _, (t, _) = look_up(*tables[1], restore(pairs), (0.0, 0.0))
-            count = 1 + max(owners.max(initial=0), pair_owners.max(initial=0))
-            total = np.bincount(owners, s, count) + np.bincount(pair_owners, t, count)
-            sums = [np.rint(v / UNIT).astype(np.int64) for v in (total, np.bincount(owners, b, count))]
-            replies.append(pack(*sums, np.bincount(owners, known, count).astype(np.uint32)))
+        for value in asked["asked"]:
+            if not value.is_valid:
+                replies.append(None)
+                continue
+            a, b, owners = unpack(value.as_py())
+            a = restore(a).astype(np.int64)
+            at = np.minimum(np.searchsorted(keys, _pair_keys(a, b)), max(len(keys) - 1, 0))
+            found = keys[at] == _pair_keys(a, b) if len(keys) else np.zeros(len(a), bool)
+            context = np.minimum(np.searchsorted(own.words, a), max(len(own.words) - 1, 0))
+            known = own.words[context] == a if len(own.words) else np.zeros(len(a), bool)
+            weight = np.where(known, left[context], 1.0) if len(left) else np.ones(len(a))
+            chance = np.where(found, after[at] if len(after) else 1.0, weight * words.probability(b))
+            texts, which = np.unique(owners, return_inverse=True)
+            # Whole numbers add up alike in any order.
+            sums = np.zeros(len(texts), np.int64)
+            np.add.at(sums, which, np.rint(np.log10(chance) / UNIT).astype(np.int64))
+            replies.append(pack(texts, sums))
         return pa.table({"slice": asked["slice"], "sums": pa.array(replies, pa.binary()), "about": asked["about"]})
 
     return answer
 
 
-def _finish(constants: dict[str, float]):
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One evenly spread number for each pair."""
+    mixed = (first.astype(np.uint64) * _MIX ^ second.astype(np.uint64)) * np.uint64(0xFF51AFD7ED558CCD)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC4CEB9FE1A85EC53)
+
+
+def _finish(tokens: int):
     def finish(table: pa.Table) -> pa.Table:
-        ids, valid, held_out, tokens = unpack(next(x.as_py() for x in table["about"] if x.is_valid))
-        score, base, known = (np.zeros(len(ids), np.int64) for _ in range(3))
-        for x in table["sums"]:
-            for total, part in zip((score, base, known), unpack(x.as_py())):
-                total[: len(part)] += part.astype(np.int64)
+        ids, missing, held_out, sizes, score, base, known = unpack(next(x.as_py() for x in table["about"] if x.is_valid))
+        score = score.copy()
+        for value in table["sums"]:
+            if value.is_valid:
+                texts, sums = unpack(value.as_py())
+                score[texts] += sums
         return pa.table({
-            "doc_id": pa.array(ids, pa.int64(), mask=valid == 0), "held_out": held_out.astype(bool), "n_tokens": tokens,
-            "n_known": known, "train_tokens": np.full(len(ids), constants["tokens"], np.int64),
-            "base_score": base * UNIT, "score": score * UNIT + constants["start"],
+            "doc_id": pa.array(ids, pa.int64(), mask=missing == 1), "held_out": held_out == 1, "n_tokens": sizes, "n_known": known,
+            "train_tokens": np.full(len(ids), tokens), "base_score": base * UNIT, "score": score * UNIT,
         })
 
     return finish
 
 
+def _number_words(read: DataFrame, scratch: Scratch) -> tuple[DataFrame, Words]:
+    """Numbers of each slice's words, most frequent first, and what the numbers say."""
+    found = read.select("slice", F.explode(F.arrays_zip("words", "counts")).alias("x")).select("slice", F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
+    totals = found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+    ordered = totals.repartitionByRange(F.desc("n"), "word").sortWithinPartitions(F.desc("n"), "word")
+    words = scratch.store(ordered.select("word", "n", (F.monotonically_increasing_id() + START + 1).alias("number")), "words")
+    table = words.groupBy("n").agg(F.min("number").alias("first"), F.count("*").alias("many")).orderBy("first").toPandas()
+    many = dict(zip(table["n"].tolist(), table["many"].tolist()))
+    discounts, tokens = good_turing(many), sum(n * x for n, x in many.items())
+    counts = table["n"].to_numpy(np.int64)
+    kept = float((discounted(counts, discounts) * table["many"].to_numpy()).sum())
+    texts = words.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
+    known = found.join(words.select("word", "number"), "word").groupBy("slice").agg(F.collect_list(F.struct("word", "number")).alias("known"))
+    return scratch.store(known, "known"), Words(
+        table["first"].to_numpy(np.int64), counts, discounts, tokens, sum(many.values()), texts, max(1 - kept / max(tokens, 1), 1e-12)
+    )
+
+
 def katz_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2) -> DataFrame:
     """The log10 probability of every text, by a model learned from the documents that are not held out.
 
@@ -291,15 +350,26 @@ def katz_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     held_out = F.coalesce(remainder(folds) == held_out_fold, F.lit(False)).alias("held_out")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out)
     parts = count_parts(documents, PART_BYTES)
-    table, constants = fit_katz(rows.where("not held_out"), parts, scratch)
-    model = scratch.store(table.mapInArrow(_place(parts), "part int, pair boolean, key long, score double, base double"), "model")
-    scratch.drop_all_but("model")
-    asked = rows.mapInArrow(_ask(parts), "part int, slice long, asked binary, about binary")
-    answers = asked.groupBy("part").cogroup(model.groupBy("part")).applyInArrow(
-        _answer(constants), "slice long, sums binary, about binary"
+    read = scratch.store(rows.mapInArrow(_read, "slice long, words array<long>, counts array<long>, tokens binary, about binary"), "slices")
+    known, words = _number_words(read, scratch)
+    scratch.drop("words")
+    none = F.array().cast("array<struct<word:long,number:long>>")
+    numbered = read.drop("counts").join(known, "slice", "left").withColumn("known", F.coalesce("known", none))
+    counted = numbered.mapInArrow(_count_pairs(words, parts), "part int, pairs binary")
+    pairs = scratch.store(
+        counted.groupBy("part").applyInArrow(releasing(_add_up_part), "part int, pairs binary, rare array<long>"), "pairs"
+    )
+    rare = pairs.agg(*(F.coalesce(F.sum(F.col("rare")[i]), F.lit(0)) for i in range(MOST_DISCOUNTED + 2))).first()
+    discounts = good_turing(dict(enumerate(rare)))
+    # Words so common are at most as many as the parts.
+    shared = pairs.mapInArrow(_shared_contexts(words, discounts), "word long, kept double, single double")
+    shared = shared.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("single").alias("single")).orderBy("word").toPandas()
+    asked = numbered.mapInArrow(_ask(words, parts), "part int, slice long, asked binary, about binary")
+    answers = asked.groupBy("part").cogroup(pairs.select("part", "pairs").groupBy("part")).applyInArrow(
+        _answer(words, discounts, Contexts(*(shared[c].to_numpy() for c in shared))), "slice long, sums binary, about binary"
     )
     return answers.groupBy("slice").applyInArrow(
-        _finish(constants),
+        _finish(words.tokens),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
