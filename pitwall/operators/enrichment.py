@@ -17,6 +17,9 @@ from pitwall.functions.reporting import reported_sql
 from pitwall.operators.staging import STAGED_CTE
 from pitwall.schemas import ENRICHED_COLUMNS, RACE, STINT
 
+LAP_LOAD = (*STINT, "lap_number", "loaded_at")
+
+
 def gap_to_fastest(lap_time: str = "lap_time_sec"):
     """Lap time minus the lowest lap time of any row in the race (deleted and inaccurate laps count)."""
     return F.col(lap_time) - F.min(lap_time).over(Window.partitionBy(*RACE))
@@ -30,54 +33,50 @@ def stint_lap_number():
     return F.row_number().over(order)
 
 
-def enriched_laps(staged: DataFrame, carry: tuple[str, ...] = (), collapse_copies: bool = False) -> DataFrame:
+def lap_key():
+    """A lap as one load landed it. Copies share it, so a race landed thousands of times has as many keys as before."""
+    return F.struct(*LAP_LOAD)
+
+
+def enriched_laps(staged: DataFrame, carry: tuple[str, ...] = (), balanced: bool = False) -> DataFrame:
     """Add the derived lap flags and window columns to staged laps, in enriched column order.
 
-    ``carry`` names extra input columns to keep after the enriched columns.
-    With ``collapse_copies`` identical rows are merged before the shuffle (see
-    ``enriched_laps_collapsing_copies``); the result is the same.
+    ``carry`` names extra input columns to keep after the enriched columns. With ``balanced`` no race is
+    ever gathered in one task (see ``numbered_laps``); the result is the same. Without it, one exchange
+    on the race key serves the windows and what follows them, and reports that do not read the window
+    columns do without the windows.
     """
-    if collapse_copies:
-        return enriched_laps_collapsing_copies(staged, carry)
-    with_gap = staged.withColumn("gap_to_fastest_lap_sec", gap_to_fastest())
-    return with_gap.withColumns(
-        {
-            "is_green_flag_lap": green_flag("track_status"),
-            "is_pit_lap": is_pit_lap(),
-            "is_outlap": is_outlap(),
-            "stint_lap_number": stint_lap_number(),
-        }
+    if balanced:
+        numbered = numbered_laps(staged)
+    else:
+        numbered = staged.withColumn("gap_to_fastest_lap_sec", gap_to_fastest()).withColumn("stint_lap_number", stint_lap_number())
+    return numbered.withColumns(
+        {"is_green_flag_lap": green_flag("track_status"), "is_pit_lap": is_pit_lap(), "is_outlap": is_outlap()}
     ).select(*ENRICHED_COLUMNS, *carry)
 
 
-def enriched_laps_collapsing_copies(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Enrichment that stays balanced when one race holds a batch copied many times.
+def numbered_laps(staged: DataFrame) -> DataFrame:
+    """Gap to the fastest lap and stint lap number, also for races that hold a batch copied many times.
 
-    Identical rows are first counted in an aggregation, whose partial step
-    merges copies before the shuffle. The windows then run over distinct rows:
-    the gap needs only the race minimum, and the stint lap numbers of a row's
-    copies are the consecutive numbers ending at the running count of rows up
-    to it. Copies are expanded again at the end, so the output has one row per
-    input row, exactly as ``enriched_laps`` gives. This costs one more
-    shuffle, so it suits incremental runs and tables that may hold copies.
+    Laps are first counted by lap and load, which merges copies before the shuffle. The windows run over
+    these counts: the race's fastest lap, and how many rows of the stint come before. Both are joined
+    back, and only the copies of one lap and load are numbered together.
     """
-    columns = staged.columns
-    distinct = staged.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    running = Window.partitionBy(*STINT).orderBy(
-        F.col("lap_number").asc_nulls_first(), F.col("loaded_at").asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = F.sum("_copies").over(running)
-    numbered = distinct.withColumn("gap_to_fastest_lap_sec", gap_to_fastest()).withColumns(
-        {"_last": last.cast("int"), "_first": (last - F.col("_copies") + 1).cast("int")}
+    counts = staged.groupBy(lap_key().alias("lap_key")).agg(F.count(F.lit(1)).alias("copies"), F.min("lap_time_sec").alias("fastest"))
+    race = Window.partitionBy(*(F.col("lap_key")[c] for c in RACE))
+    earlier = (
+        Window.partitionBy(*(F.col("lap_key")[c] for c in STINT))
+        .orderBy(*(F.col("lap_key")[c].asc_nulls_first() for c in ("lap_number", "loaded_at")))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return numbered.withColumns(
-        {
-            "is_green_flag_lap": green_flag("track_status"),
-            "is_pit_lap": is_pit_lap(),
-            "is_outlap": is_outlap(),
-            "stint_lap_number": F.explode(F.sequence("_first", "_last")),
-        }
-    ).select(*ENRICHED_COLUMNS, *carry)
+    known = counts.select(
+        "lap_key", F.min("fastest").over(race).alias("race_fastest"), F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("before")
+    )
+    among_copies = F.row_number().over(Window.partitionBy("lap_key").orderBy(F.lit(0)))
+    return staged.withColumn("lap_key", lap_key()).join(known, "lap_key").withColumns({
+        "gap_to_fastest_lap_sec": F.col("lap_time_sec") - F.col("race_fastest"),
+        "stint_lap_number": (F.col("before") + among_copies).cast("int"),
+    })
 
 
 def clean_laps(enriched: DataFrame) -> DataFrame:

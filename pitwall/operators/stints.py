@@ -1,8 +1,7 @@
 """Tyre stints, compounds and pit stops.
 
-The stint table counts stint laps per (race, driver, stint) with a window and
-then aggregates by the same keys plus titles and compound, so the window's
-hash partitioning also serves the aggregation: one exchange in total.
+The stint table counts the laps of each stint first and then aggregates by stint, titles and
+compound. Both steps merge rows before the shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.flags import is_pit_lap
 from pitwall.functions.reporting import reported_sql
-from pitwall.operators.enrichment import ENRICHED_CTE, STINT_CONDITION_SQL, stint_laps
+from pitwall.operators.enrichment import ENRICHED_CTE, STINT_CONDITION_SQL, lap_key, stint_laps
 from pitwall.schemas import CAR, MART_GROUP, RACE, STINT
 
 STINT_GROUP = MART_GROUP + ("stint", "tyre_compound")
@@ -21,9 +20,15 @@ END_LAPS = 3
 
 
 def stint_lap_count(laps: DataFrame) -> DataFrame:
-    """Attach the number of stint laps in the whole stint; NULL when the stint is unknown."""
-    count = F.count(F.lit(1)).over(Window.partitionBy(*STINT))
-    return laps.withColumn("stint_lap_count", F.when(F.col("stint").isNotNull(), count))
+    """Attach the number of stint laps in the whole stint; NULL when the stint is unknown.
+
+    Laps are counted by lap and load before the shuffle and the counts added up over the stint, so a
+    stint that holds a batch copied many times is never gathered in one task.
+    """
+    counts = laps.groupBy(lap_key().alias("lap_key")).agg(F.count(F.lit(1)).alias("copies"))
+    whole = F.sum("copies").over(Window.partitionBy(*(F.col("lap_key")[c] for c in STINT)))
+    known = counts.select("lap_key", F.when(F.col("lap_key.stint").isNotNull(), whole).alias("stint_lap_count"))
+    return laps.withColumn("lap_key", lap_key()).join(known, "lap_key").drop("lap_key")
 
 
 def early_mean():

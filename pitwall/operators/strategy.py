@@ -1,17 +1,21 @@
 """What pit stops and tyre wear cost.
 
-Both reports take one version of each lap (see ``versions.current_laps``), so a driver has one row
+The reports take one version of each lap (see ``versions.current_laps``), so a driver has one row
 for each lap number and the windows over a car or stint stay as small as a race.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.flags import green_flag, is_outlap, is_pit_lap
+from pitwall.functions.flags import green_flag, is_clean_lap, is_outlap, is_pit_lap
 from pitwall.operators.versions import CURRENT_CTE
-from pitwall.schemas import CAR, RACE, STINT
+from pitwall.schemas import ACCEPTED_COMPOUNDS, CAR, RACE, STINT
 
 
 def pit_stop_time_loss(laps: DataFrame) -> DataFrame:
@@ -67,6 +71,72 @@ def stint_pace_by_tyre_age(laps: DataFrame) -> DataFrame:
     )
 
 
+def _quickest(stints: np.ndarray, laps: int, stops: int) -> Iterator[tuple[int, float, list[int]]]:
+    """For each number of stops, the least total of stint times over a race, and the stint lengths.
+
+    stints has the time of a stint by its length; a length that no tyre lasts is infinite.
+    """
+    totals, lengths = stints.copy(), [np.arange(laps + 1)]
+    for stop in range(stops + 1):
+        if stop:
+            options = np.full((laps + 1, laps + 1), np.inf)
+            for last in range(1, laps + 1):
+                options[last:, last] = totals[: laps + 1 - last] + stints[last]
+            lengths.append(options.argmin(axis=1))
+            totals = options.min(axis=1)
+        if np.isfinite(totals[laps]):
+            plan, left = [], laps
+            for chosen in reversed(lengths):
+                plan.append(int(chosen[left]))
+                left -= plan[-1]
+            yield stop, float(totals[laps]), plan[::-1]
+
+
+def _plan_race(race: pd.DataFrame) -> pd.DataFrame:
+    """The quickest plan of one race for each number of stops; a row for each compound comes in."""
+    about = race.iloc[0]
+    laps = int(about["laps"])
+    length = np.arange(laps + 1)
+    # Time of a stint on each compound by its length: tyres age by one lap each lap.
+    times = np.array([
+        np.where(length <= oldest, length * start + wear * length * (length + 1) / 2, np.inf)
+        for start, wear, oldest in zip(race["start"], race["wear"], race["oldest"])
+    ])
+    times[:, 0] = np.inf
+    best = times.argmin(axis=0)
+    rows = [
+        (*about[list(RACE)], stops, seconds + stops * about["stop_cost"], [race["tyre_compound"].iloc[best[n]] for n in plan], plan)
+        for stops, seconds, plan in _quickest(times.min(axis=0), laps, int(about["most_stops"]))
+    ]
+    return pd.DataFrame(rows, columns=[*RACE, "stops", "race_time_sec", "compounds", "stint_laps"])
+
+
+def fastest_stop_plans(laps: DataFrame) -> DataFrame:
+    """Per race and number of stops, the quickest tyres and stint lengths.
+
+    A compound's lap time is the line of clean lap time against tyre age in that race, up to the greatest
+    age seen; each stop costs what it cost under green. Races without such a stop, or without a compound
+    seen at two ages, have no plans. Stops go up to the most that a driver of the race made. A race reaches
+    its task as one row for each compound.
+    """
+    clean = laps.withColumns(
+        {"is_green_flag_lap": green_flag("track_status"), "is_pit_lap": is_pit_lap(), "is_outlap": is_outlap()}
+    ).where(is_clean_lap() & F.col("tyre_life_laps").isNotNull() & F.col("tyre_compound").isin(*ACCEPTED_COMPOUNDS))
+    tyres = clean.groupBy(*RACE, "tyre_compound").agg(
+        F.regr_slope("lap_time_sec", "tyre_life_laps").alias("wear"), F.regr_intercept("lap_time_sec", "tyre_life_laps").alias("start"),
+        F.max("tyre_life_laps").alias("oldest"), F.min("tyre_life_laps").alias("youngest"),
+    ).where("oldest > youngest")
+    cars = laps.groupBy(*CAR).agg(F.max("lap_number").alias("laps"), F.count_if(is_pit_lap()).alias("stops"))
+    races = cars.groupBy(*RACE).agg(F.max("laps").alias("laps"), F.max("stops").alias("most_stops"))
+    costs = pit_stop_time_loss(laps).where("under_green and median_loss_sec is not null")
+    costs = costs.select(*RACE, F.col("median_loss_sec").alias("stop_cost"))
+    known = tyres.join(races, list(RACE)).join(costs, list(RACE))
+    return known.groupBy(*RACE).applyInPandas(
+        _plan_race,
+        "series string, year int, round_number int, stops int, race_time_sec double, compounds array<string>, stint_laps array<int>",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB, over a view named raw_laps).
 

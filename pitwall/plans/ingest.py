@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pitwall.functions import rendering as R
 from pitwall.operators.landing import RACE_SESSION, current_sessions, load_counts
 from pitwall.schemas import FEED_BOOLEANS, FEED_DURATIONS, RACE, RAW_COLUMNS
-from pitwall.sources.sinks import append_rows
-from pitwall.sources.tables import read_lap_feed, read_race_sessions, read_raw_laps
+from pitwall.sources.landed import LandedLaps
+from pitwall.sources.tables import read_landed_races, read_lap_feed, read_race_sessions, read_raw_laps, union_frames
 
 _FEED_NUMBERS = ("LapNumber", "Stint", "TyreLife", "Position", "SpeedI1", "SpeedI2", "SpeedFL", "SpeedST")
 
@@ -96,21 +96,14 @@ def ingest_laps(
 ) -> DataFrame:
     """Land the requested races that are not landed yet; returns the rows this load appended.
 
-    ``raw_path`` is the raw table appended to (created on first use).
-    ``also_landed`` names further raw tables whose races count as landed.
-    The load time is fixed once on the driver, so every row of the load
-    shares it and the load's rows can be read back by it.
+    ``raw_path`` is the landing store appended to (created on first use); its own record of loads
+    tells which races it has. ``also_landed`` names further raw tables whose races count as landed.
+    The load time is fixed once on the driver, so every row of the load shares it.
     """
-    at = loaded_at or datetime.now(timezone.utc)
     feed = read_lap_feed(spark, feed_path, year, first_round, last_round, RACE_SESSION)
-    landed_tables = [read_raw_laps(spark, p) for p in (raw_path, *also_landed)]
-    landed = landed_tables[0]
-    for t in landed_tables[1:]:
-        landed = landed.unionByName(t)
-    landed = landed.where(F.col("year") == str(year))
-    rows = new_raw_rows(feed, landed, read_race_sessions(spark, sessions_path), at)
-    append_rows(rows, raw_path)
-    return read_raw_laps(spark, raw_path).where(F.col("loaded_at") == load_time_label(at))
+    landed = union_frames([read_landed_races(spark, p) for p in (raw_path, *also_landed)]).where(F.col("year") == str(year))
+    rows = new_raw_rows(feed, landed, read_race_sessions(spark, sessions_path), loaded_at or datetime.now(timezone.utc))
+    return LandedLaps(spark, raw_path).land(rows)
 
 
 def reland_races(
@@ -127,12 +120,15 @@ def reland_races(
     ``landing.incomplete_rounds``): the new load carries every feed race lap of
     each race, so readers that keep a race's latest load see it complete.
     """
-    at = loaded_at or datetime.now(timezone.utc)
     keys = races.select(*RACE).distinct()
     feed = read_lap_feed(spark, feed_path, session_type=RACE_SESSION).join(keys, list(RACE), "left_semi")
-    tagged = feed.join(race_event_names(read_race_sessions(spark, sessions_path)), list(RACE), "left")
-    append_rows(render_raw(tagged, F.lit(at).cast("timestamp")), raw_path)
-    return read_raw_laps(spark, raw_path).where(F.col("loaded_at") == load_time_label(at))
+    return land_feed_laps(spark, feed, raw_path, sessions_path, loaded_at or datetime.now(timezone.utc))
+
+
+def land_feed_laps(spark: SparkSession, laps: DataFrame, raw_path: str, sessions_path: str, at: datetime) -> DataFrame:
+    """Land typed feed laps as one load; returns the rows appended."""
+    tagged = laps.join(race_event_names(read_race_sessions(spark, sessions_path)), list(RACE), "left")
+    return LandedLaps(spark, raw_path).land(render_raw(tagged, F.lit(at).cast("timestamp")))
 
 
 def load_report(appended: DataFrame) -> DataFrame:

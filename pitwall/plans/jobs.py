@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.functions.reporting import round_reported
-from pitwall.operators import enrichment, forecast, landing, pace, quality, race, staging, stints, strategy, summary, versions
+from pitwall.operators import championship, enrichment, forecast, landing, pace, quality, race, staging, stints, strategy, summary, versions
 from pitwall.plans import ingest as ingest_plan
 from pitwall.plans import reconciliation, refresh, upsert
-from pitwall.schemas import ENRICHED_COLUMNS, LAP, STAGED_COLUMNS
+from pitwall.schemas import LAP
 from pitwall.session import new_run_folder
 from pitwall.sources import tables
 from pitwall.streaming import jobs as streams
@@ -60,7 +60,7 @@ def staged_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_laps(spark: SparkSession, folder: str) -> DataFrame:
-    return round_reported(enriched(spark, folder))
+    return round_reported(enrichment.enriched_laps(staged(spark, folder), balanced=True))
 
 
 def clean_laps(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def driver_race_pace(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tyre_stints(spark: SparkSession, folder: str) -> DataFrame:
-    return round_reported(stints.tyre_stints(enriched(spark, folder)))
+    return round_reported(stints.tyre_stints(enrichment.enriched_laps(staged(spark, folder), balanced=True)))
 
 
 def race_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +156,21 @@ def forecast_lap_times(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_lap_times(current(spark, folder, *columns))
 
 
+def fastest_stop_plans(spark: SparkSession, folder: str) -> DataFrame:
+    columns = (
+        "lap_time_sec", "tyre_compound", "tyre_life_laps", "pit_in_time_sec", "pit_out_time_sec", "track_status", "is_accurate",
+    )
+    return strategy.fastest_stop_plans(current(spark, folder, *columns))
+
+
+def championship_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.championship_standings(current(spark, folder, "session_time_sec"))
+
+
+def race_passes(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.race_passes(current(spark, folder, "position", "pit_in_time_sec", "pit_out_time_sec"))
+
+
 # --- pace reports -----------------------------------------------------------
 
 def season_driver_pace(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,7 +250,7 @@ def read_lap_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loaded_rounds(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.loaded_rounds(raw(spark, folder))
+    return tables.read_landed_races(spark, tables.table_path(folder, tables.RAW_LAPS))
 
 
 def pending_rounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +299,15 @@ def session_calendar_current(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.merge_calendar(spark, sessions(spark, folder), store)
 
 
+def repair_landed_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Land missing and outdated laps into a fresh landing store; laps in the given raw table count as landed."""
+    target = new_run_folder(spark, "repair_landed_races") + "/raw_laps"
+    return reconciliation.repair_landed_races(
+        spark, tables.table_path(folder, tables.LAP_FEED), target, tables.table_path(folder, tables.RACE_SESSIONS),
+        also_landed=(tables.table_path(folder, tables.RAW_LAPS),),
+    )
+
+
 def ingest_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Land the default season and rounds into a fresh raw table; races in the given raw table count as landed."""
     target = new_run_folder(spark, "ingest_laps") + "/raw_laps"
@@ -303,14 +327,14 @@ def current_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every staged lap into a fresh lap-key table and return the stored table."""
     target = new_run_folder(spark, "current_laps") + "/current_laps"
     upsert.merge_current_laps(spark, staged(spark, folder), target)
-    return round_reported(tables.read_table(spark, target, staged(spark, folder).schema))
+    return round_reported(upsert.read_merged(spark, target, staged(spark, folder).schema))
 
 
 def overwrite_reloaded_races(spark: SparkSession, folder: str) -> DataFrame:
     """Write every staged lap into a fresh race-partitioned table keeping each race's latest load."""
     target = new_run_folder(spark, "overwrite_reloaded_races") + "/latest_loads"
     upsert.replace_reloaded_races(spark, staged(spark, folder), target)
-    return round_reported(tables.read_table(spark, target, staged(spark, folder).schema))
+    return round_reported(upsert.read_merged(spark, target, staged(spark, folder).schema))
 
 
 # --- streams ----------------------------------------------------------------
@@ -342,7 +366,7 @@ def stream_staged_laps(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, f"{tables.RAW_LAPS}.parquet", f"{run}/staged_laps", f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return round_reported(streams.read_streamed(spark, f"{run}/staged_laps", STAGED_COLUMNS))
+    return round_reported(streams.read_streamed(spark, f"{run}/staged_laps", staging.staged_laps))
 
 
 def stream_enrich_completed_races(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,4 +377,5 @@ def stream_enrich_completed_races(spark: SparkSession, folder: str) -> DataFrame
         f"{run}/checkpoint",
     )
     query.awaitTermination()
-    return round_reported(streams.read_streamed(spark, f"{run}/enriched_laps", ENRICHED_COLUMNS))
+    build = lambda laps: enrichment.enriched_laps(staging.staged_laps(laps))
+    return round_reported(streams.read_streamed(spark, f"{run}/enriched_laps", build))

@@ -1,15 +1,19 @@
-"""Compare landed laps with the timing feed, which may have been corrected since."""
+"""Compare landed laps with the timing feed, which may have been corrected since, and land what differs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.parsing import parse_instant
 from pitwall.operators.landing import RACE_SESSION
 from pitwall.operators.staging import staged_laps
 from pitwall.operators.versions import current_laps
-from pitwall.plans.ingest import render_raw
+from pitwall.plans.ingest import land_feed_laps, render_raw
 from pitwall.schemas import LAP, RACE, STAGED_COLUMNS
+from pitwall.sources.tables import read_lap_feed, read_raw_laps, union_frames
 
 #: Titles and load times are the landing job's own and say nothing about the lap.
 COMPARED = tuple(c for c in STAGED_COLUMNS if c not in (*LAP, "event_name", "session_type", "loaded_at"))
@@ -39,3 +43,31 @@ def landed_feed_reconciliation(raw: DataFrame, feed: DataFrame) -> DataFrame:
         .where("finding is not null")
         .select(*LAP, "finding", F.when(F.col("finding") == "changed", F.col("changed")).alias("changed_columns"), "landed_at")
     )
+
+
+def repair_landed_races(
+    spark: SparkSession,
+    feed_path: str,
+    raw_path: str,
+    sessions_path: str,
+    also_landed: tuple[str, ...] = (),
+    loaded_at: datetime | None = None,
+) -> DataFrame:
+    """Land again each feed lap that a landed race lacks or holds with other values; returns the rows appended.
+
+    Races without any landed lap are left to ``ingest_laps``. Landed rows stay as they are; the new
+    load is later than all of them, so its laps count as the latest versions. When landed laps and
+    feed agree, nothing is appended. ``also_landed`` names further raw tables whose laps count as landed.
+    """
+    landed = union_frames([read_raw_laps(spark, p) for p in (raw_path, *also_landed)])
+    feed = read_lap_feed(spark, feed_path, session_type=None)
+    outdated = landed_feed_reconciliation(landed, feed).where("finding in ('missing', 'changed')")
+    keys = outdated.select(*RACE, F.col("driver").alias("Driver"), F.col("lap_number").alias("lap"))
+    races = feed.where(F.col("session_type") == RACE_SESSION).withColumn("lap", F.col("LapNumber").cast("int"))
+    laps = races.join(keys, [*RACE, "Driver", "lap"], "left_semi").drop("lap")
+    at = loaded_at or datetime.now(timezone.utc)
+    newest = landed.agg(F.max(parse_instant("loaded_at"))).first()[0]
+    if newest is not None:
+        # A clock may lag behind the one that stamped earlier loads.
+        at = max(at, newest.astimezone(timezone.utc) + timedelta(microseconds=1))
+    return land_feed_laps(spark, laps, raw_path, sessions_path, at)

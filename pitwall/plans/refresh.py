@@ -1,36 +1,38 @@
-"""Bring the built tables up to date from the landed laps.
-
-Layers, in order: staged laps, enriched laps, driver pace (rebuilt whole),
-tyre stints and race summary (new keys appended). Each step reads the layer
-the previous step wrote, so lineage stays short and a failed step can be
-rerun alone.
-
-A run touches only what is new. Each step keeps the input rows from loads it
-has not processed yet (every layer records the rows it has seen of each load and race),
-recomputes the races those rows belong to and appends the keys the target
-lacks. Layers are stored one folder per season and only the seasons of the
-new rows are read; within them, stored keys are read for the touched races
-only. Every window and grouping contains the race key, so a race computed
-whole gives the same rows as a pass over all history.
+"""Bring the built tables up to date from newly landed laps.
+
+Built tables, in order: staged laps, enriched laps, driver pace, tyre stints and race summary. They lie
+in one store (see ``sources.store``), so a refresh shows in all of them at once or, if it fails, in
+none. The store notes which loads it covers; a refresh reads the files of the other loads alone.
+
+There are two ways to take in new laps:
+
+* ``refresh_all`` appends rows whose key is new and never changes a stored row; the pace table alone is
+  rebuilt. It keeps what was once reported.
+* ``refresh_races`` computes each race that new laps touch again, in all tables, from the latest version
+  of its laps. It keeps the tables equal to a build from all laps.
+
+Tables are split by season and, within it, into race buckets. All windows and groupings hold the race
+key, so a refresh reads and writes only the buckets of the races it touches.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.operators.enrichment import enriched_laps, stint_laps
+from pitwall.operators.enrichment import enriched_laps
 from pitwall.operators.pace import driver_race_pace
 from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.operators.stints import tyre_stints
 from pitwall.operators.summary import race_summary
+from pitwall.operators.versions import current_laps
+from pitwall.plans.race_parts import BUCKET, parts_of, set_buckets, with_bucket
 from pitwall.schemas import CAR, LAP, RACE, RAW_LAP, RAW_SCHEMA, STINT
-from pitwall.sources.sinks import append_new_keys, append_rows, checkpointed, null_safe_match, replace_partitions, unseen_rows
-from pitwall.sources.tables import path_exists, read_table, union_frames
+from pitwall.sources.landed import LandedLaps
+from pitwall.sources.sinks import checkpointed, null_safe_match, unseen_rows
+from pitwall.sources.store import Store, Version, part_of
+from pitwall.sources.tables import union_frames
 
 STAGED = "staged_laps"
 ENRICHED = "enriched_laps"
@@ -39,13 +41,6 @@ STINTS = "tyre_stints"
 SUMMARY = "race_summary"
 QUARANTINE = "raw_quarantine"
 LAYERS = (STAGED, ENRICHED, PACE, STINTS, SUMMARY)
-# Built layers are stored one folder per season, so a run reads only the seasons it touches.
-LAYER_PARTITIONS = ("year",)
-
-
-def layer_path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/{name}"
-
 
 _SCHEMAS: dict[str, T.StructType] = {}
 
@@ -74,201 +69,122 @@ def _derive_schema(spark: SparkSession, name: str) -> T.StructType:
     return builders[name]().schema
 
 
-def read_layer(spark: SparkSession, store: str, name: str, missing_ok: bool = False) -> DataFrame:
-    return read_table(spark, layer_path(store, name), layer_schema(spark, name), missing_ok)
-
-
-def races_with_new_keys(candidates: DataFrame, existing: DataFrame, keys) -> DataFrame:
-    """Distinct races holding at least one key that the stored layer lacks.
-
-    Stored keys are read only for the candidates' races; the race list is
-    small, so adaptive execution broadcasts it when its measured size allows.
-    """
-    races = candidates.select(*RACE).distinct()
-    return unseen_rows(candidates, restrict_to_races(existing, races), keys).select(*RACE).distinct()
-
-
-def restrict_to_races(df: DataFrame, races: DataFrame) -> DataFrame:
-    """Rows of the given races (semi join; the race list is one row per race)."""
-    return df.join(races, null_safe_match(df, races, RACE), "left_semi")
-
-
-def seasons_of(df: DataFrame) -> list:
-    """The distinct seasons of ``df`` (a handful of values, gathered on the driver)."""
-    return [r["year"] for r in df.select("year").distinct().collect()]
-
-
-def in_seasons(df: DataFrame, seasons: list) -> DataFrame:
-    """Rows of the given seasons; on a season-partitioned layer only those folders are read."""
-    cond = F.col("year").isin([y for y in seasons if y is not None])
-    if None in seasons:
-        cond = cond | F.col("year").isNull()
-    return df.where(cond)
-
-
-def _loads_path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/_processed_loads/{name}"
+def read_layer(spark: SparkSession, store: str, name: str) -> DataFrame:
+    return Store(spark, store).newest().read(name, layer_schema(spark, name))
 
 
-LOAD = ("loaded_at",) + RACE
+class _Layers:
+    """The built tables within one change of their store."""
 
+    def __init__(self, spark: SparkSession, version: Version):
+        self.spark, self.version = spark, version
 
-def _load_sizes(df: DataFrame) -> DataFrame:
-    """Rows of each load and race."""
-    return df.groupBy(*LOAD).agg(F.count(F.lit(1)).alias("laps"))
+    def read(self, name: str, parts: set[str] | None = None) -> DataFrame:
+        """A table, or some parts of it."""
+        only = None if parts is None else self.version.folders_of(name, parts).__contains__
+        return self.version.read(name, layer_schema(self.spark, name), only)
 
+    def append_new_keys(self, name: str, rows: DataFrame, keys, parts: set[str]) -> list[str]:
+        """Append rows whose key these parts of the table lack; returns the folders written."""
+        new = unseen_rows(rows, self.read(name, parts), keys).select(*layer_schema(self.spark, name).fieldNames())
+        return self.version.append(name, with_bucket(self.version, new), BUCKET)
 
-def unprocessed_loads(spark: SparkSession, df: DataFrame, store: str, name: str) -> DataFrame:
-    """Rows of ``df`` from loads and races that the layer has not processed as they are now.
+    def replace_races(self, name: str, rows: DataFrame, races: DataFrame, parts: set[str]) -> None:
+        """Put rows in the place of all stored rows of the races; other races in these parts stay."""
+        stored = self.read(name, parts)
+        others = stored.join(races, null_safe_match(stored, races, RACE), "left_anti")
+        self.version.replace(name, with_bucket(self.version, others.unionByName(rows)), BUCKET, parts)
 
-    Each layer records how many rows it has seen of each load and race. Where
-    the number differs, rows arrived since, and all rows of that load and race
-    are examined again; the key anti join of the append keeps stored laps from
-    being added twice. Loads arriving late or out of order are seen as well.
-    """
-    sizes = _load_sizes(df)
-    done = read_table(spark, _loads_path(store, name), sizes.schema, True).distinct()
-    changed = sizes.join(done, null_safe_match(sizes, done, (*LOAD, "laps")), "left_anti")
-    return df.join(changed, null_safe_match(df, changed, LOAD), "left_semi")
-
-
-def mark_processed(fresh: DataFrame, store: str, name: str) -> None:
-    """Record the loads and races of ``fresh`` as processed by the layer (after its rows were appended).
-
-    A run that stops before this step leaves them unrecorded; the next run
-    examines them again and its key anti join appends nothing twice.
-    """
-    append_rows(_load_sizes(fresh), _loads_path(store, name))
-
-
-def refresh_staged(spark: SparkSession, raw: DataFrame, store: str) -> None:
-    """Stage raw rows whose lap key is not stored yet; set unparseable rows aside in quarantine."""
-    fresh = unprocessed_loads(spark, raw, store, STAGED)
-    # The new rows are few; stored once, they are found and parsed once.
-    with checkpointed(spark, fresh, "fresh_laps") as fresh:
-        good, bad = split_parseable(fresh)
-        staged = staged_laps(good)
-        existing = in_seasons(read_layer(spark, store, STAGED, missing_ok=True), seasons_of(staged))
-        races = staged.select(*RACE).distinct()
-        new = unseen_rows(staged, restrict_to_races(existing, races), LAP)
-        append_rows(new.select(*layer_schema(spark, STAGED).fieldNames()), layer_path(store, STAGED), LAYER_PARTITIONS)
-        append_new_keys(
-            spark, bad, layer_path(store, QUARANTINE), RAW_LAP + ("loaded_at",), layer_schema(spark, QUARANTINE)
-        )
-        mark_processed(fresh, store, STAGED)
-
-
-def _append_race_results(spark: SparkSession, rows: DataFrame, existing: DataFrame, store: str, name: str, keys):
-    """Append result rows whose key the stored layer lacks, reading stored keys of these races only."""
-    races = rows.select(*RACE).distinct()
-    new = unseen_rows(rows, restrict_to_races(existing, races), keys)
-    append_rows(new.select(*layer_schema(spark, name).fieldNames()), layer_path(store, name), LAYER_PARTITIONS)
-
-
-def refresh_enriched(spark: SparkSession, store: str) -> None:
-    """Enrich races that hold staged laps not enriched yet, and append only the new lap keys."""
-    all_staged = read_layer(spark, store, STAGED)
-    fresh = unprocessed_loads(spark, all_staged, store, ENRICHED)
-    seasons = seasons_of(fresh)
-    staged = in_seasons(all_staged, seasons)
-    existing = in_seasons(read_layer(spark, store, ENRICHED, missing_ok=True), seasons)
-    races = races_with_new_keys(fresh, existing, LAP)
-    enriched = enriched_laps(restrict_to_races(staged, races), collapse_copies=True)
-    _append_race_results(spark, enriched, existing, store, ENRICHED, LAP)
-    mark_processed(fresh, store, ENRICHED)
 
+def of_races(df: DataFrame, races: DataFrame) -> DataFrame:
+    """Rows of the given races (one row for each race)."""
+    return df.join(races, null_safe_match(df, races, RACE), "left_semi")
 
-def rebuild_driver_pace(spark: SparkSession, store: str) -> None:
-    """Rebuild the whole driver-pace table, so late laps are always reflected.
 
-    Enriched laps are only ever added, so replacing every season they hold replaces the table. Old
-    files go when the job commits; a job that fails leaves them.
-    """
-    pace = driver_race_pace(read_layer(spark, store, ENRICHED))
-    replace_partitions(pace, layer_path(store, PACE), LAYER_PARTITIONS)
-
-
-def refresh_tyre_stints(spark: SparkSession, store: str) -> None:
-    """Compute stints for races with a stint key not stored yet, and append those keys."""
-    all_enriched = read_layer(spark, store, ENRICHED)
-    fresh = unprocessed_loads(spark, all_enriched, store, STINTS)
-    seasons = seasons_of(fresh)
-    enriched = in_seasons(all_enriched, seasons)
-    existing = in_seasons(read_layer(spark, store, STINTS, missing_ok=True), seasons)
-    races = races_with_new_keys(stint_laps(fresh), existing, STINT)
-    stints = tyre_stints(restrict_to_races(enriched, races))
-    _append_race_results(spark, stints, existing, store, STINTS, STINT)
-    mark_processed(fresh, store, STINTS)
-
-
-def refresh_race_summary(spark: SparkSession, store: str) -> None:
-    """Summarise races with a driver key not stored yet, and append those keys."""
-    all_enriched = read_layer(spark, store, ENRICHED)
-    fresh = unprocessed_loads(spark, all_enriched, store, SUMMARY)
-    seasons = seasons_of(fresh)
-    enriched = in_seasons(all_enriched, seasons)
-    existing = in_seasons(read_layer(spark, store, SUMMARY, missing_ok=True), seasons)
-    races = races_with_new_keys(fresh, existing, CAR)
-    summary = race_summary(restrict_to_races(enriched, races))
-    _append_race_results(spark, summary, existing, store, SUMMARY, CAR)
-    mark_processed(fresh, store, SUMMARY)
-
-
-def build_all(spark: SparkSession, raw: DataFrame, store: str) -> None:
-    """Fill an empty store: every key is new, so each layer is computed once and written as it is.
-
-    If a run stops part way, the next refresh takes up the loads that are not recorded yet.
-    """
+def _append(spark: SparkSession, version: Version, raw: DataFrame) -> None:
+    set_buckets(version, raw)
+    layers = _Layers(spark, version)
+    first = not version.folders.get(STAGED)
     good, bad = split_parseable(raw)
-    append_rows(staged_laps(good), layer_path(store, STAGED), LAYER_PARTITIONS)
-    append_rows(bad, layer_path(store, QUARANTINE))
-    mark_processed(raw, store, STAGED)
-    staged = read_layer(spark, store, STAGED)
-    append_rows(enriched_laps(staged, collapse_copies=True), layer_path(store, ENRICHED), LAYER_PARTITIONS)
-    mark_processed(staged, store, ENRICHED)
-    enriched = read_layer(spark, store, ENRICHED)
-    rebuild_driver_pace(spark, store)
-    for name, build in ((STINTS, tyre_stints), (SUMMARY, race_summary)):
-        append_rows(build(enriched), layer_path(store, name), LAYER_PARTITIONS)
-        mark_processed(enriched, store, name)
+    staged = staged_laps(good)
+    added = layers.append_new_keys(STAGED, staged, LAP, set() if first else parts_of(version, staged))
+    set_aside = version.read(QUARANTINE, layer_schema(spark, QUARANTINE))
+    version.append(QUARANTINE, unseen_rows(bad, set_aside, (*RAW_LAP, "loaded_at")))
+    if added or first:
+        parts = {part_of(folder) for folder in added}
+        laps = layers.read(STAGED, parts)
+        races = version.read(STAGED, layer_schema(spark, STAGED), added.__contains__).select(*RACE).distinct()
+        touched = (lambda df: df) if first else (lambda df: of_races(df, races))
+        layers.append_new_keys(ENRICHED, enriched_laps(touched(laps), balanced=True), LAP, parts)
+        enriched = touched(layers.read(ENRICHED, parts))
+        layers.append_new_keys(STINTS, tyre_stints(enriched), STINT, parts)
+        layers.append_new_keys(SUMMARY, race_summary(enriched), CAR, parts)
+    version.replace(PACE, with_bucket(version, driver_race_pace(layers.read(ENRICHED))), BUCKET)
 
 
 def refresh_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
-    """Bring every layer up to date from the landed laps; returns the row count of each layer."""
-    store = current_store(spark, store)
-    if not path_exists(spark, layer_path(store, STAGED)):
-        build_all(spark, raw, store)
-        return layer_counts(spark, store)
-    refresh_staged(spark, raw, store)
-    refresh_enriched(spark, store)
-    rebuild_driver_pace(spark, store)
-    refresh_tyre_stints(spark, store)
-    refresh_race_summary(spark, store)
+    """Append what the given landed laps add to each table and rebuild pace; returns each table's row count.
+
+    ``raw`` may hold laps that earlier refreshes have seen; their keys are stored, so they add nothing.
+    """
+    with Store(spark, store).change() as version:
+        _append(spark, version, raw)
     return layer_counts(spark, store)
 
 
-_REBUILDS = "folder string, finished_at timestamp"
+def refresh_new_loads(spark: SparkSession, landed: LandedLaps, store: str) -> DataFrame:
+    """As ``refresh_all``, reading only the loads that the tables do not cover yet."""
+    with Store(spark, store).change() as version:
+        unread = unread_loads(landed, version)
+        _append(spark, version, landed.laps(unread))
+        version.notes["read"] = [*version.notes.get("read", []), *unread]
+    return layer_counts(spark, store)
 
 
-def current_store(spark: SparkSession, store: str) -> str:
-    """The folder whose tables count now: that of the newest finished rebuild, else the store itself."""
-    rebuilds = read_table(spark, f"{store.rstrip('/')}/_rebuilds", T.StructType.fromDDL(_REBUILDS), missing_ok=True)
-    newest = rebuilds.agg(F.max_by("folder", "finished_at")).first()[0]
-    return f"{store.rstrip('/')}/{newest}" if newest else store
+def unread_loads(landed: LandedLaps, version: Version) -> list[str]:
+    """Loads that the built tables do not cover."""
+    read = set(version.notes.get("read", []))
+    return [load for load in landed.loads() if load not in read]
 
 
-def rebuild_all(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
-    """Build all layers anew from every landed lap; returns the row count of each.
+def refresh_races(spark: SparkSession, landed: LandedLaps, store: str) -> None:
+    """Build every race anew that loads not covered yet touch, from the latest version of each of its laps.
 
-    Refreshes keep stored rows as they are, so stints and summaries that lack late laps stay. A
-    rebuild replaces them. It writes new tables beside the old ones and, once all are complete, one
-    record that makes them count (see ``current_store``). Until then, or if it fails, readers see the
-    old tables. Folders of earlier tables stay until someone deletes them.
+    The tables then equal those built at once from ``current_laps`` over all loads. Laps that cannot
+    be parsed are set aside. Without new loads nothing is read or written.
     """
-    folder = f"rebuild-{uuid.uuid4().hex}"
-    refresh_all(spark, raw, f"{store.rstrip('/')}/{folder}")
-    record = spark.createDataFrame([(folder, datetime.now(timezone.utc))], _REBUILDS)
-    append_rows(record, f"{store.rstrip('/')}/_rebuilds")
+    tables = Store(spark, store)
+    unread = unread_loads(landed, tables.newest())
+    if not unread:
+        return
+    with tables.change() as version:
+        new = landed.laps(unread)
+        set_buckets(version, new)
+        layers = _Layers(spark, version)
+        good, bad = split_parseable(new)
+        version.append(QUARANTINE, bad)
+        # The new laps are few; stored once, they are read and parsed once.
+        with checkpointed(spark, current_laps(staged_laps(good)), "new_laps") as laps:
+            races, parts = laps.select(*RACE).distinct(), parts_of(version, laps)
+            known = of_races(layers.read(STAGED, parts), races)
+            layers.replace_races(STAGED, current_laps(known.unionByName(laps)), races, parts)
+            layers.replace_races(ENRICHED, enriched_laps(of_races(layers.read(STAGED, parts), races)), races, parts)
+            enriched = of_races(layers.read(ENRICHED, parts), races)
+            for name, build in ((PACE, driver_race_pace), (STINTS, tyre_stints), (SUMMARY, race_summary)):
+                layers.replace_races(name, build(enriched), races, parts)
+        version.notes["read"] = [*version.notes.get("read", []), *unread]
+
+
+def rebuild_all(spark: SparkSession, raw: DataFrame, store: str, covers: list[str] | None = None) -> DataFrame:
+    """Build all tables anew from every landed lap; returns the row count of each.
+
+    ``refresh_all`` keeps stored rows as they are, so stints and summaries that lack late laps stay. A
+    rebuild replaces them. Readers see the old tables until all new ones are complete. ``covers`` names
+    the loads that ``raw`` holds, so that later refreshes leave them out.
+    """
+    with Store(spark, store).change(anew=True) as version:
+        _append(spark, version, raw)
+        version.notes["read"] = covers or []
     return layer_counts(spark, store)
 
 
@@ -285,13 +201,25 @@ def race_counts(spark: SparkSession, store: str) -> DataFrame:
     return union_frames(counts)
 
 
+def stored_races(spark: SparkSession, store: str) -> DataFrame:
+    """One row for each race with stored laps: its rows in each table, clean laps and deleted laps."""
+    tables = built_tables(spark, store)
+    races = tables["staged"].groupBy(*RACE).agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.count_if("is_deleted").alias("deleted_laps")
+    )
+    clean = F.sum("total_green_flag_laps").alias("clean_laps")
+    for name in ("enriched", "pace", "stints", "summary"):
+        rows = [F.count(F.lit(1)).alias(f"{name}_rows"), *([clean] if name == "pace" else [])]
+        counts = tables[name].groupBy(*RACE).agg(*rows)
+        races = races.join(counts, null_safe_match(races, counts, RACE), "left").drop(*(counts[c] for c in RACE))
+    counted = [f"{name}_rows" for name in tables] + ["clean_laps", "deleted_laps"]
+    return races.select(*RACE, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counted))
+
+
 def layer_counts(spark: SparkSession, store: str) -> DataFrame:
     """Row count of each built layer, one row per layer."""
-    store = current_store(spark, store)
     counts = [
-        read_layer(spark, store, name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
+        read_layer(spark, store, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name in LAYERS
     ]
     return union_frames(counts)
@@ -299,11 +227,6 @@ def layer_counts(spark: SparkSession, store: str) -> DataFrame:
 
 def built_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The five built layers under the names the quality rules use."""
-    store = current_store(spark, store)
-    return {
-        "staged": read_layer(spark, store, STAGED),
-        "enriched": read_layer(spark, store, ENRICHED),
-        "pace": read_layer(spark, store, PACE),
-        "stints": read_layer(spark, store, STINTS),
-        "summary": read_layer(spark, store, SUMMARY),
-    }
+    names = {"staged": STAGED, "enriched": ENRICHED, "pace": PACE, "stints": STINTS, "summary": SUMMARY}
+    version = Store(spark, store).newest()
+    return {short: version.read(name, layer_schema(spark, name)) for short, name in names.items()}

@@ -1 +1 @@
-"""Reading lap tables with declared schemas, and writing them (append, rebuild, replace races)."""
+"""Reading lap tables with declared schemas, and storing tables that change as a whole."""

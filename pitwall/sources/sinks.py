@@ -1,9 +1,6 @@
-"""Writing lap tables: append, append unseen keys, rebuild, replace races, merge.
+"""Helpers for writing lap tables: rows with unseen keys, partitions written again, results kept between steps.
 
-Each write is one Spark job, so a load lands whole or not at all: the file
-committer publishes task output only when the job commits. No write
-overwrites a path that its own plan still reads; when a result depends on the
-table it replaces, the result is first checkpointed to the shared folder.
+Tables that several jobs change lie in a store (see ``sources.store``).
 """
 
 from __future__ import annotations
@@ -13,22 +10,8 @@ from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from pitwall.session import new_run_folder
-from pitwall.sources.tables import read_table
-
-
-def append_rows(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Append rows, creating the table on first use.
-
-    Rows are dealt by partition before the write, so a partition gets as few files as its size
-    asks for; adaptive execution splits large ones over several tasks.
-    """
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
-    else:
-        df.write.mode("append").parquet(target)
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys) -> Column:
@@ -48,38 +31,11 @@ def unseen_rows(df: DataFrame, existing: DataFrame, keys) -> DataFrame:
     return df.join(seen, null_safe_match(df, seen, keys), "left_anti")
 
 
-def append_new_keys(
-    spark: SparkSession,
-    df: DataFrame,
-    target: str,
-    keys,
-    schema: T.StructType,
-    partition_by: tuple[str, ...] = (),
-) -> None:
-    """Append the rows whose key the stored table lacks; write everything on first use.
-
-    Stored rows are never updated.
-    """
-    existing = read_table(spark, target, schema, missing_ok=True)
-    # The scan of the stored table is fixed when the plan is made and appended
-    # files appear only when the job commits, so reading and appending the same
-    # table in one job is safe, including when failed tasks are retried.
-    new = unseen_rows(df, existing, keys).select(*schema.fieldNames())
-    append_rows(new, target, partition_by)
-
-
-def rebuild_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the whole table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-
-
 def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...]) -> None:
     """Overwrite only the partitions present in ``df``; all other partitions stay.
 
-    Rows are dealt by partition first, as in ``append_rows``.
+    Rows are dealt by partition first, so a partition gets as few files as its size asks for. Streams
+    write their batches this way, so that a batch replayed after a restart replaces its own rows.
     """
     (
         df.hint("rebalance", *partition_by)

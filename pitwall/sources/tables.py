@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.schemas import FEED_SCHEMA, RAW_SCHEMA, SESSIONS_SCHEMA
+from pitwall.schemas import FEED_SCHEMA, RAW_RACE, RAW_SCHEMA, SESSIONS_SCHEMA
+from pitwall.sources.landed import LandedLaps, is_landing_store
 
 RAW_LAPS = "raw_laps"
 LAP_FEED = "lap_feed"
@@ -24,11 +25,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
-
-
 def _is_missing_path(error: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in (error.getCondition() or "") or "Path does not exist" in str(error)
 
@@ -57,10 +53,18 @@ def union_frames(frames: list[DataFrame]) -> DataFrame:
 
 
 def read_raw_laps(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
-    """The landed text laps; empty when the table has not been created yet."""
+    """The landed text laps of a landing store or a plain Parquet table; empty when neither exists yet."""
+    if is_landing_store(spark, path):
+        return LandedLaps(spark, path).laps()
     return read_table(spark, path, RAW_SCHEMA, missing_ok)
 
 
+def read_landed_races(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct race key texts of the landed laps; a landing store lists them without reading laps."""
+    landed = LandedLaps(spark, path).races() if is_landing_store(spark, path) else read_raw_laps(spark, path)
+    return landed.select(*RAW_RACE).distinct()
+
+
 def read_lap_feed(
     spark: SparkSession,
     path: str,

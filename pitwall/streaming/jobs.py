@@ -14,6 +14,7 @@ partition), so a batch replayed after a restart adds nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from pitwall.operators.enrichment import enriched_laps
 from pitwall.operators.staging import staged_laps
 from pitwall.plans.ingest import new_raw_rows
-from pitwall.schemas import FEED_SCHEMA, RACE, RAW_LAP, RAW_SCHEMA
-from pitwall.sources.sinks import append_rows, null_safe_match, replace_partitions, unseen_rows
-from pitwall.sources.tables import read_raw_laps, read_table
+from pitwall.schemas import FEED_SCHEMA, RACE, RAW_LAP, RAW_RACE, RAW_SCHEMA
+from pitwall.sources.landed import LandedLaps
+from pitwall.sources.sinks import null_safe_match, replace_partitions, unseen_rows
+from pitwall.sources.tables import read_landed_races, read_table, union_frames
 
 BATCH = "batch_id"
 
@@ -57,18 +59,21 @@ def land_feed_stream(
     Races that had a landed row before the stream first started are skipped;
     that list is written beside the checkpoint and holds for restarts. All
     other races land, also when their laps arrive in several batches. Each lap
-    lands once, so a replayed batch appends nothing.
+    lands once. A batch is a load named for it, so a replayed one appends nothing.
     """
-    landed = read_raw_laps(spark, raw_path)
-    for path in also_landed:
-        landed = landed.unionByName(read_raw_laps(spark, path))
     before = f"{checkpoint.rstrip('/')}_landed_before"
-    landed.select(*RACE).distinct().write.mode("ignore").parquet(before)
+    landed = union_frames([read_landed_races(spark, path) for path in (raw_path, *also_landed)])
+    landed.distinct().write.mode("ignore").parquet(before)
     feed = file_stream(spark, feed_folder, feed_pattern, FEED_SCHEMA, max_files_per_batch)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = new_raw_rows(batch, spark.read.parquet(before), sessions, datetime.now(timezone.utc))
-        append_rows(unseen_rows(rows, read_raw_laps(spark, raw_path), RAW_LAP), raw_path)
+        store = LandedLaps(spark, raw_path)
+        # Laps of a race may have come in an earlier batch; only the loads that hold such a race are read.
+        races = rows.select(*RAW_RACE).distinct()
+        earlier = store.races().join(races, list(RAW_RACE), "left_semi").select("load").distinct().collect()
+        landed = store.laps([row["load"] for row in earlier])
+        store.land(unseen_rows(rows, landed, RAW_LAP), f"{checkpoint} batch {batch_id}")
 
     return (
         feed.writeStream.foreachBatch(land)
@@ -130,7 +135,7 @@ def enrich_raw_stream(
         received = received.where(in_seasons & (F.col(BATCH) <= batch_id))
         races = received.where(F.col(BATCH) == batch_id).select(*RACE).distinct()
         race_rows = received.join(races, null_safe_match(received, races, RACE), "left_semi")
-        enriched = enriched_laps(race_rows, carry=(BATCH,), collapse_copies=True).where(F.col(BATCH) == batch_id)
+        enriched = enriched_laps(race_rows, carry=(BATCH,), balanced=True).where(F.col(BATCH) == batch_id)
         replace_partitions(enriched, enriched_path, (BATCH,))
 
     return (
@@ -141,6 +146,6 @@ def enrich_raw_stream(
     )
 
 
-def read_streamed(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Rows a stream wrote, without its batch bookkeeping column."""
-    return spark.read.parquet(path).select(*columns)
+def read_streamed(spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows that a stream wrote, with the columns that ``build`` gives for raw laps; none if it wrote none."""
+    return read_table(spark, path, build(spark.createDataFrame([], RAW_SCHEMA)).schema, missing_ok=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.schemas import FEED_SCHEMA, RACE
 from pitwall.sources.sinks import replace_partitions
+from pitwall.sources.tables import read_table
 from pitwall.streaming.jobs import BATCH, file_stream
 
 SESSION = (*RACE, "session_type")
@@ -67,7 +68,8 @@ def follow_sessions(
 
 def live_classification(spark: SparkSession, standings_path: str) -> DataFrame:
     """The classification of every session after the batches stored so far."""
-    return classify(spark.read.parquet(standings_path))
+    rows = car_standings(spark.createDataFrame([], FEED_SCHEMA))
+    return classify(read_table(spark, standings_path, rows.schema, missing_ok=True))
 
 
 # ---------------------------------------------------------------------------

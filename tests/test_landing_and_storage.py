@@ -15,8 +15,9 @@ from pitwall.operators.enrichment import enriched_laps
 from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.plans import jobs, refresh
 from pitwall.plans.ingest import ingest_laps, ingest_laps_sql, load_report, load_time_label
-from pitwall.schemas import RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS, ENRICHED_COLUMNS
-from pitwall.sources.tables import table_path
+from pitwall.schemas import RAW_COLUMNS
+from pitwall.sources.landed import LandedLaps
+from pitwall.sources.tables import read_raw_laps, table_path
 from pitwall.streaming.jobs import enrich_raw_stream, read_streamed, stage_raw_stream
 from tests.conftest import canonical, duck
 
@@ -39,7 +40,7 @@ def test_ingest_lands_pending_races_once(spark, sf001):
 
     again = ingest_laps(spark, *args, loaded_at=datetime(2026, 12, 2, tzinfo=timezone.utc))
     assert again.count() == 0
-    report = load_report(spark.read.schema(RAW_SCHEMA).parquet(target)).collect()
+    report = load_report(read_raw_laps(spark, target)).collect()
     totals = [r for r in report if r.series is None]
     assert len(totals) == 1 and totals[0].laps == len(landed)
 
@@ -47,7 +48,7 @@ def test_ingest_lands_pending_races_once(spark, sf001):
 def test_landed_text_round_trips_to_feed_values(spark, sf001):
     target = fresh("roundtrip") + "/raw_laps"
     ingest_laps(spark, table_path(sf001, "lap_feed"), target, table_path(sf001, "race_sessions"), 2026, 1, 13)
-    staged = staged_laps(spark.read.schema(RAW_SCHEMA).parquet(target))
+    staged = staged_laps(read_raw_laps(spark, target))
     feed = jobs.feed(spark, sf001).where("session_type = 'R' AND year = 2026")
     joined = staged.join(
         feed, (staged.series == feed.series) & (staged.driver == feed.Driver)
@@ -110,7 +111,7 @@ def test_staging_stream_matches_batch_and_restarts_cleanly(spark, odd):
     q.awaitTermination()
     q = stage_raw_stream(spark, source, "raw_laps_part*.parquet", f"{run}/staged", f"{run}/ck", max_files_per_batch=1)
     q.awaitTermination()
-    got = read_streamed(spark, f"{run}/staged", STAGED_COLUMNS).toPandas()
+    got = read_streamed(spark, f"{run}/staged", staged_laps).toPandas()
     want = staged_laps(jobs.raw(spark, odd)).toPandas()
     assert canonical(got) == canonical(want)
 
@@ -121,7 +122,7 @@ def test_enrichment_stream_matches_batch_when_races_arrive_whole(spark, odd):
     q = enrich_raw_stream(spark, source, "raw_laps_part*.parquet", f"{run}/received", f"{run}/enriched",
                           f"{run}/ck", max_files_per_batch=1)
     q.awaitTermination()
-    got = read_streamed(spark, f"{run}/enriched", ENRICHED_COLUMNS).toPandas()
+    got = read_streamed(spark, f"{run}/enriched", lambda laps: enriched_laps(staged_laps(laps))).toPandas()
     want = enriched_laps(staged_laps(jobs.raw(spark, odd))).toPandas()
     assert canonical(got) == canonical(want)
 
@@ -129,18 +130,15 @@ def test_enrichment_stream_matches_batch_when_races_arrive_whole(spark, odd):
 def test_refresh_sees_loads_that_arrive_out_of_order(spark, odd):
     """Loads processed newest first still all reach the staged layer exactly once."""
     raw = jobs.raw(spark, odd)
-    store = fresh("out-of-order")
-    refresh.refresh_staged(spark, raw.where(F.col("loaded_at") >= "2025-01-01"), store)
-    refresh.refresh_staged(spark, raw, store)
-    one = fresh("in-order")
-    refresh.refresh_staged(spark, raw.where(F.col("loaded_at") < "2025-01-01"), one)
-    refresh.refresh_staged(spark, raw, one)
+    key = ["series", "year", "round_number", "Driver", "LapNumber"]
+    old, new = raw.where(F.col("loaded_at") < "2025-01-01"), raw.where(F.col("loaded_at") >= "2025-01-01")
+    landed, store = LandedLaps(spark, fresh("out-of-order")), fresh("out-of-order-tables")
+    for load in (new, old):
+        landed.land(load)
+        refresh.refresh_new_loads(spark, landed, store)
     got = refresh.read_layer(spark, store, refresh.STAGED)
-    assert got.count() == raw.count() - raw.where(F.col("loaded_at") < "2025-01-01").join(
-        raw.where(F.col("loaded_at") >= "2025-01-01").select("series", "year", "round_number", "Driver", "LapNumber"),
-        ["series", "year", "round_number", "Driver", "LapNumber"], "left_semi").count()
-    assert refresh.read_layer(spark, store, refresh.STAGED).select("loaded_at").distinct().count() >= \
-        raw.where(F.col("loaded_at") < "2025-01-01").select("loaded_at").distinct().count()
+    assert got.count() == raw.count() - old.join(new.select(*key), key, "left_semi").count()
+    assert got.select("loaded_at").distinct().count() >= old.select("loaded_at").distinct().count()
 
 
 def test_incomplete_race_is_landed_again_whole(spark, sf001):
@@ -150,23 +148,22 @@ def test_incomplete_race_is_landed_again_whole(spark, sf001):
     feed_path, sessions_path = table_path(sf001, "lap_feed"), table_path(sf001, "race_sessions")
     target = fresh("reland") + "/raw_laps"
     ingest_laps(spark, feed_path, target, sessions_path, 2026, 1, 13)
-    full = spark.read.schema(RAW_SCHEMA).parquet(target)
+    full = read_raw_laps(spark, target)
     # A stopped load, made up for this test: keep only the first 250 rows of one race.
     race = full.select("series", "year", "round_number").distinct().orderBy("series", "year", "round_number").first()
     partial = full.where((F.col("series") == race.series) & (F.col("year") == race.year)
                          & (F.col("round_number") == race.round_number)).orderBy("Driver", "LapNumber").limit(250)
     broken = fresh("broken") + "/raw_laps"
-    partial.write.parquet(broken)
+    LandedLaps(spark, broken).land(partial)
     feed = spark.read.parquet(feed_path)
-    stuck = incomplete_rounds(spark.read.schema(RAW_SCHEMA).parquet(broken), feed)
+    stuck = incomplete_rounds(read_raw_laps(spark, broken), feed)
     assert stuck.count() == 1
     reland_races(spark, feed_path, broken, sessions_path, stuck)
-    assert incomplete_rounds(spark.read.schema(RAW_SCHEMA).parquet(broken), feed).count() == 0
+    assert incomplete_rounds(read_raw_laps(spark, broken), feed).count() == 0
 
 
 def test_merges_applied_load_by_load_equal_one_pass(spark, odd):
-    from pitwall.plans.upsert import merge_current_laps, replace_reloaded_races
-    from pitwall.sources.tables import read_table
+    from pitwall.plans.upsert import merge_current_laps, read_merged, replace_reloaded_races
 
     staged = staged_laps(jobs.raw(spark, odd))
     cuts = ["2023-01-01", "2024-06-01", "2025-06-01"]
@@ -185,11 +182,23 @@ def test_merges_applied_load_by_load_equal_one_pass(spark, odd):
     merge_current_laps(spark, staged, once_latest)
     replace_reloaded_races(spark, staged, once_whole)
     for a, b in ((latest, once_latest), (whole, once_whole)):
-        got = read_table(spark, a, staged.schema).toPandas()
-        want = read_table(spark, b, staged.schema).toPandas()
+        got = read_merged(spark, a, staged.schema).toPandas()
+        want = read_merged(spark, b, staged.schema).toPandas()
         assert canonical(got) == canonical(want)
 
 
+def test_a_merge_keeps_the_buckets_of_the_stored_table(spark, odd):
+    """Merging stored races again, with another number of buckets, leaves one row for each lap."""
+    from pitwall.plans.upsert import merge_current_laps, read_merged
+
+    staged, target = staged_laps(jobs.raw(spark, odd)), fresh("buckets")
+    merge_current_laps(spark, staged, target, buckets=16)
+    rows = read_merged(spark, target, staged.schema).count()
+    merge_current_laps(spark, staged.where("year = 2025"), target, buckets=8)
+    merged = read_merged(spark, target, staged.schema)
+    assert merged.count() == merged.select(*refresh.LAP).distinct().count() == rows
+
+
 def test_calendar_merge_is_idempotent(spark, sf001):
     from pitwall.operators.landing import current_sessions
     from pitwall.plans.upsert import merge_calendar
@@ -214,7 +223,7 @@ def test_landing_stream_equals_one_load_of_every_pending_race(spark, sf001):
     q = land_feed_stream(spark, sf001, "lap_feed.parquet", target, jobs.sessions(spark, sf001), f"{run}/ck",
                          also_landed=(table_path(sf001, "raw_laps"),))
     q.awaitTermination()
-    got = spark.read.schema(RAW_SCHEMA).parquet(target).drop("loaded_at").toPandas()
+    got = read_raw_laps(spark, target).drop("loaded_at").toPandas()
     want = duck(sf001).execute(ingest_laps_sql(None, None, None, "x")).df().drop(columns=["loaded_at"])
     assert len(got) > 0
     assert canonical(got) == canonical(want)
@@ -231,8 +240,7 @@ def test_refresh_picks_up_laps_that_arrive_later_in_a_known_load(spark, odd, tmp
     twice, once = str(tmp_path / "twice"), str(tmp_path / "once")
     for store, loads in ((twice, (half, everything)), (once, (everything,))):
         for raw in loads:
-            refresh.refresh_staged(spark, raw, store)
-            refresh.refresh_enriched(spark, store)
+            refresh.refresh_all(spark, raw, store)
     for layer in (refresh.STAGED, refresh.ENRICHED):
         keys = [
             sorted(map(str, refresh.read_layer(spark, s, layer).select(*refresh.LAP).distinct().collect())) for s in (twice, once)
@@ -240,19 +248,27 @@ def test_refresh_picks_up_laps_that_arrive_later_in_a_known_load(spark, odd, tmp
         assert keys[0] and keys[0] == keys[1]
 
 
+STREAMS = (jobs.stream_land_laps, jobs.stream_staged_laps, jobs.stream_live_classification, jobs.stream_enrich_completed_races)
+
+
 def test_streams_read_tables_of_part_files_and_land_split_races(spark, sf001, tmp_path):
     """A table that is a folder of part files, one file a batch, gives the rows of a single file."""
-    from pitwall.plans import jobs
-
     split = tmp_path / "split"
     split.mkdir()
     for table in ("raw_laps", "lap_feed", "race_sessions"):
         rows = spark.read.parquet(f"{sf001}/{table}.parquet")
         rows.repartition(3).write.parquet(str(split / f"{table}.parquet"))
-    for stream in (jobs.stream_land_laps, jobs.stream_staged_laps):
+    for stream in STREAMS:
         assert stream(spark, str(split)).count() == stream(spark, sf001).count() > 0
 
 
+def test_streams_over_empty_tables_give_no_rows(spark, sf001, tmp_path):
+    for table in ("raw_laps", "lap_feed", "race_sessions"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for stream in STREAMS:
+        assert stream(spark, str(tmp_path)).count() == 0
+
+
 def test_wall_time_in_a_session_zone_that_skips_the_hour(spark):
     from pyspark.sql import functions as F
 

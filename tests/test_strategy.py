@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations, product
+
 import pandas as pd
 from pyspark.sql import functions as F
 
+from pitwall.operators.championship import championship_standings, race_passes
 from pitwall.operators.forecast import forecast_lap_times
+from pitwall.operators.strategy import _plan_race
 from pitwall.operators.versions import current_laps
 from pitwall.plans import jobs
 from pitwall.plans.ingest import render_raw
@@ -56,3 +60,45 @@ def test_reconciliation_names_each_difference(spark, sf001):
         (drivers[2], 2, "changed", "team,position", False),
     }
     assert len(found) == 4
+
+
+def test_stop_plans_match_every_possible_plan():
+    """One made-up race of nine laps: all tyres and all ways to split it, tried one by one."""
+    tyres = {"SOFT": (90.0, 0.9, 4), "HARD": (91.5, 0.2, 7)}
+    race = pd.DataFrame([
+        {"series": "A", "year": 2025, "round_number": 1, "tyre_compound": c, "start": start, "wear": wear, "oldest": oldest,
+         "laps": 9, "most_stops": 3, "stop_cost": 2.5}
+        for c, (start, wear, oldest) in tyres.items()
+    ])
+    seconds = lambda c, n: sum(tyres[c][0] + tyres[c][1] * age for age in range(1, n + 1))
+    want = {}
+    for stops in range(4):
+        for cuts in combinations(range(1, 9), stops):
+            lengths = [b - a for a, b in zip((0, *cuts), (*cuts, 9))]
+            for chosen in product(tyres, repeat=stops + 1):
+                if all(n <= tyres[c][2] for c, n in zip(chosen, lengths)):
+                    total = sum(map(seconds, chosen, lengths)) + 2.5 * stops
+                    want[stops] = min(want.get(stops, total), total)
+    got = _plan_race(race)
+    assert dict(zip(got.stops, got.race_time_sec.round(6))) == {k: round(v, 6) for k, v in want.items()} and 0 not in want
+    for row in got.itertuples():
+        assert sum(row.stint_laps) == 9 and len(row.compounds) == row.stops + 1
+        assert round(sum(map(seconds, row.compounds, row.stint_laps)) + 2.5 * row.stops, 6) == round(row.race_time_sec, 6)
+
+
+def test_standings_and_passes_of_a_made_up_season(spark):
+    """Two drivers tie on time, one misses a round, one retires; positions swap once on track and once in the pits."""
+    lap = "series string, year int, round_number int, driver string, lap_number int, session_time_sec double"
+    nan = float("nan")
+    rows = [("A", 2025, 1, "X", 2, 200.0), ("A", 2025, 1, "Y", 2, 200.0), ("A", 2025, 1, "Z", 1, 90.0), ("A", 2025, 1, "W", 2, None)]
+    rows += [("A", 2025, 3, "X", 2, 210.0), ("A", 2025, 3, "Z", 2, 205.0), ("A", 2025, 3, "W", 2, nan), ("A", 2025, 3, "V", 2, None)]
+    table = {(r.round_number, r.driver): (r.points, r.wins, r.standing) for r in championship_standings(spark.createDataFrame(rows, lap)).collect()}
+    assert table == {
+        (1, "X"): (25, 1, 1), (1, "Y"): (25, 1, 1), (1, "W"): (15, 0, 3), (1, "Z"): (12, 0, 4),
+        (3, "X"): (43, 1, 1), (3, "Z"): (37, 1, 2), (3, "W"): (30, 0, 3), (3, "Y"): (25, 1, 4), (3, "V"): (15, 0, 5),
+    }
+    positions = {"X": (1, 1, 2, 2), "Y": (2, 2, 1, 3), "Z": (3, None, 3, 1)}
+    rows = [("A", 2025, 1, d, n + 1, p, None, 5.0 if (d, n) == ("Y", 3) else None) for d, x in positions.items() for n, p in enumerate(x)]
+    laps = spark.createDataFrame(rows, "series string, year int, round_number int, driver string, lap_number int, position int, pit_in_time_sec double, pit_out_time_sec double")
+    got = {(r.lap_number, r.driver, r.passed_driver, r.cause) for r in race_passes(laps).collect()}
+    assert got == {(3, "Y", "X", "track"), (4, "X", "Y", "pit"), (4, "Z", "Y", "pit"), (4, "Z", "X", "track")}
