@@ -19,7 +19,7 @@ from pitwall.schemas import LAP
 from pitwall.session import new_run_folder
 from pitwall.sources import tables
 from pitwall.streaming import jobs as streams
-from pitwall.streaming import standings
+from pitwall.streaming import rejoin, standings
 
 # The season and rounds a landing run asks for when none are given.
 DEFAULT_YEAR = 2025
@@ -359,6 +359,15 @@ def stream_live_classification(spark: SparkSession, folder: str) -> DataFrame:
     return standings.live_classification(spark, f"{run}/standings")
 
 
+def stream_rejoin_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the feed as a stream; returns where each car would have rejoined after each lap."""
+    run = new_run_folder(spark, "stream_rejoin_positions")
+    laps = current(spark, folder, "lap_time_sec", "pit_in_time_sec", "pit_out_time_sec", "track_status")
+    query = rejoin.follow_races(spark, folder, f"{tables.LAP_FEED}.parquet", laps, run, f"{run}/checkpoint")
+    query.awaitTermination()
+    return rejoin.rejoin_positions(spark, run)
+
+
 def stream_staged_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw table as a stream into a fresh staged table."""
     run = new_run_folder(spark, "stream_staged_laps")

@@ -30,7 +30,10 @@ class Store:
 
     def newest(self) -> Version:
         """The tables as the last completed change left them."""
-        lists = self._matches(f"{_LISTS}/*.json")
+        place, files = self._place(self.path)
+        # A plain Parquet table may be a single file, which some file systems refuse to look into.
+        folder = files.exists(place) and files.getFileStatus(place).isDirectory()
+        lists = self._matches(f"{_LISTS}/*.json") if folder else []
         if not lists:
             return Version(self, 0, {}, {})
         place, files = self._place(max(lists)[0])

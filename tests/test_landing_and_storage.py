@@ -248,7 +248,8 @@ def test_refresh_picks_up_laps_that_arrive_later_in_a_known_load(spark, odd, tmp
         assert keys[0] and keys[0] == keys[1]
 
 
-STREAMS = (jobs.stream_land_laps, jobs.stream_staged_laps, jobs.stream_live_classification, jobs.stream_enrich_completed_races)
+STREAMS = (jobs.stream_land_laps, jobs.stream_staged_laps, jobs.stream_live_classification, jobs.stream_enrich_completed_races,
+           jobs.stream_rejoin_positions)
 
 
 def test_streams_read_tables_of_part_files_and_land_split_races(spark, sf001, tmp_path):

@@ -102,3 +102,22 @@ def test_standings_and_passes_of_a_made_up_season(spark):
     laps = spark.createDataFrame(rows, "series string, year int, round_number int, driver string, lap_number int, position int, pit_in_time_sec double, pit_out_time_sec double")
     got = {(r.lap_number, r.driver, r.passed_driver, r.cause) for r in race_passes(laps).collect()}
     assert got == {(3, "Y", "X", "track"), (4, "X", "Y", "pit"), (4, "Z", "Y", "pit"), (4, "Z", "X", "track")}
+
+
+def test_rejoin_places_match_plain_loops(spark, odd):
+    """The feed is taken race by race; each car is compared with all others of its lap."""
+    from pitwall.streaming.rejoin import stop_costs
+
+    columns = ("lap_time_sec", "pit_in_time_sec", "pit_out_time_sec", "track_status")
+    costs = dict(stop_costs(jobs.current(spark, odd, *columns)).collect())
+    feed = jobs.feed(spark, odd).where("session_type = 'R' and Time is not null").toPandas()
+    want = set()
+    for (series, year, number, lap), cars in feed.groupby(["series", "year", "round_number", "LapNumber"]):
+        times = dict(zip(cars.Driver, cars.Time))
+        for driver, time in times.items() if series in costs else ():
+            others = [t for d, t in times.items() if d != driver]
+            ahead = [t for t in others if t < time + costs[series]]
+            gap = round((time + costs[series] - max(ahead)) / 1e6, 6) if ahead else None
+            want.add((series, year, number, driver, int(lap), 1 + sum(t < time for t in others), 1 + len(ahead), gap))
+    got = {(*r[:7], None if r[7] is None else round(r[7], 6)) for r in jobs.stream_rejoin_positions(spark, odd).collect()}
+    assert got == want and want
