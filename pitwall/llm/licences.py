@@ -26,14 +26,20 @@ TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
+        "Distributed under the MIT license.",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
+        "Licensed under the Apache License 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
         "you may not use this file except in compliance with the License",
     ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU GPL v3.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ),
     "LGPL": ("it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",),
@@ -41,6 +47,8 @@ TEMPLATES = {
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Use of this source code is governed by a BSD-style license",
+        "BSD 3-Clause License",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY": (
@@ -237,10 +245,13 @@ def scan_licences(documents: DataFrame, most: int = MOST_PARAGRAPHS) -> DataFram
     Returns doc_id, paragraph (the number of the line where it begins, from 0), family, probability and
     similarity (the share of a template's word pairs that it holds). Texts without a
     notice, empty and NULL texts give no row; rows with the same doc_id are scanned separately.
-    The classifier learns "unknown" from at most most paragraphs of the corpus.
+    The classifier learns "unknown" from at most most different lines of the corpus.
     """
     paragraphs = documents.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
-    chosen = paragraphs.orderBy(F.xxhash64("paragraph"), "paragraph").limit(most).toPandas()
+    # Each line counts once, however common; those with small hashes are enough, so few lines move.
+    share = min(1.0, 4 * most / max(1, paragraphs.agg(F.approx_count_distinct("paragraph")).first()[0]))
+    few = paragraphs.where(F.pmod(F.xxhash64("paragraph"), F.lit(1 << 52)) <= int(share * (1 << 52))).distinct()
+    chosen = few.orderBy(F.xxhash64("paragraph"), "paragraph").limit(most).toPandas()
     model = fit_licences(chosen["paragraph"].tolist())
     templates = _template_pairs()
 

@@ -172,6 +172,18 @@ def test_learned_quality_and_licences(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in scan_licences(documents).collect()] == [(200, 1, "MIT")]
 
 
+def test_short_notices_are_found_and_common_lines_are_learned_once(spark):
+    notices = {
+        "Distributed under the MIT license": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+        "Licensed under the Apache License 2.0": "Apache-2.0", "licensed under the GNU GPL v3": "GPL", "BSD 3-Clause License": "BSD",
+    }
+    rng = random.Random(2)
+    texts = [(i, f"{sentence(rng, 40)}\n{notice}\n{sentence(rng, 30)}") for i, notice in enumerate(notices)]
+    texts += [(i, f"the very same line in all texts\n{sentence(rng, 50)}") for i in range(10, 200)]
+    found = scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), most=100).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == list(enumerate(notices.values()))
+
+
 def test_wrapped_and_reworded_licence_notices_are_found(spark):
     # Notices made up for the test.
     texts = {
