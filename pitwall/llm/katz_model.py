@@ -32,7 +32,7 @@ from pitwall.llm.text_arrays import distinct, find_words, hash_spans, lower, rel
 END, START, UNKNOWN = 1, 0, (1 << 63) - 1
 #: Counts above this are not discounted.
 MOST_DISCOUNTED = 5
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 23
 PART_BYTES = 24_000_000
 #: Occurrences of a first word whose pairs lie in one part; those of a more common word are dealt over several.
 MOST_TOGETHER = 1_000_000
@@ -116,24 +116,29 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
-def _numbered(row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Numbers of all tokens of a slice and of the token before each (or START), and what is known of its texts."""
-    words, numbers = row["words"], np.full(len(row["words"]), UNKNOWN)
-    found = row["known"]
-    numbers[np.searchsorted(words, found.field("word").to_numpy())] = found.field("number").to_numpy()
-    (which,), about = unpack(row["tokens"]), unpack(row["about"])
-    tokens = numbers[which]
-    before = np.concatenate([[START], tokens[:-1]])[: len(tokens)]
-    before[np.cumsum(about[3])[:-1]] = START
-    return tokens, before, about
+def _renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each slice as numbers that hold in the whole corpus."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            numbers = np.full(batch.column("distinct")[i].as_py(), UNKNOWN)
+            known = batch.column("known")[i].values
+            if known is not None:
+                numbers[known.field("at").to_numpy()] = known.field("number").to_numpy()
+            (which,) = unpack(batch.column("tokens")[i].as_py())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("slice")[i : i + 1], pa.array([pack(numbers[which])], pa.binary()), batch.column("about")[i : i + 1]],
+                ["slice", "tokens", "about"],
+            )
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    for i in range(batch.num_rows):
-        yield {
-            "slice": batch.column("slice")[i].as_py(), "words": batch.column("words")[i].values.to_numpy(),
-            "known": batch.column("known")[i].values, "tokens": batch.column("tokens")[i].as_py(), "about": batch.column("about")[i].as_py(),
-        }
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Of each slice its number, all tokens, the token before each (or START), and what is known of its texts."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            (tokens,), about = unpack(batch.column("tokens")[i].as_py()), unpack(batch.column("about")[i].as_py())
+            before = np.concatenate([[START], tokens[:-1]])
+            before[np.cumsum(about[3])[:-1]] = START
+            yield batch.column("slice")[i].as_py(), tokens, before, about
 
 
 def _by_part(places: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -147,18 +152,16 @@ def _count_pairs(words: Words, parts: int):
     """Pairs of the training texts of each slice with their counts, by part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _rows(batch):
-                second, first, (_, _, held_out, sizes) = _numbered(row)
-                training = np.repeat(held_out == 0, sizes)
-                first, second, counts = _added_up(first[training], second[training], np.ones(training.sum(), np.int64))
-                places = words.place(first, second, parts)
-                order = np.argsort(places, kind="stable")
-                places, first, second, counts = places[order], first[order], second[order], counts[order]
-                found = [(part, pack(steps(first[x].astype(np.uint64)), second[x], counts[x].astype(np.uint32))) for part, x in _by_part(places)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x for x, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())], ["part", "pairs"]
-                )
+        for _, second, first, (_, _, held_out, sizes) in _tokens(batches):
+            training = np.repeat(held_out == 0, sizes)
+            first, second, counts = _added_up(first[training], second[training], np.ones(training.sum(), np.int64))
+            places = words.place(first, second, parts)
+            order = np.argsort(places, kind="stable")
+            places, first, second, counts = places[order], first[order], second[order], counts[order]
+            found = [(part, pack(steps(first[x].astype(np.uint64)), second[x], counts[x].astype(np.uint32))) for part, x in _by_part(places)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in found], pa.int32()), pa.array([x for _, x in found], pa.binary())], ["part", "pairs"]
+            )
 
     return count
 
@@ -228,28 +231,26 @@ def _ask(words: Words, parts: int):
     """Pairs of the texts of each slice, by part; one more row has what the slice knows by itself."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in _rows(batch):
-                second, first, (ids, missing, held_out, sizes) = _numbered(row)
-                firsts = np.concatenate([[0], np.cumsum(sizes)])
-                counts = words.count(second)
-                # After a word that training texts lack, each word has its single probability.
-                alone = np.where(first == UNKNOWN, np.log10(words.probability(second)), 0.0)
-                base = np.log10((counts + 1) / (words.tokens + words.distinct + 1))
-                sums = [sum_by_document(np.rint(x / UNIT).astype(np.int64), firsts) for x in (alone, base)]
-                about = pack(ids, missing, held_out, sizes, *sums, sum_by_document((counts > 0).astype(np.int64), firsts))
-                asked = first != UNKNOWN
-                owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)[asked]
-                first, second = first[asked], second[asked]
-                places = words.place(first, second, parts)
-                order = np.lexsort((first, places))
-                places, first, second, owners = places[order], first[order], second[order], owners[order]
-                found = [(part, pack(steps(first[x].astype(np.uint64)), second[x], owners[x])) for part, x in _by_part(places)]
-                count = len(found) + 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([*(x for x, _ in found), row["slice"] % parts], pa.int32()), pa.array([row["slice"]] * count, pa.int64()),
-                    pa.array([*(x for _, x in found), None], pa.binary()), pa.array([None] * (count - 1) + [about], pa.binary()),
-                ], ["part", "slice", "asked", "about"])
+        for number, second, first, (ids, missing, held_out, sizes) in _tokens(batches):
+            firsts = np.concatenate([[0], np.cumsum(sizes)])
+            counts = words.count(second)
+            # After a word that training texts lack, each word has its single probability.
+            alone = np.where(first == UNKNOWN, np.log10(words.probability(second)), 0.0)
+            base = np.log10((counts + 1) / (words.tokens + words.distinct + 1))
+            sums = [sum_by_document(np.rint(x / UNIT).astype(np.int64), firsts) for x in (alone, base)]
+            about = pack(ids, missing, held_out, sizes, *sums, sum_by_document((counts > 0).astype(np.int64), firsts))
+            asked = first != UNKNOWN
+            owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)[asked]
+            first, second = first[asked], second[asked]
+            places = words.place(first, second, parts)
+            order = np.lexsort((first, places))
+            places, first, second, owners = places[order], first[order], second[order], owners[order]
+            found = [(part, pack(steps(first[x].astype(np.uint64)), second[x], owners[x])) for part, x in _by_part(places)]
+            count = len(found) + 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array([*(x for x, _ in found), number % parts], pa.int32()), pa.array([number] * count, pa.int64()),
+                pa.array([*(x for _, x in found), None], pa.binary()), pa.array([None] * (count - 1) + [about], pa.binary()),
+            ], ["part", "slice", "asked", "about"])
 
     return ask
 
@@ -319,8 +320,9 @@ def _finish(tokens: int):
 
 
 def _number_words(read: DataFrame, scratch: Scratch) -> tuple[DataFrame, Words]:
-    """Numbers of each slice's words, most frequent first, and what the numbers say."""
-    found = read.select("slice", F.explode(F.arrays_zip("words", "counts")).alias("x")).select("slice", F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
+    """The slices with their words numbered, most frequent first, and what the numbers say."""
+    found = read.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "x"))
+    found = found.select("slice", "at", F.col("x.words").alias("word"), F.col("x.counts").alias("n"))
     totals = found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
     ordered = totals.repartitionByRange(F.desc("n"), "word").sortWithinPartitions(F.desc("n"), "word")
     words = scratch.store(ordered.select("word", "n", (F.monotonically_increasing_id() + START + 1).alias("number")), "words")
@@ -330,8 +332,13 @@ def _number_words(read: DataFrame, scratch: Scratch) -> tuple[DataFrame, Words]:
     counts = table["n"].to_numpy(np.int64)
     kept = float((discounted(counts, discounts) * table["many"].to_numpy()).sum())
     texts = words.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
-    known = found.join(words.select("word", "number"), "word").groupBy("slice").agg(F.collect_list(F.struct("word", "number")).alias("known"))
-    return scratch.store(known, "known"), Words(
+    known = found.drop("n").join(words.select("word", "number"), "word").groupBy("slice").agg(
+        F.collect_list(F.struct("at", "number")).alias("known")
+    )
+    whole = read.select("slice", F.size("words").alias("distinct"), "tokens", "about").join(known, "slice", "left")
+    numbered = scratch.store(whole.mapInArrow(_renumber, "slice long, tokens binary, about binary"), "numbered")
+    scratch.drop_all_but("numbered")
+    return numbered, Words(
         table["first"].to_numpy(np.int64), counts, discounts, tokens, sum(many.values()), texts, max(1 - kept / max(tokens, 1), 1e-12)
     )
 
@@ -351,10 +358,7 @@ def katz_scores(documents: DataFrame, folds: int = 7, held_out_fold: int = 2) ->
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out)
     parts = count_parts(documents, PART_BYTES)
     read = scratch.store(rows.mapInArrow(_read, "slice long, words array<long>, counts array<long>, tokens binary, about binary"), "slices")
-    known, words = _number_words(read, scratch)
-    scratch.drop("words")
-    none = F.array().cast("array<struct<word:long,number:long>>")
-    numbered = read.drop("counts").join(known, "slice", "left").withColumn("known", F.coalesce("known", none))
+    numbered, words = _number_words(read, scratch)
     counted = numbered.mapInArrow(_count_pairs(words, parts), "part int, pairs binary")
     pairs = scratch.store(
         counted.groupBy("part").applyInArrow(releasing(_add_up_part), "part int, pairs binary, rare array<long>"), "pairs"
