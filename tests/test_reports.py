@@ -145,14 +145,14 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     assert read_schema and "Sector1SessionTime" not in read_schema[0]
 
 
-def test_collapsing_copies_gives_the_same_enrichment(spark, odd):
+def test_balanced_enrichment_gives_the_same_rows(spark, odd):
     staged = staged_laps(jobs.raw(spark, odd))
     # A batch copied many times into one race, made up for this test.
     first = staged.select(F.min("round_number").alias("r")).first()["r"]
     one_race = staged.where((F.col("round_number") == first) & (F.col("lap_number") <= 2))
     copied = staged.unionByName(one_race.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(25)))).drop("k"))
     plain = enriched_laps(copied).toPandas()
-    collapsed = enriched_laps(copied, collapse_copies=True).toPandas()
+    collapsed = enriched_laps(copied, balanced=True).toPandas()
     from tests.conftest import canonical
 
     assert len(plain) == len(collapsed) == copied.count()
@@ -173,7 +173,7 @@ def test_stored_layers_are_read_for_touched_seasons_only(spark, odd, tmp_path):
 
     store = str(tmp_path / "store")
     refresh.refresh_all(spark, jobs.raw(spark, odd), store)
-    layer = refresh.in_seasons(refresh.read_layer(spark, store, refresh.ENRICHED), [2025])
+    layer = refresh.read_layer(spark, store, refresh.ENRICHED).where("year = 2025")
     plan = _plan(layer)
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert scan and "year" in scan[0].split("PartitionFilters")[1].split("]")[0]

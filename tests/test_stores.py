@@ -162,3 +162,16 @@ def test_a_batch_landed_thousands_of_times_is_dealt_over_many_tasks(spark, raw):
             spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
     numbers = enriched.groupBy(*refresh.STINT).agg(F.max("stint_lap_number").alias("last"), F.countDistinct("stint_lap_number").alias("n"), F.count("*").alias("rows"))
     assert numbers.where("last != n or n != rows").count() == 0
+
+
+def test_command_line_adopts_repairs_compacts_and_refreshes(spark, odd, tmp_path, capsys):
+    from pitwall.__main__ import main
+
+    landed, store = str(tmp_path / "landed"), str(tmp_path / "tables")
+    main(["adopt", "--table", table_path(odd, "raw_laps"), "--raw", landed])
+    main(["repair", "--feed", table_path(odd, "lap_feed"), "--raw", landed, "--sessions", table_path(odd, "race_sessions")])
+    main(["compact", "--raw", landed])
+    main(["refresh", "--raw", landed, "--store", store, "--correct"])
+    assert "enriched_laps" in capsys.readouterr().out
+    laps = current_laps(staged_laps(read_raw_laps(spark, landed)))
+    assert refresh.read_layer(spark, store, refresh.STAGED).count() == laps.count() > 0
