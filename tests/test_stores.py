@@ -19,7 +19,9 @@ from pitwall.plans import jobs, refresh
 from pitwall.plans.ingest import ingest_laps
 from pitwall.plans.reconciliation import landed_feed_reconciliation, repair_landed_races
 from pitwall.plans.upsert import merge_calendar
+from pitwall.schemas import LAP
 from pitwall.sources.landed import LandedLaps
+from pitwall.sources.sinks import unseen_rows
 from pitwall.sources.store import Store
 from pitwall.sources.tables import read_raw_laps, table_path
 from tests.conftest import canonical
@@ -175,3 +177,22 @@ def test_command_line_adopts_repairs_compacts_and_refreshes(spark, odd, tmp_path
     assert "enriched_laps" in capsys.readouterr().out
     laps = current_laps(staged_laps(read_raw_laps(spark, landed)))
     assert refresh.read_layer(spark, store, refresh.STAGED).count() == laps.count() > 0
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_first_rows_of_a_table_are_not_compared_with_stored_ones(spark, raw, tmp_path):
+    laps = staged_laps(raw)
+    stored = Store(spark, str(tmp_path)).newest().read(refresh.STAGED, laps.schema)
+    assert "Join" not in plan_of(unseen_rows(laps, stored, LAP))
+
+
+def test_part_of_a_race_is_enriched_as_within_the_whole_race(raw):
+    laps = staged_laps(raw)
+    late = "lap_number > 10"
+    part = round_reported(enriched_laps(laps.where(late), balanced=True, among=laps))
+    whole = round_reported(enriched_laps(laps, balanced=True).where(late))
+    assert part.columns == whole.columns
+    assert canonical(part.toPandas()) == canonical(whole.toPandas()) != []
