@@ -7,7 +7,7 @@ join, so the joins pair one row per race on each side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.parsing import parse_instant
@@ -149,17 +149,27 @@ def late_laps(staged: DataFrame) -> DataFrame:
     )
 
 
+def digest_of_texts(columns) -> Column:
+    """SHA-256 over text columns, with their lengths, so that it is equal only where each text is; NULL equals NULL alone."""
+    texts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*texts), 256))
+
+
 def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Landed rows repeated with every column equal, and how many copies exist.
 
     Copies collapse in the partial aggregation before the shuffle, so a batch
-    landed many times costs one row per task, not one per copy.
+    landed many times costs one row per task, not one per copy. The columns
+    that are not returned are compared by digest, which keeps the rows held
+    and shuffled short.
     """
+    returned = (*RAW_RACE, "Driver", "LapNumber", "loaded_at")
+    others = digest_of_texts([c for c in RAW_COLUMNS if c not in returned])
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        raw.groupBy(*returned, others.alias("others"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*RAW_RACE, "Driver", "LapNumber", "loaded_at", "copies")
+        .select(*returned, "copies")
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.reporting import round_reported
 from pitwall.operators.enrichment import enriched_laps
+from pitwall.operators.landing import raw_duplicate_rows
 from pitwall.operators.pace import driver_race_pace
 from pitwall.operators.staging import staged_laps
 from pitwall.operators.stints import tyre_stints
@@ -196,3 +197,13 @@ def test_part_of_a_race_is_enriched_as_within_the_whole_race(raw):
     whole = round_reported(enriched_laps(laps, balanced=True).where(late))
     assert part.columns == whole.columns
     assert canonical(part.toPandas()) == canonical(whole.toPandas()) != []
+
+
+def test_duplicates_are_found_without_holding_whole_rows(spark, raw):
+    grouping = raw_duplicate_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.search(r"hashpartitioning\((.*?)\)", grouping).group(1)
+    assert "Driver" in shuffled and "TrackStatus" not in shuffled
+    # Made up: a row, its copy, and one whose texts stand in other columns.
+    row = raw.limit(1).withColumns({"Team": F.lit("a"), "DeletedReason": F.lit(None).cast("string")}).localCheckpoint()
+    moved = row.withColumns({"Team": F.lit(None).cast("string"), "DeletedReason": F.lit("a")})
+    assert [x["copies"] for x in raw_duplicate_rows(row.union(row).union(moved)).collect()] == [2]
