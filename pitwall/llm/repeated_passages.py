@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.packing import count_parts, joined, pack, part_edges, restore, steps, unpack
 from pitwall.llm.scratch import Scratch
-from pitwall.llm.text_arrays import distinct, hash_spans, slices
+from pitwall.llm.text_arrays import distinct, hash_spans, releasing, slices
 
 SIZE, GRAM = 100, 36
 #: Starts of grams in a string, and bytes before an anchor that a string with it may hold.
@@ -258,12 +258,12 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("key"))
     texts = scratch.store(keyed, "texts")
     asked = texts.mapInArrow(_ask(parts), "part int, anchors binary, about binary")
-    found = scratch.store(asked.groupBy("part").applyInArrow(_answer, "block long, repeated binary, wanted binary"), "found")
+    found = scratch.store(asked.groupBy("part").applyInArrow(releasing(_answer), "block long, repeated binary, wanted binary"), "found")
     blocks = texts.withColumn("block", F.shiftright("key", BLOCK)).groupBy("block")
     around = blocks.cogroup(found.where("wanted is not null").groupBy("block")).applyInArrow(
         _surroundings(parts), "part int, gram long, doc_id long, key long, start long, around binary"
     )
-    compared = scratch.store(around.groupBy("part").applyInArrow(_compare, "block long, repeated binary"), "compared")
+    compared = scratch.store(around.groupBy("part").applyInArrow(releasing(_compare), "block long, repeated binary"), "compared")
     marks = found.where("repeated is not null").select("block", "repeated").union(compared)
     return blocks.cogroup(marks.groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
