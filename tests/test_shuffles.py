@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.reporting import round_reported
 from pitwall.operators.enrichment import enriched_laps
 from pitwall.operators.staging import staged_laps
+from pitwall.operators.stints import tyre_stints
 from pitwall.plans import jobs, refresh
 from pitwall.plans.race_parts import set_buckets
 from pitwall.sources.store import Store
@@ -39,3 +40,8 @@ def test_new_laps_are_enriched_among_earlier_ones_in_parts_of_any_size(spark, od
             set_buckets(version, laps, 3)
             refresh._Layers(spark, version).append_enriched(laps.where(late), laps.where(~late))
         assert canonical(round_reported(refresh.read_layer(spark, store, refresh.ENRICHED)).toPandas()) == want != []
+
+
+def test_stint_counts_are_joined_by_blocks_of_a_stint(spark, odd):
+    plan = tyre_stints(enriched_laps(staged_laps(jobs.raw(spark, odd))))._jdf.queryExecution().optimizedPlan().toString()
+    assert "stint_block" in plan and "lap_key" not in plan
