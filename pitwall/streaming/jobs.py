@@ -126,7 +126,8 @@ def enrich_raw_stream(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         staged = staged_laps(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        replace_partitions(staged, received_path, ("year", BATCH))
+        # A load brings whole races, so its files hold few seasons, and all enriched rows go to one partition.
+        replace_partitions(staged, received_path, ("year", BATCH), deal=False)
         seasons = [r["year"] for r in staged.select("year").distinct().collect()]
         in_seasons = F.col("year").isin([y for y in seasons if y is not None])
         if None in seasons:
@@ -136,7 +137,7 @@ def enrich_raw_stream(
         races = received.where(F.col(BATCH) == batch_id).select(*RACE).distinct()
         race_rows = received.join(races, null_safe_match(received, races, RACE), "left_semi")
         enriched = enriched_laps(race_rows, carry=(BATCH,), balanced=True).where(F.col(BATCH) == batch_id)
-        replace_partitions(enriched, enriched_path, (BATCH,))
+        replace_partitions(enriched, enriched_path, (BATCH,), deal=False)
 
     return (
         raw.writeStream.foreachBatch(enrich)
