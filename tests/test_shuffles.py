@@ -12,6 +12,7 @@ from pitwall.operators.staging import staged_laps
 from pitwall.operators.stints import tyre_stints
 from pitwall.plans import jobs, refresh
 from pitwall.plans.race_parts import set_buckets
+from pitwall.sources.landed import LandedLaps
 from pitwall.sources.store import Store
 from tests.conftest import canonical
 
@@ -45,3 +46,14 @@ def test_new_laps_are_enriched_among_earlier_ones_in_parts_of_any_size(spark, od
 def test_stint_counts_are_joined_by_blocks_of_a_stint(spark, odd):
     plan = tyre_stints(enriched_laps(staged_laps(jobs.raw(spark, odd))))._jdf.queryExecution().optimizedPlan().toString()
     assert "stint_block" in plan and "lap_key" not in plan
+
+
+def test_seasons_are_merged_in_one_write(spark, odd, tmp_path):
+    landed, raw = LandedLaps(spark, str(tmp_path)), jobs.raw(spark, odd).where("year in ('2024', '2025')")
+    for i in range(2):
+        landed.land(raw.where(F.pmod(F.xxhash64("Driver", "LapNumber"), F.lit(2)) == i), deal=False)
+    landed.merge_small_files()
+    folders = Store(spark, str(tmp_path)).newest().folders["laps"]
+    assert len(folders) > 1 and len({folder.split("/")[1] for folder in folders}) == 1
+    assert set(landed.season_files().values()) == {1}
+    assert canonical(landed.laps().toPandas()) == canonical(raw.toPandas())
