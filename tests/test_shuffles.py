@@ -43,6 +43,17 @@ def test_new_laps_are_enriched_among_earlier_ones_in_parts_of_any_size(spark, od
         assert canonical(round_reported(refresh.read_layer(spark, store, refresh.ENRICHED)).toPandas()) == want != []
 
 
+def test_buckets_that_outgrew_their_size_are_enriched_by_several_tasks(spark, odd, tmp_path, monkeypatch):
+    laps = staged_laps(jobs.raw(spark, odd)).where("year = 2025").localCheckpoint()
+    monkeypatch.setattr(refresh, "BUCKET_LAPS", 50)
+    with Store(spark, str(tmp_path)).change() as version:
+        set_buckets(version, laps, 1)
+        refresh._Layers(spark, version).append_enriched(laps, laps.limit(0))
+    assert len(version.file_sizes(refresh.ENRICHED)["year=2025/race_bucket=0"]) > 1
+    stored = refresh.read_layer(spark, str(tmp_path), refresh.ENRICHED)
+    assert canonical(round_reported(stored).toPandas()) == canonical(round_reported(enriched_laps(laps)).toPandas())
+
+
 def test_stint_counts_are_joined_by_blocks_of_a_stint(spark, odd):
     plan = tyre_stints(enriched_laps(staged_laps(jobs.raw(spark, odd))))._jdf.queryExecution().optimizedPlan().toString()
     assert "stint_block" in plan and "lap_key" not in plan
