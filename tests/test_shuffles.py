@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitwall.functions.reporting import round_reported
@@ -54,6 +55,20 @@ def test_buckets_that_outgrew_their_size_are_enriched_by_several_tasks(spark, od
     assert canonical(round_reported(stored).toPandas()) == canonical(round_reported(enriched_laps(laps)).toPandas())
 
 
+def test_laps_are_not_sorted_by_part_before_they_are_written(spark, odd, tmp_path, monkeypatch):
+    jobs.raw(spark, odd).createOrReplaceTempView("odd_laps")
+    spark.sql(f"CREATE TABLE laps_by_season (lap STRING, year STRING) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/table'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO laps_by_season SELECT LapNumber, year FROM odd_laps").first()[0]
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **options: (plans.append(plan()), write(*args, **options))[1])
+    try:
+        LandedLaps(spark, f"{tmp_path}/landed").land(jobs.raw(spark, odd), deal=False)
+        assert plans and not any("Sort [" in x for x in plans)
+        assert "Sort [" in plan()  # The session's own writes stay as they were.
+    finally:
+        spark.sql("DROP TABLE laps_by_season")
+
+
 def test_stint_counts_are_joined_by_blocks_of_a_stint(spark, odd):
     plan = tyre_stints(enriched_laps(staged_laps(jobs.raw(spark, odd))))._jdf.queryExecution().optimizedPlan().toString()
     assert "stint_block" in plan and "lap_key" not in plan
