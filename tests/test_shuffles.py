@@ -28,6 +28,7 @@ def test_laps_dealt_by_race_are_enriched_without_another_shuffle(spark, odd):
     dealt = laps.withColumn("part", F.pmod(F.xxhash64("series", "year", "round_number"), F.lit(5))).repartition(7, "year", "part")
     enriched = enriched_laps(dealt, dealt_by=("part",))
     assert exchanges(enriched) == ["hashpartitioning"]
+    assert enriched._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
     assert canonical(round_reported(enriched).toPandas()) == canonical(round_reported(enriched_laps(laps)).toPandas())
 
 
