@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.reporting import round_reported
 from pitwall.operators.enrichment import enriched_laps
-from pitwall.operators.staging import staged_laps
+from pitwall.operators.staging import split_parseable, staged_laps
 from pitwall.operators.stints import tyre_stints
 from pitwall.plans import jobs, refresh
 from pitwall.plans.race_parts import set_buckets
@@ -56,6 +56,39 @@ def test_buckets_that_outgrew_their_size_are_enriched_by_several_tasks(spark, od
     assert canonical(round_reported(stored).toPandas()) == canonical(round_reported(enriched_laps(laps)).toPandas())
 
 
+def test_first_laps_are_shuffled_once_for_both_tables(spark, odd, tmp_path, monkeypatch):
+    shuffles, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        shuffles[path.split("/")[-2]] = exchanges(writer._df)
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    refresh.refresh_all(spark, jobs.raw(spark, odd), str(tmp_path))
+    assert (shuffles[refresh.STAGED], shuffles[refresh.ENRICHED]) == (["hashpartitioning"], [])
+    staged = staged_laps(split_parseable(jobs.raw(spark, odd))[0])
+    for name, want in ((refresh.STAGED, staged), (refresh.ENRICHED, enriched_laps(staged))):
+        stored = refresh.read_layer(spark, str(tmp_path), name)
+        assert canonical(round_reported(stored).toPandas()) == canonical(round_reported(want).toPandas()) != []
+
+
+def test_a_race_too_large_for_a_task_is_stored_the_same(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "TASK_LAPS", 1)
+    refresh.refresh_all(spark, jobs.raw(spark, odd), str(tmp_path))
+    want = enriched_laps(staged_laps(split_parseable(jobs.raw(spark, odd))[0]))
+    stored = refresh.read_layer(spark, str(tmp_path), refresh.ENRICHED)
+    assert canonical(round_reported(stored).toPandas()) == canonical(round_reported(want).toPandas()) != []
+
+
+def test_laps_go_to_so_few_tasks_that_spark_need_not_sort_them(spark, odd, tmp_path, monkeypatch):
+    laps = staged_laps(jobs.raw(spark, odd)).where("year = 2025").localCheckpoint()
+    monkeypatch.setattr(refresh, "BUCKET_LAPS", 1 + laps.count() // 300)
+    with Store(spark, str(tmp_path)).change() as version:
+        set_buckets(version, laps, 1)
+        dealt = refresh._Layers(spark, version).dealt_by_race(laps, laps)
+        assert dealt.rdd.getNumPartitions() == refresh.UNSORTED_TASKS
+
+
 def test_laps_are_not_sorted_by_part_before_they_are_written(spark, odd, tmp_path, monkeypatch):
     jobs.raw(spark, odd).createOrReplaceTempView("odd_laps")
     spark.sql(f"CREATE TABLE laps_by_season (lap STRING, year STRING) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/table'")
