@@ -14,7 +14,7 @@ from pitwall.operators.stints import tyre_stints
 from pitwall.plans import jobs, refresh
 from pitwall.plans.race_parts import set_buckets
 from pitwall.sources.landed import LandedLaps
-from pitwall.sources.store import Store
+from pitwall.sources.store import SCAN_BYTES, Store
 from tests.conftest import canonical
 
 
@@ -117,3 +117,12 @@ def test_seasons_are_merged_in_one_write(spark, odd, tmp_path):
     assert len(folders) > 1 and len({folder.split("/")[1] for folder in folders}) == 1
     assert set(landed.season_files().values()) == {1}
     assert canonical(landed.laps().toPandas()) == canonical(raw.toPandas())
+
+
+def test_tasks_of_a_refresh_read_few_files_each(spark, odd, tmp_path, monkeypatch):
+    name, scans, write = "spark.sql.files.maxPartitionBytes", set(), DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **options: (scans.add(int(spark.conf.get(name))), write(*args, **options))[1])
+    refresh.refresh_all(spark, jobs.raw(spark, odd), str(tmp_path))
+    assert scans == {SCAN_BYTES}
+    assert spark.conf.get(name) == before  # The session's own scans stay as they were.
